@@ -156,3 +156,20 @@ def movies_build_series_link(classified: DataFrame,
     return numbered.select("movie_id", "title", "release_year",
                            F.col("first.tail").alias("additional_info"),
                            F.col("episode_count").cast("long"))
+
+
+def series_episodes(classified: DataFrame, series: DataFrame) -> DataFrame:
+    """Episode rows linked to their series row, dated by the line's own
+    trailing year rather than the series year.
+
+    Columns: ord, episode_id, movie_id (the series id), episode_title,
+    episode_number, release_year (first four characters of the tail).
+    """
+    eps = classified.where(F.col("has_episode")).select(
+        "episode_id", "title", "release_year", "episode_title", "episode_number",
+        digits_to_int(F.substring("tail", 1, 4)).alias("tail_year"))
+    ids = series.select(F.col("movie_id"), "title", "release_year")
+    joined = eps.join(ids, ["title", "release_year"], "left")
+    return joined.select(F.col("episode_id").alias("ord"), "episode_id", "movie_id",
+                         "episode_title", "episode_number",
+                         F.col("tail_year").alias("release_year"))

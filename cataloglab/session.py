@@ -40,8 +40,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir`` (or a directory set with
-    ``SparkContext.setCheckpointDir``). Raises when neither is set, since a
-    machine-local fallback would not survive an executor loss.
+    ``SparkContext.setCheckpointDir``). In local mode, where one machine
+    runs every executor, a fresh local folder is set when neither is;
+    on a cluster this raises instead, since a machine-local folder would
+    not survive an executor loss.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -49,6 +51,11 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # One machine holds every executor, so a local folder is shared.
+        import tempfile
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cataloglab-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; set it to a folder that all "
         "executors share before running jobs that write tables")
@@ -70,3 +77,38 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     except RuntimeError:
         spark.sparkContext.setCheckpointDir(fallback)
         return shared_dir(spark)
+
+
+def ship_package(spark: SparkSession) -> str:
+    """Make this package importable in executor Python workers.
+
+    Zips the installed package on the driver and hands it to
+    ``SparkContext.addPyFile``, which copies it to every executor, as
+    ``--py-files`` would. Needed by the jobs that run Python per partition
+    (training and scoring). Returns the path of the zip.
+    """
+    import tempfile
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    target = os.path.join(tempfile.mkdtemp(prefix="cataloglab-"), "cataloglab.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, root))
+    spark.sparkContext.addPyFile(target)
+    return target
+
+
+_SHIPPED: set[str] = set()
+
+
+def ensure_shipped(spark: SparkSession) -> None:
+    """Ship the package to the executors once per application."""
+    app = spark.sparkContext.applicationId
+    if app not in _SHIPPED:
+        ship_package(spark)
+        _SHIPPED.add(app)
