@@ -88,6 +88,10 @@ def _range_stats(values: DataFrame, column: str) -> Column:
         F.stddev_samp(x).alias("s"))).scalar()
 
 
+def _edge(i: Column, lo: Column, hi: Column, width: Column, bins: int) -> Column:
+    return F.when(i >= bins, hi).otherwise(lo + i * width)
+
+
 def histogram(df: DataFrame, column: str = "movie_age", bins: int = N_BINS,
               positive_only: bool = False) -> DataFrame:
     """Equal-width bins from min to max, empty bins included.
@@ -100,29 +104,39 @@ def histogram(df: DataFrame, column: str = "movie_age", bins: int = N_BINS,
     if positive_only:
         values = values.where(F.col(column) > 0)
     st = _range_stats(values, column)
-    same = st["lo"] == st["hi"]
-    lo = F.when(same, st["lo"] - 0.5).otherwise(st["lo"])
-    hi = F.when(same, st["hi"] + 0.5).otherwise(st["hi"])
-    width = (hi - lo) / F.lit(bins)
-
-    def edge(i: Column) -> Column:
-        return F.when(i >= bins, hi).otherwise(lo + i * width)
-
-    x = F.col(column).cast("double")
-    guess = F.least(F.greatest(F.floor((x - lo) / width).cast("int") + 1, F.lit(1)),
-                    F.lit(bins))
+    # Bounds become columns once, so later steps refer to them instead of
+    # repeating the subquery inside every expression.
+    staged = values.select(F.col(column).cast("double").alias("_x"), st.alias("_st"))
+    same = F.col("_st.lo") == F.col("_st.hi")
+    staged = staged.select(
+        "_x", F.when(same, F.col("_st.lo") - 0.5).otherwise(F.col("_st.lo")).alias("_lo"),
+        F.when(same, F.col("_st.hi") + 0.5).otherwise(F.col("_st.hi")).alias("_hi"))
+    lo, hi, x = F.col("_lo"), F.col("_hi"), F.col("_x")
+    staged = staged.withColumn("_w", (hi - lo) / F.lit(bins))
+    w = F.col("_w")
+    staged = staged.withColumn("_g", F.least(F.greatest(
+        F.floor((x - lo) / w).cast("int") + 1, F.lit(1)), F.lit(bins)))
+    g = F.col("_g")
     # Move the guess by one where rounding put a value next to its edge.
-    down = F.when((guess > 1) & (x < edge(guess - 1)), guess - 1).otherwise(guess)
-    bin_of = F.when((down < bins) & (x >= edge(down)), down + 1).otherwise(down)
-    counts = values.select(bin_of.alias("bin")).groupBy("bin").agg(
-        F.count(F.lit(1)).alias("count"))
-    spark = df.sparkSession
-    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).where(
-        st["n"] > 0)
-    out = grid.join(counts, "bin", "left")
+    staged = staged.withColumn("_d", F.when(
+        (g > 1) & (x < _edge(g - 1, lo, hi, w, bins)), g - 1).otherwise(g))
+    d = F.col("_d")
+    binned = staged.select(F.when((d < bins) & (x >= _edge(d, lo, hi, w, bins)), d + 1)
+                           .otherwise(d).alias("bin"))
+    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
+    grid = (df.sparkSession.range(1, bins + 1)
+            .select(F.col("id").cast("int").alias("bin"), st.alias("_st"))
+            .where(F.col("_st.n") > 0))
+    same = F.col("_st.lo") == F.col("_st.hi")
+    grid = grid.select(
+        "bin", F.when(same, F.col("_st.lo") - 0.5).otherwise(F.col("_st.lo")).alias("_lo"),
+        F.when(same, F.col("_st.hi") + 0.5).otherwise(F.col("_st.hi")).alias("_hi"))
+    grid = grid.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(bins))
     i = F.col("bin")
+    out = grid.join(counts, "bin", "left")
     return out.select(
-        "bin", edge(i - 1).cast("double").alias("lower"), edge(i).cast("double").alias("upper"),
+        "bin", _edge(i - 1, lo, hi, w, bins).cast("double").alias("lower"),
+        _edge(i, lo, hi, w, bins).cast("double").alias("upper"),
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")).orderBy("bin")
 
 
@@ -139,22 +153,25 @@ def density_curve(df: DataFrame, column: str = "movie_age", points: int = N_POIN
     """
     values = df.where(F.col(column).isNotNull())
     st = _range_stats(values, column)
-    n, lo, hi, s = st["n"], st["lo"], st["hi"], st["s"]
-    h = s * F.pow(n.cast("double"), F.lit(-0.2))
-    w = (hi - lo) / F.lit(bins)
     distinct = values.groupBy(F.col(column).cast("double").alias("v")).agg(
         F.count(F.lit(1)).alias("c"))
-    k = F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")
-    spread = distinct.select("v", "c", k)
-    x = lo + (F.col("point") - 1).cast("double") * (hi - lo) / F.lit(points - 1)
-    z = (x - F.col("v")) / h
+    staged = distinct.select("v", "c", st.alias("_st")).where(
+        (F.col("_st.n") >= 2) & (F.col("_st.s") > 0))
+    staged = staged.select(
+        "v", "c", F.col("_st.lo").alias("_lo"), F.col("_st.hi").alias("_hi"),
+        (F.col("_st.s") * F.pow(F.col("_st.n").cast("double"), F.lit(-0.2))).alias("_h"),
+        F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
+    lo, hi, h = F.col("_lo"), F.col("_hi"), F.col("_h")
+    staged = staged.withColumn(
+        "_px", lo + (F.col("point") - 1).cast("double") * (hi - lo) / F.lit(points - 1))
+    z = (F.col("_px") - F.col("v")) / h
     phi = F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
-    summed = spread.groupBy("point").agg(F.sum(F.col("c") * phi).alias("_sum"))
-    valid = (n >= 2) & (s > 0)
-    return summed.where(valid).select(
-        F.col("point").cast("int").alias("point"),
-        (lo + (F.col("point") - 1).cast("double") * (hi - lo) / F.lit(points - 1)).alias("x"),
-        (w / h * F.col("_sum")).alias("density")).orderBy("point")
+    summed = staged.groupBy("point", "_px", "_lo", "_hi", "_h").agg(
+        F.sum(F.col("c") * phi).alias("_sum"))
+    w = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
+    return summed.select(F.col("point").cast("int").alias("point"),
+                         F.col("_px").alias("x"),
+                         (w / F.col("_h") * F.col("_sum")).alias("density")).orderBy("point")
 
 
 # Reference SQL over the view prepared_rows.
