@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cataloglab.functions.text import (EPISODE_PATTERN, LINE_PATTERN, digits_to_int,
                                        is_skipped_line, strip_ws)
 from cataloglab.operators.ordering import number_rows
+from cataloglab.session import shared_dir
 from cataloglab.sources.listing import decode_lines
 
 # Lines per numbering block: bounds the rows one window task sorts.
@@ -77,6 +78,11 @@ def classify_lines(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) ->
         *[F.when(~F.col("skipped"), expr).alias(name) if name not in ("accepted", "has_episode")
           else F.coalesce(F.when(~F.col("skipped"), expr), F.lit(False)).alias(name)
           for name, expr in fields.items()])
+    # Numbering reads the parsed lines twice (block sizes, then numbers);
+    # a reliable checkpoint in the shared folder makes the decode and match
+    # run once and cuts the lineage.
+    shared_dir(lines.sparkSession)
+    parsed = parsed.checkpoint()
     return number_rows(
         parsed,
         blocks=[F.col("file_name"), F.floor(F.col("line_no") / F.lit(block_lines))],
