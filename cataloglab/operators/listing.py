@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cataloglab.functions.text import (EPISODE_PATTERN, LINE_PATTERN, digits_to_int,
                                        is_skipped_line, strip_ws)
 from cataloglab.operators.ordering import number_rows
-from cataloglab.session import shared_dir
+from cataloglab.session import checkpointed
 from cataloglab.sources.listing import decode_lines
 
 # Lines per numbering block: bounds the rows one window task sorts.
@@ -31,31 +31,56 @@ def filter_lines(decoded: DataFrame) -> DataFrame:
     return stripped.where(~is_skipped_line(F.col("line")))
 
 
-def parse_columns(line: Column) -> dict[str, Column]:
-    """Grammar fields of a stripped line; all NULL when it is not accepted.
+PARSED_FIELDS = ("accepted", "title", "release_year", "episode_info", "tail",
+                 "has_episode", "episode_title", "episode_number")
 
-    The line pattern is tried only on lines starting with a quote, and its
-    remaining groups only on lines that matched.
+
+def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
+    """Add the grammar fields of the stripped text in column ``line``:
+    accepted, title, release_year, episode_info, tail, has_episode,
+    episode_title and episode_number (NULL when not accepted, or when no
+    episode is named).
+
+    The line pattern runs once per line that starts with a quote: a
+    replacement writes its groups after a leading line feed, separated by
+    line feeds. No group can hold a line feed (their '.' stops there) and a
+    stripped line never starts with one, so the leading line feed marks a
+    match and splitting on line feeds recovers the groups. The brace text
+    is matched the same way. Each match result is its own column, so the
+    pattern is evaluated once per line and not once per field.
     """
-    year_text = F.when(line.startswith('"'), F.regexp_extract(line, LINE_PATTERN, 2))
-    accepted = F.coalesce(year_text != F.lit(""), F.lit(False))
-
-    def group(i: int) -> Column:
-        return F.when(accepted, F.regexp_extract(line, LINE_PATTERN, i))
-
-    info = F.nullif(group(3), F.lit(""))
-    episode_number = F.when(info.isNotNull(), F.regexp_extract(info, EPISODE_PATTERN, 2))
-    has_episode = F.coalesce(episode_number != F.lit(""), F.lit(False))
-    return {
-        "accepted": accepted,
-        "title": group(1),
-        "release_year": F.when(accepted, digits_to_int(year_text)),
-        "episode_info": info,
-        "tail": group(4),
-        "has_episode": has_episode,
-        "episode_title": F.when(has_episode, F.regexp_extract(info, EPISODE_PATTERN, 1)),
-        "episode_number": F.when(has_episode, episode_number),
-    }
+    text = F.col(line)
+    staged = df.withColumn("_marked", F.when(
+        text.startswith('"'), F.regexp_replace(text, LINE_PATTERN, "\n$1\n$2\n$3\n$4")))
+    staged = staged.withColumn("_parts", F.when(
+        F.col("_marked").startswith("\n"), F.split(F.col("_marked"), "\n")))
+    info = F.nullif(F.col("_parts")[3], F.lit(""))
+    staged = staged.withColumn("_ep_marked", F.when(
+        info.isNotNull(), F.regexp_replace(info, EPISODE_PATTERN, "\n$1\n$2\n")))
+    staged = staged.withColumn("_ep_parts", F.when(
+        F.col("_ep_marked").startswith("\n"), F.split(F.col("_ep_marked"), "\n")))
+    parts, ep = F.col("_parts"), F.col("_ep_parts")
+    return staged.select(
+        *df.columns,
+        parts.isNotNull().alias("accepted"),
+        parts[1].alias("title"),
+        digits_to_int(parts[2]).alias("release_year"),
+        info.alias("episode_info"),
+        parts[4].alias("tail"),
+        ep.isNotNull().alias("has_episode"),
+        ep[1].alias("episode_title"),
+        ep[2].alias("episode_number"))
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Hash lines over at least as many partitions as the cluster has
+    cores when the scan yields fewer; matching is CPU-bound, and a few
+    large files would otherwise leave cores idle. Large inputs already
+    arrive in many splits and are left as they are."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, "line_key")
 
 
 def classify_lines(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
@@ -66,23 +91,17 @@ def classify_lines(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) ->
     episode_title, episode_number, and the dense movie_id and episode_id of
     accepted and episode lines.
     """
-    decoded = decode_lines(lines)
+    decoded = decode_lines(spread(lines))
     stripped = strip_ws(F.col("value"))
     staged = decoded.select("line_key", "file_name", "line_no",
-                            stripped.alias("line"),
+                            stripped.alias("_stripped"),
                             is_skipped_line(stripped).alias("skipped"))
-    fields = parse_columns(F.col("line"))
-    parsed = staged.select(
-        "line_key", "file_name", "line_no",
-        F.when(~F.col("skipped"), F.col("line")).alias("line"), "skipped",
-        *[F.when(~F.col("skipped"), expr).alias(name) if name not in ("accepted", "has_episode")
-          else F.coalesce(F.when(~F.col("skipped"), expr), F.lit(False)).alias(name)
-          for name, expr in fields.items()])
+    staged = staged.withColumn("line", F.when(~F.col("skipped"), F.col("_stripped")))
+    parsed = parse_lines(staged.drop("_stripped"), "line")
     # Numbering reads the parsed lines twice (block sizes, then numbers);
     # a reliable checkpoint in the shared folder makes the decode and match
     # run once and cuts the lineage.
-    shared_dir(lines.sparkSession)
-    parsed = parsed.checkpoint()
+    parsed = checkpointed(parsed)
     return number_rows(
         parsed,
         blocks=[F.col("file_name"), F.floor(F.col("line_no") / F.lit(block_lines))],

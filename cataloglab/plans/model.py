@@ -17,7 +17,7 @@ from cataloglab.functions.network import NetworkSpec
 from cataloglab.operators import mlp
 from cataloglab.operators import model_data as md
 from cataloglab.operators import profiling
-from cataloglab.session import job_dir
+from cataloglab.session import checkpointed, job_dir
 from cataloglab.sources import model_store
 from cataloglab.sources.tables import prepared_rows
 
@@ -55,7 +55,7 @@ def _splits(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_save(spark: SparkSession, data_dir: str, path: str,
                    config: mlp.TrainConfig = mlp.TrainConfig()) -> mlp.TrainResult:
     """Split, train with early stopping and save the best epoch's model."""
-    splits = _splits(spark, data_dir)
+    splits = checkpointed(_splits(spark, data_dir))
     result = mlp.fit(splits.where(F.col("split") == "train"),
                      splits.where(F.col("split") == "validation"), NetworkSpec(), config)
     model_store.save_model(spark, path, NetworkSpec(), result.params, result.history)
@@ -131,7 +131,7 @@ def model_training_run(spark: SparkSession, data_dir: str,
     its history). Returns one row of split sizes, epochs and test errors.
     """
     out_dir = out_dir or job_dir(spark, "model_training_run", _data_tag(data_dir))
-    splits = md.train_val_test_split(_rows(spark, data_dir)).checkpoint()
+    splits = checkpointed(md.train_val_test_split(_rows(spark, data_dir)))
     (profiling.describe(splits.where(F.col("split").isin(*SPLIT_NAMES)), "label", by="split")
      .write.mode("overwrite").parquet(os.path.join(out_dir, "label_by_split")))
     (profiling.histogram(splits, "label").write.mode("overwrite")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cataloglab.operators import features, reports
 from cataloglab.operators.cleaning import clean_episodes, clean_movies
-from cataloglab.session import job_dir
+from cataloglab.session import checkpointed, job_dir
 from cataloglab.sources.csv_files import read_csv, write_csv
 from cataloglab.sources.tables import PREPARED_ROWS, episodes_raw, movies_raw
 
@@ -19,7 +19,7 @@ REPORT_NAMES = ("total_movies", "total_episodes", "episodes_per_movie",
 
 def catalog_reports(movies: DataFrame, episodes: DataFrame) -> dict[str, DataFrame]:
     """The seven reports, sharing one stored per-movie episode count."""
-    counts = reports.episode_counts(episodes).checkpoint()
+    counts = checkpointed(reports.episode_counts(episodes))
     return {
         "total_movies": reports.total_movies(movies),
         "total_episodes": reports.total_episodes(episodes),
@@ -66,8 +66,8 @@ def prepare_features(spark: SparkSession, movies: DataFrame, episodes: DataFrame
     them. Returns (stage, rows): input rows, cleaned rows, negative ages
     counted before clamping, and feature rows written.
     """
-    cm = clean_movies(movies).checkpoint()
-    ce = clean_episodes(episodes).checkpoint()
+    cm = checkpointed(clean_movies(movies))
+    ce = checkpointed(clean_episodes(episodes))
     enriched = features.enrich_join(ce, cm)
     negative = features.negative_age_audit(enriched).first().negative_ages
     target = os.path.join(out_dir, "features")

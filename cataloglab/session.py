@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts at run time (a small side becomes a broadcast only after
@@ -112,3 +112,15 @@ def ensure_shipped(spark: SparkSession) -> None:
     if app not in _SHIPPED:
         ship_package(spark)
         _SHIPPED.add(app)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Store ``df`` as Parquet in a new folder under the shared folder and
+    continue from the stored rows. This cuts the lineage, survives executor
+    loss, and is much cheaper than an RDD checkpoint of the same rows."""
+    import uuid
+
+    spark = df.sparkSession
+    target = job_dir(spark, "stage", uuid.uuid4().hex)
+    df.write.parquet(target)
+    return spark.read.parquet(target)

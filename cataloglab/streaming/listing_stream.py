@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cataloglab.functions.text import is_skipped_line, strip_ws
-from cataloglab.operators.listing import parse_columns
+from cataloglab.operators.listing import parse_lines
 from cataloglab.sources.listing import decode_line_alone
 from cataloglab.sources.tables import LISTING_LINES
 
@@ -39,9 +39,7 @@ def parse_arrivals(lines: DataFrame) -> DataFrame:
     stripped = lines.select(
         "line_key", strip_ws(decode_line_alone(F.col("raw"))).alias("line"))
     kept = stripped.where(~is_skipped_line(F.col("line")))
-    fields = parse_columns(F.col("line"))
-    parsed = kept.select("line_key", *[expr.alias(name) for name, expr in fields.items()])
-    return parsed.where(F.col("accepted")).select(
+    return parse_lines(kept, "line").where(F.col("accepted")).select(
         "line_key", "title", "release_year", "episode_title", "episode_number", "tail")
 
 
