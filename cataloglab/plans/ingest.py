@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cataloglab.operators import listing as ops
 from cataloglab.operators.quality import constraint_violations
 from cataloglab.session import job_dir
+from cataloglab.sources.catalog import write_table
 from cataloglab.sources.csv_files import write_csv
 from cataloglab.sources.tables import episodes_raw, listing_lines, movies_raw
 
@@ -77,8 +78,8 @@ def import_tables(spark: SparkSession, movies: DataFrame, episodes: DataFrame,
             duplicates[r.table_name] = r.violations
     loaded = all(v == 0 for v in by_table.values())
     if loaded:
-        movies.write.mode("overwrite").parquet(os.path.join(out_dir, "movies"))
-        episodes.write.mode("overwrite").parquet(os.path.join(out_dir, "episodes"))
+        write_table(movies, out_dir, "movies")
+        write_table(episodes, out_dir, "episodes")
     sizes = {"movies": movies.count(), "episodes": episodes.count()}
     rows = [(name, sizes[name], duplicates[name], by_table[name], loaded)
             for name in ("movies", "episodes")]

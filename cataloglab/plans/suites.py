@@ -17,9 +17,13 @@ REPORT_NAMES = ("total_movies", "total_episodes", "episodes_per_movie",
                 "top_movies_with_most_episodes", "average_episodes_per_movie")
 
 
-def catalog_reports(movies: DataFrame, episodes: DataFrame) -> dict[str, DataFrame]:
-    """The seven reports, sharing one stored per-movie episode count."""
-    counts = checkpointed(reports.episode_counts(episodes))
+def catalog_reports(movies: DataFrame, episodes: DataFrame,
+                    stage_counts: bool = True) -> dict[str, DataFrame]:
+    """The seven reports, sharing one per-movie episode count, stored once
+    when ``stage_counts``."""
+    counts = reports.episode_counts(episodes)
+    if stage_counts:
+        counts = checkpointed(counts)
     return {
         "total_movies": reports.total_movies(movies),
         "total_episodes": reports.total_episodes(episodes),
@@ -34,19 +38,33 @@ def catalog_reports(movies: DataFrame, episodes: DataFrame) -> dict[str, DataFra
 
 
 def run_reports(spark: SparkSession, movies: DataFrame, episodes: DataFrame,
-                out_dir: str) -> DataFrame:
+                out_dir: str, on_error: str = "raise") -> DataFrame:
     """Write each non-empty report as headered CSV under ``out_dir/<name>``.
 
-    A failing report raises; an empty one is left out. Returns the manifest
-    (report, n_rows), counted from the written files.
+    An empty report is left out. A failing report raises, or with
+    ``on_error='skip'`` is left out while the others still run. Returns the
+    manifest (report, n_rows), counted from the written files.
     """
+    if on_error not in ("raise", "skip"):
+        raise ValueError("on_error must be 'raise' or 'skip'")
+    try:
+        all_reports = catalog_reports(movies, episodes)
+    except Exception:
+        if on_error == "raise":
+            raise
+        all_reports = catalog_reports(movies, episodes, stage_counts=False)
     manifest = []
-    for name, df in catalog_reports(movies, episodes).items():
-        if df.isEmpty():
+    for name, df in all_reports.items():
+        try:
+            if df.isEmpty():
+                continue
+            target = os.path.join(out_dir, name)
+            write_csv(df.coalesce(1) if name != "episodes_per_movie" else df, target)
+            n = read_csv(spark, target, df.schema).count()
+        except Exception:
+            if on_error == "raise":
+                raise
             continue
-        target = os.path.join(out_dir, name)
-        write_csv(df.coalesce(1) if name != "episodes_per_movie" else df, target)
-        n = read_csv(spark, target, df.schema).count()
         manifest.append((name, n))
     return spark.createDataFrame(manifest, "report string, n_rows bigint")
 

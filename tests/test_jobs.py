@@ -138,3 +138,37 @@ def test_series_episodes_use_tail_year(spark):
     eps = {r.episode_id: r.release_year
            for r in listing.series_episodes(classified, series).collect()}
     assert eps == {1: 2001, 2: 2003, 3: 1999}
+
+
+def test_catalog_reset_append_scan(spark, scratch):
+    from cataloglab.sources import catalog
+    catalog.reset_tables(spark, scratch)
+    assert catalog.scan_table(spark, scratch, "movies").count() == 0
+    rows = spark.createDataFrame([(1, 1, "A", 2000, "2000")], MOVIES_RAW)
+    catalog.write_table(rows, scratch, "movies", append=True)
+    catalog.write_table(rows, scratch, "movies", append=True)
+    got = catalog.scan_table(spark, scratch, "movies", ["movie_id", "title"])
+    assert got.columns == ["movie_id", "title"] and got.count() == 2
+    catalog.reset_tables(spark, scratch)
+    assert catalog.scan_table(spark, scratch, "movies").count() == 0
+
+
+def test_reports_skip_failures_when_asked(spark, scratch):
+    import pytest
+    data_dir = os.path.join(data_root(), "sf0.001")
+    movies = movies_raw(spark, data_dir)
+    broken = episodes_raw(spark, data_dir).withColumn(
+        "movie_id", F.raise_error(F.lit("made-up failure for the test")).cast("bigint"))
+    with pytest.raises(Exception):
+        suites.run_reports(spark, movies, broken, os.path.join(scratch, "a")).collect()
+    kept = dict(suites.run_reports(spark, movies, broken, os.path.join(scratch, "b"),
+                                   on_error="skip").collect())
+    assert "total_movies" in kept and "episodes_per_movie" not in kept
+
+
+def test_frequency_fit_on_other_rows(spark):
+    from cataloglab.operators.features import frequency_encode
+    fit = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "t string")
+    apply = spark.createDataFrame([("a",), ("c",), (None,)], "t string")
+    got = [r.t_freq_enc for r in frequency_encode(apply, ["t"], fit_on=fit).orderBy("t").collect()]
+    assert sorted(got, key=lambda v: (v is None, v)) == [0.5, None, None]
