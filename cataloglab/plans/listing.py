@@ -55,3 +55,7 @@ def movie_age_tail_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movies_build_series_link(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.movies_build_series_link(_classified(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return src.late_arrivals(listing_lines(spark, data_dir))

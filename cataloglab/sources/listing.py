@@ -64,3 +64,24 @@ def decode_line_alone(raw) -> F.Column:
     """Decode one line without its file: UTF-8 when its bytes are valid
     UTF-8, else Latin-1."""
     return F.when(is_valid_utf8_bytes(raw), raw.cast("string")).otherwise(decode_latin1(raw))
+
+
+def late_arrivals(lines: DataFrame, late_after_days: float = 1.0) -> DataFrame:
+    """Per file: how long after the file's first line its lines arrived.
+
+    A line is late when it arrives more than ``late_after_days`` after the
+    earliest line of its file. One row per file: lines, late_lines,
+    max_delay_days and p99_delay_days (approximate). Sizes how long a
+    stream must wait for a file to be complete. The first arrival per file
+    is one small aggregate, joined back to the lines.
+    """
+    first = lines.groupBy("file_name").agg(F.min("received_at").alias("_first"))
+    delay_days = ((F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("_first")))
+                  / F.lit(86400.0 * 1e6))
+    staged = lines.select("file_name", "received_at").join(first, "file_name").select(
+        "file_name", delay_days.alias("_delay"))
+    return staged.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("_delay") > late_after_days).alias("late_lines"),
+        F.max("_delay").alias("max_delay_days"),
+        F.percentile_approx("_delay", 0.99, 10000).alias("p99_delay_days"))

@@ -103,3 +103,18 @@ def test_tail_year_age(listing):
     want = {m["episode_id"]: float(max(int(m["tail"][:4]) - m["release_year"], 0))
             for m in model if m["has_episode"]}
     assert got == want
+
+
+def test_late_arrivals_brute_force(listing):
+    df, rows, _ = listing
+    got = {r.file_name: r for r in src.late_arrivals(df).collect()}
+    first = {}
+    for r in rows:
+        f = r["file_name"]
+        first[f] = min(first.get(f, r["received_at"]), r["received_at"])
+    for f, r in got.items():
+        delays = [(x["received_at"] - first[f]).total_seconds() / 86400
+                  for x in rows if x["file_name"] == f]
+        assert r.lines == len(delays)
+        assert r.late_lines == sum(d > 1.0 for d in delays)
+        assert abs(r.max_delay_days - max(delays)) < 1e-9
