@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cataloglab.operators import features as ops
 from cataloglab.operators.cleaning import clean_episodes
+from cataloglab.session import checkpointed
 from cataloglab.sources.tables import episodes_raw, movies_raw
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.clean_and_join(movies_raw(spark, data_dir), episodes_raw(spark, data_dir))
+    """Cleaned and joined episodes, stored once in the shared folder so the
+    jobs built on them read stored rows."""
+    return checkpointed(ops.clean_and_join(movies_raw(spark, data_dir),
+                                           episodes_raw(spark, data_dir)))
 
 
 def enrich_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _enriched(spark, data_dir)
+    return ops.clean_and_join(movies_raw(spark, data_dir), episodes_raw(spark, data_dir))
 
 
 def season_episode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,4 +46,4 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.feature_table(_enriched(spark, data_dir))
+    return ops.feature_table(_enriched(spark, data_dir), stage=False)
