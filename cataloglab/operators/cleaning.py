@@ -84,7 +84,7 @@ def cleaning_audit(movies: DataFrame, episodes: DataFrame) -> DataFrame:
         audit("episodes", episodes, clean_episodes(episodes)))
 
 
-# Reference SQL over the views movies_raw and episodes_raw.
+# Equivalent SQL (run by DuckDB in the tests) over the views movies_raw and episodes_raw.
 DEDUPE_KEEP_FIRST_SQL = """
 SELECT ord, episode_id, movie_id, episode_title, episode_number, release_year
 FROM (SELECT *, row_number() OVER (PARTITION BY episode_id ORDER BY ord) AS rn

@@ -120,7 +120,7 @@ def train_val_test_split(rows: DataFrame, seed: int = SPLIT_SEED,
                                                   "_h_validation_rank")
 
 
-# Reference SQL over the view prepared_rows.
+# Equivalent SQL (run by DuckDB in the tests) over the view prepared_rows.
 FEATURES_SQL = """
 SELECT episode_id AS key,
        [CAST(episode_id AS DOUBLE), CAST(movie_id AS DOUBLE), release_year_episode,

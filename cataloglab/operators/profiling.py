@@ -174,7 +174,7 @@ def density_curve(df: DataFrame, column: str = "movie_age", points: int = N_POIN
                          (w / F.col("_h") * F.col("_sum")).alias("density")).orderBy("point")
 
 
-# Reference SQL over the view prepared_rows.
+# Equivalent SQL (run by DuckDB in the tests) over the view prepared_rows.
 def _describe_sql(where: str) -> str:
     return f"""
 SELECT CAST(count(movie_age) AS BIGINT) AS count, avg(movie_age) AS mean,

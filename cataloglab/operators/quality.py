@@ -112,7 +112,7 @@ def load_report(movies: DataFrame, episodes: DataFrame) -> DataFrame:
         n_orphans.cast("long").alias("orphan_episodes"))
 
 
-# Reference SQL over the views movies_raw and episodes_raw.
+# Equivalent SQL (run by DuckDB in the tests) over the views movies_raw and episodes_raw.
 DUPLICATE_ROWS_SQL = """
 SELECT 'movies' AS table_name, m.ord, m.movie_id AS id, CAST(c.copies AS BIGINT) AS copies
 FROM movies_raw m JOIN (SELECT movie_id, count(*) AS copies FROM movies_raw

@@ -91,7 +91,7 @@ def average_episodes_per_movie(movies: DataFrame, episodes: DataFrame,
         .cast("double").alias("average_episodes"))
 
 
-# Reference SQL for the reports over the views movies_raw and episodes_raw.
+# Equivalent SQL (run by DuckDB in the tests) for the reports over the views movies_raw and episodes_raw.
 TOTAL_MOVIES_SQL = "SELECT CAST(count(*) AS BIGINT) AS total_movies FROM movies_raw"
 
 TOTAL_EPISODES_SQL = "SELECT CAST(count(*) AS BIGINT) AS total_episodes FROM episodes_raw"
