@@ -163,3 +163,15 @@ def model_scoring_run(spark: SparkSession, data_dir: str,
     target = os.path.join(out_dir, "predictions")
     mlp.score(_rows(spark, data_dir), spec, params).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# Equivalent SQL (run by DuckDB in the tests) over the view prepared_rows.
+DESCRIBE_TARGET_BY_SPLIT_SQL = f"""
+WITH s AS ({md.TRAIN_VAL_TEST_SPLIT_SQL})
+SELECT s.split, CAST(count(p.movie_age) AS BIGINT) AS count, avg(p.movie_age) AS mean,
+       stddev_samp(p.movie_age) AS std, min(p.movie_age) AS min,
+       quantile_cont(p.movie_age, 0.25) AS q25, quantile_cont(p.movie_age, 0.5) AS q50,
+       quantile_cont(p.movie_age, 0.75) AS q75, max(p.movie_age) AS max
+FROM s JOIN prepared_rows p ON p.episode_id = s.key
+WHERE s.split IN ('train', 'validation', 'test')
+GROUP BY s.split"""

@@ -43,7 +43,7 @@ def run_reports(spark: SparkSession, movies: DataFrame, episodes: DataFrame,
 
     An empty report is left out. A failing report raises, or with
     ``on_error='skip'`` is left out while the others still run. Returns the
-    manifest (report, n_rows), counted from the written files.
+    manifest (report, n_rows).
     """
     if on_error not in ("raise", "skip"):
         raise ValueError("on_error must be 'raise' or 'skip'")
@@ -55,16 +55,21 @@ def run_reports(spark: SparkSession, movies: DataFrame, episodes: DataFrame,
         all_reports = catalog_reports(movies, episodes, stage_counts=False)
     manifest = []
     for name, df in all_reports.items():
+        # Reports are aggregates, far smaller than their inputs; caching one
+        # lets the row count and the write share a single computation.
+        df = df.persist()
         try:
-            if df.isEmpty():
+            n = df.count()
+            if n == 0:
                 continue
             target = os.path.join(out_dir, name)
             write_csv(df.coalesce(1) if name != "episodes_per_movie" else df, target)
-            n = read_csv(spark, target, df.schema).count()
         except Exception:
             if on_error == "raise":
                 raise
             continue
+        finally:
+            df.unpersist()
         manifest.append((name, n))
     return spark.createDataFrame(manifest, "report string, n_rows bigint")
 
