@@ -59,41 +59,34 @@ def constraint_violations(movies: DataFrame, episodes: DataFrame) -> DataFrame:
     """Rows breaking each key, not-null, length and parent rule.
 
     Eight rows (table_name, rule, violations), zeros included. A NULL
-    movie_id in an episode passes the parent rule.
+    movie_id in an episode passes the parent rule. Each table is summarised
+    by one aggregate (plus one key count), then unpivoted into rule rows.
     """
+    parents = movies.select("movie_id").where(F.col("movie_id").isNotNull())
+    missing = (episodes.where(F.col("movie_id").isNotNull())
+               .join(parents, "movie_id", "left_anti")
+               .select(F.count(F.lit(1))).scalar())
+    movie_dups = _duplicate_row_count(movies, "movie_id").select("n").scalar()
+    episode_dups = _duplicate_row_count(episodes, "episode_id").select("n").scalar()
     m = movies.agg(
-        F.count_if(F.col("movie_id").isNull()).alias("null_key"),
-        F.count_if(F.col("title").isNull()).alias("null_title"),
-        F.count_if(F.char_length("title") > MAX_TITLE_CHARS).alias("long_title"),
+        movie_dups.cast("long").alias("duplicate_key"),
+        F.count_if(F.col("movie_id").isNull()).cast("long").alias("null_key"),
+        F.count_if(F.col("title").isNull()).cast("long").alias("null_title"),
+        F.count_if(F.char_length("title") > MAX_TITLE_CHARS).cast("long").alias("long_title"),
     )
     e = episodes.agg(
-        F.count_if(F.col("episode_id").isNull()).alias("null_key"),
+        episode_dups.cast("long").alias("duplicate_key"),
+        F.count_if(F.col("episode_id").isNull()).cast("long").alias("null_key"),
         F.count_if(F.char_length("episode_number") > MAX_EPISODE_NUMBER_CHARS)
-        .alias("long_episode_number"),
+        .cast("long").alias("long_episode_number"),
+        missing.cast("long").alias("missing_parent"),
     )
-    parents = movies.select("movie_id").where(F.col("movie_id").isNotNull())
-    missing = (episodes.where(F.col("movie_id").isNotNull())
-               .join(parents, "movie_id", "left_anti")
-               .agg(F.count(F.lit(1)).alias("n")))
-
-    def row(table: str, rule: str, frame: DataFrame, column: str) -> DataFrame:
-        return frame.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                            F.col(column).cast("long").alias("violations"))
-
-    parts = [
-        row("movies", "duplicate_key", _duplicate_row_count(movies, "movie_id"), "n"),
-        row("movies", "null_key", m, "null_key"),
-        row("movies", "null_title", m, "null_title"),
-        row("movies", "long_title", m, "long_title"),
-        row("episodes", "duplicate_key", _duplicate_row_count(episodes, "episode_id"), "n"),
-        row("episodes", "null_key", e, "null_key"),
-        row("episodes", "long_episode_number", e, "long_episode_number"),
-        row("episodes", "missing_parent", missing, "n"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def rules(table: str, summary: DataFrame) -> DataFrame:
+        return summary.unpivot([], summary.columns, "rule", "violations").select(
+            F.lit(table).alias("table_name"), "rule", "violations")
+
+    return rules("movies", m).unionByName(rules("episodes", e))
 
 
 def table_preview(df: DataFrame, n: int = 5, order: str = "ord") -> DataFrame:
