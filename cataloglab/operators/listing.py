@@ -198,3 +198,30 @@ def series_episodes(classified: DataFrame, series: DataFrame) -> DataFrame:
     return joined.select(F.col("episode_id").alias("ord"), "episode_id", "movie_id",
                          "episode_title", "episode_number",
                          F.col("tail_year").alias("release_year"))
+
+
+def series_profile(classified: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+    """Per series of the listing (numbered as in movies_build_series_link):
+    its episode lines, the distinct seasons they name, and the first and
+    last trailing year of those lines, with the span in years from the
+    series year to the last one. Series without episode lines keep zero
+    counts and NULL years.
+
+    Aggregates per series are partial, so a series holding a large share of
+    the lines is combined on every partition before the shuffle.
+    """
+    series = movies_build_series_link(classified, block_lines)
+    eps = classified.where(F.col("has_episode")).select(
+        "title", "release_year",
+        digits_to_int(F.split(F.col("episode_number"), r"\.")[0]).alias("season"),
+        digits_to_int(F.substring("tail", 1, 4)).alias("tail_year"))
+    per_series = eps.groupBy("title", "release_year").agg(
+        F.count_distinct("season").alias("seasons"),
+        F.min("tail_year").alias("first_episode_year"),
+        F.max("tail_year").alias("last_episode_year"))
+    joined = series.join(per_series, ["title", "release_year"], "left")
+    return joined.select(
+        "movie_id", "title", "release_year", "episode_count",
+        F.coalesce(F.col("seasons"), F.lit(0)).cast("long").alias("seasons"),
+        "first_episode_year", "last_episode_year",
+        (F.col("last_episode_year") - F.col("release_year")).alias("span_years"))

@@ -59,3 +59,7 @@ def movies_build_series_link(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.late_arrivals(listing_lines(spark, data_dir))
+
+
+def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.series_profile(_classified(spark, data_dir))

@@ -118,3 +118,24 @@ def test_late_arrivals_brute_force(listing):
         assert r.lines == len(delays)
         assert r.late_lines == sum(d > 1.0 for d in delays)
         assert abs(r.max_delay_days - max(delays)) < 1e-9
+
+
+def test_series_profile_brute_force(listing):
+    df, _, model = listing
+    got = {(r.title, r.release_year): r for r in ops.series_profile(ops.classify_lines(df)).collect()}
+    want = {}
+    for m in model:
+        if not m["accepted"]:
+            continue
+        entry = want.setdefault((m["title"], m["release_year"]), [0, set(), []])
+        if m["has_episode"]:
+            entry[0] += 1
+            entry[1].add(int(m["episode_number"].split(".")[0]))
+            entry[2].append(int(m["tail"][:4]))
+    assert got.keys() == want.keys()
+    for key, (n, seasons, years) in want.items():
+        r = got[key]
+        assert (r.episode_count, r.seasons) == (n, len(seasons))
+        assert r.first_episode_year == (min(years) if years else None)
+        assert r.last_episode_year == (max(years) if years else None)
+        assert r.span_years == (max(years) - key[1] if years else None)
