@@ -8,7 +8,7 @@ with its file's encoding through a join on the small per-file table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cataloglab.functions.text import (decode_latin1, decode_utf8_replacing,
@@ -43,7 +43,7 @@ def encoding_profile(lines: DataFrame) -> DataFrame:
                          share.cast("double").alias("utf8_share"))
 
 
-def decode_with(raw, encoding) -> F.Column:
+def decode_with(raw: Column, encoding: Column) -> Column:
     """Decode bytes as Latin-1 when ``encoding`` says so, else as UTF-8
     with each maximal ill-formed byte run replaced by U+FFFD."""
     return F.when(encoding == F.lit(LATIN1), decode_latin1(raw)).otherwise(
@@ -60,7 +60,7 @@ def decode_lines(lines: DataFrame, profile: DataFrame | None = None) -> DataFram
                          decode_with(F.col("raw"), F.col("encoding")).alias("value"))
 
 
-def decode_line_alone(raw) -> F.Column:
+def decode_line_alone(raw: Column) -> Column:
     """Decode one line without its file: UTF-8 when its bytes are valid
     UTF-8, else Latin-1."""
     return F.when(is_valid_utf8_bytes(raw), raw.cast("string")).otherwise(decode_latin1(raw))
