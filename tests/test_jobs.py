@@ -172,3 +172,26 @@ def test_frequency_fit_on_other_rows(spark):
     apply = spark.createDataFrame([("a",), ("c",), (None,)], "t string")
     got = [r.t_freq_enc for r in frequency_encode(apply, ["t"], fit_on=fit).orderBy("t").collect()]
     assert sorted(got, key=lambda v: (v is None, v)) == [0.5, None, None]
+
+
+def test_import_rerun_after_stop_between_writes(spark, scratch):
+    from cataloglab.sources import catalog
+    movies = spark.createDataFrame([(1, 1, "A", 2000, "2000"), (2, 2, "B", 2001, "2001")],
+                                   MOVIES_RAW)
+    episodes = spark.createDataFrame([(1, 10, 1, "Pilot", "1.1", 2000)], EPISODES_RAW)
+    # A run that stopped after writing movies and before writing episodes.
+    catalog.write_table(movies, scratch, "movies")
+    out = ingest.import_tables(spark, movies, episodes, scratch).collect()
+    assert all(r.loaded for r in out)
+    assert sorted(catalog.scan_table(spark, scratch, "movies").collect()) == sorted(movies.collect())
+    assert catalog.scan_table(spark, scratch, "episodes").collect() == episodes.collect()
+
+
+def test_scoring_rerun_writes_each_row_once(spark, scratch):
+    from cataloglab.plans import model
+    data_dir = os.path.join(data_root(), "sf0.001")
+    first = model.model_scoring_run(spark, data_dir, out_dir=scratch)
+    n = first.count()
+    again = model.model_scoring_run(spark, data_dir, out_dir=scratch)
+    assert again.count() == n == again.select("key").distinct().count()
+    assert n == spark.read.parquet(os.path.join(data_dir, "prepared_rows.parquet")).count()
