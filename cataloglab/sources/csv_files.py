@@ -40,7 +40,13 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a headered CSV export with an explicit schema; nothing is
-    inferred."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame:
+    """Read a headered CSV export with an explicit schema, so nothing is
+    inferred. With ``schema=None`` column types are inferred from the data
+    (an extra pass over the files), which turns texts such as '1.10' into
+    numbers; pass a schema wherever the types are known. A missing path
+    raises."""
+    reader = spark.read.options(**READ_OPTIONS)
+    if schema is None:
+        return reader.option("inferSchema", "true").csv(path)
+    return reader.schema(schema).csv(path)

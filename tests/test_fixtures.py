@@ -189,3 +189,45 @@ def test_constant_column_histogram(spark):
     assert len(bins) == 50 and sum(b["count"] for b in bins) == 3
     assert bins[0].lower == 2.5 and bins[-1].upper == 3.5
     assert profiling.density_curve(labels).count() == 0
+
+
+def test_more_edge_cases(spark, dirty):
+    import warnings
+    movies, episodes = dirty
+    # All years missing: the median is NULL and the years stay NULL.
+    no_years = movies.withColumn("release_year", F.lit(None).cast("int"))
+    assert {r.release_year for r in cleaning.clean_movies(no_years).collect()} == {None}
+    # Twelve titles with equal counts: the top ten are the first ten titles.
+    tied_movies = spark.createDataFrame(
+        [(i, i, f"T{i:02d}", 2000, "") for i in range(1, 13)], MOVIES_RAW)
+    tied_eps = spark.createDataFrame(
+        [(i, 100 + i, i, "E", "1.1", 2000) for i in range(1, 13)], EPISODES_RAW)
+    top = reports.top_movies_with_most_episodes(tied_movies, tied_eps).collect()
+    assert [r.title for r in top] == [f"T{i:02d}" for i in range(1, 11)]
+    # A 256-character title breaks the length rule; 255 does not.
+    long = spark.createDataFrame([(1, 1, "x" * 256, 2000, ""), (2, 2, "y" * 255, 2000, "")],
+                                 MOVIES_RAW)
+    v = {(r.table_name, r.rule): r.violations
+         for r in quality.constraint_violations(long, episodes.limit(0)).collect()}
+    assert v[("movies", "long_title")] == 1
+    # No episode_number column: season and episode are 0, with a warning.
+    enriched = features.enrich_join(cleaning.clean_episodes(episodes), cleaning.clean_movies(movies))
+    with warnings.catch_warnings(record=True) as caught:
+        warnings.simplefilter("always")
+        got = features.with_season_episode(enriched.drop("episode_number")).select(
+            "season", "episode").distinct().collect()
+    assert [tuple(r) for r in got] == [(0.0, 0.0)] and caught
+    with warnings.catch_warnings(record=True) as caught:
+        warnings.simplefilter("always")
+        out = features.frequency_encode(enriched.drop("title"), ["title", "episode_title"])
+    assert "title_freq_enc" not in out.columns and "episode_title_freq_enc" in out.columns
+    assert caught
+
+
+def test_listing_without_episodes(spark):
+    rows = [(1, "s.list", 1, b'"Only Series" (2001)\t2001-????', dt.datetime(2026, 1, 1)),
+            (2, "s.list", 2, b'"Other" (1999)\t1999', dt.datetime(2026, 1, 1))]
+    classified = listing.classify_lines(spark.createDataFrame(rows, LISTING_LINES))
+    assert listing.movies_build(classified).count() == 2
+    assert listing.episodes_build(classified).count() == 0
+    assert {r.episode_count for r in listing.movies_build_series_link(classified).collect()} == {0}
