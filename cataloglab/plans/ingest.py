@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cataloglab.operators import listing as ops
 from cataloglab.operators.quality import constraint_violations
-from cataloglab.session import job_dir
+from cataloglab.session import job_dir, run_concurrently
 from cataloglab.sources.catalog import write_table
 from cataloglab.sources.csv_files import write_csv
 from cataloglab.sources.tables import episodes_raw, listing_lines, movies_raw
@@ -44,11 +44,13 @@ def listing_to_tables(spark: SparkSession, data_dir: str,
     tables = {"movies": ops.movies_build(classified),
               "episodes": ops.episodes_build(classified),
               "rejected_lines": ops.rejected_lines(classified)}
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
-    for name in ("movies", "episodes"):
-        write_csv(spark.read.parquet(os.path.join(out_dir, name)),
-                  os.path.join(out_dir, "csv", name))
+    # The three tables read the stored classification independently, so
+    # their writes run side by side; the CSV copies then read the tables.
+    run_concurrently([lambda n=name, d=df: d.write.mode("overwrite").parquet(
+        os.path.join(out_dir, n)) for name, df in tables.items()])
+    run_concurrently([lambda n=name: write_csv(spark.read.parquet(os.path.join(out_dir, n)),
+                                               os.path.join(out_dir, "csv", n))
+                      for name in ("movies", "episodes")])
     counts = [spark.read.parquet(os.path.join(out_dir, name)).select(
         F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
         .groupBy("table_name").agg(F.sum("row_count").cast("long").alias("row_count"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cataloglab.operators import features, reports
 from cataloglab.operators.cleaning import clean_episodes, clean_movies
-from cataloglab.session import checkpointed, job_dir
+from cataloglab.session import checkpointed, job_dir, run_concurrently
 from cataloglab.sources.csv_files import read_csv, write_csv
 from cataloglab.sources.tables import PREPARED_ROWS, episodes_raw, movies_raw
 
@@ -53,24 +53,30 @@ def run_reports(spark: SparkSession, movies: DataFrame, episodes: DataFrame,
         if on_error == "raise":
             raise
         all_reports = catalog_reports(movies, episodes, stage_counts=False)
-    manifest = []
-    for name, df in all_reports.items():
+    def publish(name: str, df: DataFrame):
+        """Count and write one report; None when it is empty or, with
+        ``on_error='skip'``, when it fails."""
         # Reports are aggregates, far smaller than their inputs; caching one
         # lets the row count and the write share a single computation.
         df = df.persist()
         try:
             n = df.count()
             if n == 0:
-                continue
+                return None
             target = os.path.join(out_dir, name)
             write_csv(df.coalesce(1) if name != "episodes_per_movie" else df, target)
+            return name, n
         except Exception:
             if on_error == "raise":
                 raise
-            continue
+            return None
         finally:
             df.unpersist()
-        manifest.append((name, n))
+
+    # The reports are independent, so their jobs run side by side.
+    results = run_concurrently([lambda n=name, d=df: publish(n, d)
+                                for name, df in all_reports.items()])
+    manifest = [r for r in results if r is not None]
     return spark.createDataFrame(manifest, "report string, n_rows bigint")
 
 

@@ -124,3 +124,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     target = job_dir(spark, "stage", uuid.uuid4().hex)
     df.write.parquet(target)
     return spark.read.parquet(target)
+
+
+def run_concurrently(jobs: list, max_workers: int | None = None) -> list:
+    """Run independent Spark actions from threads, so their jobs share the
+    cluster instead of queueing one after another; returns their results in
+    order and raises the first failure."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not jobs:
+        return []
+    with ThreadPoolExecutor(max_workers=max_workers or len(jobs)) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]
