@@ -17,7 +17,7 @@ from cataloglab.functions.network import NetworkSpec
 from cataloglab.operators import mlp
 from cataloglab.operators import model_data as md
 from cataloglab.operators import profiling
-from cataloglab.session import checkpointed, job_dir
+from cataloglab.session import checkpointed, job_dir, run_concurrently
 from cataloglab.sources import model_store
 from cataloglab.sources.tables import prepared_rows
 
@@ -132,10 +132,12 @@ def model_training_run(spark: SparkSession, data_dir: str,
     """
     out_dir = out_dir or job_dir(spark, "model_training_run", _data_tag(data_dir))
     splits = checkpointed(md.train_val_test_split(_rows(spark, data_dir)))
-    (profiling.describe(splits.where(F.col("split").isin(*SPLIT_NAMES)), "label", by="split")
-     .write.mode("overwrite").parquet(os.path.join(out_dir, "label_by_split")))
-    (profiling.histogram(splits, "label").write.mode("overwrite")
-     .parquet(os.path.join(out_dir, "label_histogram")))
+    by_split = profiling.describe(splits.where(F.col("split").isin(*SPLIT_NAMES)), "label",
+                                  by="split")
+    run_concurrently([
+        lambda: by_split.write.mode("overwrite").parquet(os.path.join(out_dir, "label_by_split")),
+        lambda: profiling.histogram(splits, "label").write.mode("overwrite").parquet(
+            os.path.join(out_dir, "label_histogram"))])
     result = mlp.fit(splits.where(F.col("split") == "train"),
                      splits.where(F.col("split") == "validation"))
     path = os.path.join(out_dir, "model")

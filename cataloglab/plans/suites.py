@@ -95,17 +95,19 @@ def prepare_features(spark: SparkSession, movies: DataFrame, episodes: DataFrame
     them. Returns (stage, rows): input rows, cleaned rows, negative ages
     counted before clamping, and feature rows written.
     """
-    cm = checkpointed(clean_movies(movies))
-    ce = checkpointed(clean_episodes(episodes))
+    cm, ce = run_concurrently([lambda: checkpointed(clean_movies(movies)),
+                               lambda: checkpointed(clean_episodes(episodes))])
     enriched = features.enrich_join(ce, cm)
-    negative = features.negative_age_audit(enriched).first().negative_ages
     target = os.path.join(out_dir, "features")
     table = features.feature_table(enriched)
-    write_csv(table, target)
-    written = read_csv(spark, target, table.schema).count()
-    rows = [("movies_in", movies.count()), ("episodes_in", episodes.count()),
-            ("movies_clean", cm.count()), ("episodes_clean", ce.count()),
-            ("negative_ages", negative), ("features", written)]
+    negative, _ = run_concurrently([
+        lambda: features.negative_age_audit(enriched).first().negative_ages,
+        lambda: write_csv(table, target)])
+    counts = run_concurrently([movies.count, episodes.count, cm.count, ce.count,
+                               read_csv(spark, target, table.schema).count])
+    rows = [("movies_in", counts[0]), ("episodes_in", counts[1]),
+            ("movies_clean", counts[2]), ("episodes_clean", counts[3]),
+            ("negative_ages", negative), ("features", counts[4])]
     return spark.createDataFrame(rows, "stage string, rows bigint")
 
 
