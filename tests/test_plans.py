@@ -93,3 +93,16 @@ def test_scaled_columns_have_unit_deviation(spark):
         assert abs(r.m) < 1e-9
         assert abs(r.s - 1) < 1e-9 or r.s == 0
 
+
+
+def test_feature_table_plan_stays_small(spark):
+    df = features.feature_table(spark, os.path.join(data_root(), "sf0.001"))
+    df.collect()
+    text = plan_text(df)
+    assert text.count("Scan ") <= 15
+    assert text.count("Exchange") <= 20
+
+
+def test_histogram_repeats_no_subquery(spark):
+    df = profiling.histogram(spark, os.path.join(data_root(), "sf0.001"))
+    assert df._jdf.queryExecution().executedPlan().toString().count("Subquery subquery") <= 8
