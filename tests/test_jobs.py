@@ -195,3 +195,11 @@ def test_scoring_rerun_writes_each_row_once(spark, scratch):
     again = model.model_scoring_run(spark, data_dir, out_dir=scratch)
     assert again.count() == n == again.select("key").distinct().count()
     assert n == spark.read.parquet(os.path.join(data_dir, "prepared_rows.parquet")).count()
+
+
+def test_command_line_runs_a_job(spark, scratch, capsys):
+    from cataloglab.__main__ import find_job, main
+    assert find_job("total_movies") is not None
+    out = os.path.join(scratch, "out")
+    assert main(["total_movies", os.path.join(data_root(), "sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).first().total_movies > 0
