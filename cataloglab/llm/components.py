@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     now = checkpointed(_oriented(edges))
     mark = _mark(now)
     while mark[0]:
-        now = checkpointed(_tie_smaller(_tie_larger(now)))
+        now = checkpointed(_tie_smaller(checkpointed(_tie_larger(now))))
         before, mark = mark, _mark(now)
         if mark == before:
             break
@@ -43,13 +43,14 @@ def _mark(edges: DataFrame) -> tuple:
 
 def _tie_larger(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("least")).select(
-        "a", F.least("a", "least").alias("least"))
+    # Stored, here and below, so that the join can split a node with many neighbours.
+    least = checkpointed(both.groupBy("a").agg(F.min("b").alias("least")).select(
+        "a", F.least("a", "least").alias("least")))
     return _oriented(both.filter("b > a").join(least, "a")
                      .select(F.col("b").alias("a"), F.col("least").alias("b")))
 
 
 def _tie_smaller(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    least = checkpointed(edges.groupBy("a").agg(F.min("b").alias("least")))
     tied = edges.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return _oriented(tied.unionByName(least.select("a", F.col("least").alias("b"))))

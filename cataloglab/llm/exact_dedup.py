@@ -132,7 +132,9 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     suspects = tested.filter("suspect")
     # (id is null, id, row) orders null ids first; max() then finds the row that stays.
     order = F.struct(F.col("id").isNotNull().alias("known"), "id", "row")
-    groups = suspects.groupBy("digest").agg(F.max(order).alias("last"), F.count("*").alias("n"))
+    # Stored, so that the join shuffles both sides anew and can split a crowded digest.
+    groups = checkpointed(suspects.groupBy("digest").agg(F.max(order).alias("last"),
+                                                         F.count("*").alias("n")))
     grouped = suspects.join(groups, "digest").select(
         "id", F.col("last.id").alias("keep_id"), F.col("n").alias("group_size"),
         (F.col("row") == F.col("last.row")).alias("kept"), "digest")

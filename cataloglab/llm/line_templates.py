@@ -60,8 +60,10 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     filed = checkpointed(lines.select("doc", "print", "line", template_keys(F.col("value")).alias("keys"))
                          .filter("keys is not null"))
     keyed = filed.select("doc", "print", "line", F.explode("keys").alias("key"))
-    recurring = (keyed.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-                 .filter("first < last").select("key", "first"))
+    # Stored, so that the join shuffles both sides anew and can split a crowded template.
+    recurring = checkpointed(
+        keyed.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+        .filter("first < last").select("key", "first"))
     return (keyed.join(recurring, "key").filter("first < doc")
             .groupBy("doc", "print").agg(F.collect_set("line").alias("lines")))
 

@@ -145,7 +145,7 @@ def close_pairs(prints: DataFrame, distance: int = MAX_DISTANCE, crowd: int = CR
     ensure_shipped(prints.sparkSession)
     keyed = prints.select("print").mapInArrow(spread, "key bigint, print bigint")
     # Most keys belong to one fingerprint; counting drops those and finds the crowds.
-    counts = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    counts = checkpointed(keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"))
     shared = keyed.join(counts, "key").withColumn("of", F.ceil(F.col("n") / crowd).cast("bigint"))
     block = F.pmod(F.xxhash64("print"), F.col("of"))
     # Block x meets each block y: the group is (smaller, larger) of the two.
@@ -206,7 +206,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     no other. ``distance`` may be at most 4, which the keys are made for.
     """
     rows = _grouped(docs, id_col, text_col, shingle, distance)
-    names = rows.groupBy("root").agg(F.min("id").alias("component_id"))
+    # Stored, so that the join below shuffles both sides anew and can split a crowded group.
+    names = checkpointed(rows.groupBy("root").agg(F.min("id").alias("component_id")))
     return rows.join(names, "root").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         "component_id")
