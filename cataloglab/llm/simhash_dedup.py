@@ -4,18 +4,16 @@ A document's fingerprint has 64 bits, each the majority vote of its word
 shingles' hashes. Fingerprints that differ in at most four bits are linked,
 and linked documents form groups.
 
-Finding the links: the 64 bits are cut into three segments. Four errors
-spread over three segments leave either two segments with at most one error
-each, or one segment without any. For the first case the keys of two segments
-are codeword indices of the Golay code, which tolerate one error; for the
-second the key is the segment itself. Fingerprints that share a key are then
-compared bit by bit.
+Finding the links: the 64 bits are cut into four segments of 16. Of four
+errors, either each segment has exactly one, or some segment has none. A
+segment without errors is a key by itself; one with at most one error is
+decoded to the indices of nearby Golay codewords, which tolerate it. Keys
+combine two or three segments into 28 or more bits, so that fingerprints
+rarely share one by chance. Those that do are compared bit by bit.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -31,8 +29,7 @@ from cataloglab.session import checkpointed, ensure_shipped
 SHINGLE = 4
 MAX_DISTANCE = 4
 SEED = 42
-SEGMENTS = ((0, 22), (22, 21), (43, 21))    # first bit and number of bits
-CROWD = 2048                                # fingerprints compared in one task at a time
+CROWD = 8192       # fingerprints sharing a key that are compared as one group
 
 
 def fingerprints(texts: pa.Array, shingle: int = SHINGLE) -> np.ndarray:
@@ -64,26 +61,41 @@ def fingerprints(texts: pa.Array, shingle: int = SHINGLE) -> np.ndarray:
 
 
 def search_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All (key, position of the fingerprint) pairs; close fingerprints share a key."""
-    parts = [((prints >> np.uint64(low)) & np.uint64((1 << bits) - 1)) for low, bits in SEGMENTS]
-    codes = [golay.nearby(p) for p in parts]
+    """All (key, position of the fingerprint) pairs; close fingerprints share a key.
+
+    If segment ``a`` has no error, the other three have at most four together.
+    Either two of them have at most one each, or one more segment has none;
+    so one error at most is found in ``a + 1`` or ``a + 2``, or in the
+    segments that stand so to the other one without errors.
+    """
+    parts = [(prints >> np.uint64(16 * k)) & np.uint64(0xFFFF) for k in range(4)]
+    near, count = zip(*(golay.nearby(p) for p in parts))
+    near = [n.astype(np.uint64) for n in near]
     keys, rows = [], []
-    everyone = np.arange(len(prints))
-    for i, part in enumerate(parts):
-        keys.append(np.uint64(i << 60) | part)
-        rows.append(everyone)
-    for k, (i, j) in enumerate(combinations(range(len(parts)), 2), start=len(parts)):
-        # One side's own codeword with the other side's nearby ones, both ways:
-        # a pair with an error in either segment, or in both, meets in one of them.
-        for near, (wide, n), own, (fixed, _) in ((i, codes[i], j, codes[j]), (j, codes[j], i, codes[i])):
-            for c in range(golay.NEARBY):
-                if near == j and c == 0:
+
+    def add(tag, has, *fields):
+        key = np.full(len(has), tag, np.uint64)
+        for bits, values in fields:
+            key = (key << np.uint64(bits)) | values
+        keys.append(key)
+        rows.append(has)
+
+    for c in range(golay.NEARBY):
+        holds = [np.flatnonzero(n > c) for n in count]
+        for a in range(4):
+            for step in (1, 2):
+                b = (a + step) % 4
+                add(2 * a + step, holds[b], (16, parts[a][holds[b]]), (12, near[b][holds[b], c]))
+        # One error in each segment: two codewords and the clean half of a third segment.
+        # The own codeword of one side meets the nearby ones of the other, both ways.
+        for half in (0, 1):
+            clean = (parts[2] >> np.uint64(8 * half)) & np.uint64(0xFF)
+            for x, y in ((0, 1), (1, 0)):
+                if x == 1 and c == 0:
                     continue        # both own codewords: already listed
-                has = np.flatnonzero(n > c)
-                a, b = wide[has, c].astype(np.uint64), fixed[has, 0].astype(np.uint64)
-                low, high = (a, b) if near < own else (b, a)
-                keys.append(np.uint64(k << 60) | (low << np.uint64(12)) | high)
-                rows.append(has)
+                has = holds[x]
+                codes = {x: near[x][has, c], y: near[y][has, 0]}
+                add(9 + half, has, (12, codes[0]), (12, codes[1]), (8, clean[has]))
     return np.concatenate(keys), np.concatenate(rows)
 
 
@@ -118,8 +130,8 @@ def close_pairs(prints: DataFrame, distance: int = MAX_DISTANCE, crowd: int = CR
     def spread(batches):
         for batch in batches:
             own = batch.column(0).to_numpy().view(np.uint64)
-            for start in range(0, len(own), 1 << 16):
-                piece = own[start:start + (1 << 16)]
+            for start in range(0, len(own), 1 << 13):
+                piece = own[start:start + (1 << 13)]
                 keys, rows = search_keys(piece)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys.view(np.int64)), pa.array(piece[rows].view(np.int64))],
