@@ -8,15 +8,11 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cataloglab.llm import (chat_format, decontamination, exact_dedup, language_id,
                             line_templates, simhash_dedup, word_bpe)
-from cataloglab.llm.text_blocks import map_texts
 from cataloglab.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -70,24 +66,10 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of each document's ids and of their decoded text."""
     tokenizer = tokenizer_json()
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = word_bpe.encode_texts(docs, tokenizer, keep=["doc_id"])
-    decoded = word_bpe.decode_ids(encoded, tokenizer)
-
-    def little_endian(batches):
-        import hashlib
-        for batch in batches:
-            ids = batch.column("ids")
-            flat, ends = ids.flatten().to_numpy().astype("<u4"), np.concatenate(
-                ([0], np.cumsum(ids.value_lengths().to_numpy()))).tolist()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(ends), pa.int64()),
-                 pa.array([hashlib.sha256(flat[a:b]).hexdigest() for a, b in zip(ends, ends[1:])]),
-                 pa.array([hashlib.sha256(t).hexdigest() for t in
-                           batch.column("decoded").cast(pa.binary()).to_pylist()])],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return decoded.select("doc_id", "ids", "decoded").mapInArrow(
-        little_endian, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    encoded = word_bpe.encode_texts(docs, tokenizer, keep=["doc_id"], packed=True)
+    return word_bpe.decode_ids(encoded, tokenizer).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
@@ -24,7 +25,7 @@ from tokenizers import Tokenizer
 from cataloglab.llm.text_blocks import map_texts, quoted
 from cataloglab.session import ensure_shipped
 
-TABLE_WORDS = 600_000
+TABLE_WORDS = 300_000
 
 # Unicode's White_Space characters: words start where white space follows a word.
 SPACES = ("\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
@@ -132,8 +133,10 @@ def read_tokenizer(path: str) -> str:
 
 
 def encode_texts(docs: DataFrame, tokenizer_json: str, text_col: str = "text",
-                 ids_col: str = "ids", keep: list[str] | None = None) -> DataFrame:
-    """Add each whole text's token ids as an array column ``ids_col``.
+                 ids_col: str = "ids", keep: list[str] | None = None,
+                 packed: bool = False) -> DataFrame:
+    """Add each whole text's token ids as an array column ``ids_col``, or,
+    ``packed``, as one binary of little-endian unsigned 32-bit integers.
 
     The ids equal the tokenizer's own for the whole text, without special
     tokens added, truncation or padding; a special token's string in a text
@@ -145,16 +148,20 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, text_col: str = "text",
 
     def compute(texts):
         ids, counts = word_table(shared.value).encode(texts.to_pylist())
-        ends = np.concatenate(([0], np.cumsum(counts)))
-        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))]
+        ends = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
+        if packed:
+            return [pa.Array.from_buffers(pa.binary(), len(counts), [
+                None, pa.py_buffer(ends * np.int32(4)), pa.py_buffer(ids.astype("<u4"))])]
+        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))]
 
-    return map_texts(docs, text_col, [T.StructField(ids_col, T.ArrayType(T.IntegerType()))],
-                     compute, keep)
+    kind = T.BinaryType() if packed else T.ArrayType(T.IntegerType())
+    return map_texts(docs, text_col, [T.StructField(ids_col, kind)], compute, keep)
 
 
 def decode_ids(rows: DataFrame, tokenizer_json: str, ids_col: str = "ids",
                text_col: str = "decoded") -> DataFrame:
-    """Add the text of each row's ids as ``text_col``, replacing a column of that name.
+    """Add the text of each row's ids, an array or packed, as ``text_col``,
+    replacing a column of that name.
 
     Null ids give a null text. Special tokens are written out as their strings.
     """
@@ -170,9 +177,13 @@ def decode_ids(rows: DataFrame, tokenizer_json: str, ids_col: str = "ids",
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
                 lists = part.column(place)
-                counts = np.array([0 if n is None else n for n in lists.value_lengths().to_pylist()],
-                                  np.int64)
-                texts = join_pieces(lists.flatten().to_numpy(), counts, shared.value)
+                if pa.types.is_binary(lists.type):
+                    ids = np.frombuffer(b"".join(lists.fill_null(b"").to_pylist()), "<u4")
+                    counts = pc.fill_null(pc.binary_length(lists), 0).to_numpy(zero_copy_only=False) // 4
+                else:
+                    ids = lists.flatten().to_numpy()
+                    counts = pc.fill_null(lists.value_lengths(), 0).to_numpy(zero_copy_only=False)
+                texts = join_pieces(ids, counts, shared.value)
                 if lists.null_count:
                     texts = pa.array([t if ok else None for t, ok in
                                       zip(texts.to_pylist(), lists.is_valid().to_pylist())], pa.string())

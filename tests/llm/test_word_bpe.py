@@ -16,6 +16,10 @@ def test_equals_the_tokenizer_and_round_trips(spark):
     tokenizer = Tokenizer.from_file(PATH)
     text = word_bpe.read_tokenizer(PATH)
     encoded = word_bpe.encode_texts(spark.createDataFrame(rows, SCHEMA), text)
+    packed = word_bpe.encode_texts(spark.createDataFrame(rows, SCHEMA), text, packed=True)
+    assert ([bytes(r["ids"]) for r in packed.collect()]
+            == [b"".join(i.to_bytes(4, "little") for i in r["ids"]) for r in encoded.collect()])
+    assert all(r["decoded"] == (r["text"] or "") for r in word_bpe.decode_ids(packed, text).collect())
     for row in word_bpe.decode_ids(encoded, text).collect():
         ids = tokenizer.encode(row["text"] or "", add_special_tokens=False).ids
         assert row["ids"] == ids
