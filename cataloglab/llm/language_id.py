@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -136,13 +137,13 @@ class Model:
         if len(self.rows) > CACHE_WORDS:
             self.clear()
         split = [words_of(t) for t in texts]
-        new = list(dict.fromkeys(w for words in split for w in words if w not in self.rows))
+        new = list(set(chain.from_iterable(split)).difference(self.rows))
         if new:
             self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
             self.known = np.concatenate((self.known, [self.score_word(w) for w in new]))
         counts = np.fromiter(map(len, split), np.int64, len(split))
         row = self.rows.__getitem__
-        at = np.fromiter((r for words in split for r in map(row, words)), np.int64, int(counts.sum()))
+        at = np.fromiter(map(row, chain.from_iterable(split)), np.int64, int(counts.sum()))
         total = np.concatenate((np.zeros((1, len(self.langs))), np.cumsum(self.known[at], axis=0)))
         ends = np.cumsum(counts)
         totals = total[ends] - total[ends - counts]

@@ -7,15 +7,18 @@ Every function takes ``(spark, data_dir)`` and returns one row per document
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cataloglab.llm import (chat_format, decontamination, exact_dedup, language_id,
-                            line_templates, simhash_dedup, word_bpe)
+                            line_templates, simhash_dedup, token_files, word_bpe)
+from cataloglab.session import job_dir
 from cataloglab.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 2
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,3 +81,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.learn(docs.filter(~held_out(4, 2)))
     found = language_id.identify(docs, model, keep=["doc_id"])
     return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in compressed token files and a checksum of its ids,
+    read back from the files."""
+    path = job_dir(spark, "token_files", uuid.uuid4().hex)
+    token_files.write_token_files(_table(spark, data_dir, "documents"), tokenizer_json(), path, END_OF_DOCUMENT)
+    return token_files.read_token_files(spark, path).select(
+        F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))

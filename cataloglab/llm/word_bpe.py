@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,12 @@ SPACES = ("\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u
 _WORDS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 
 
+# Byte-level BPE writes printable Latin-1 bytes as themselves and the others as
+# the characters from U+0100 on, in byte order.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_CHARS = {b: chr(0x100 + i) for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
 def split_words(text: str) -> list[str]:
     """Words of a text as table keys.
 
@@ -68,9 +75,27 @@ class WordTable:
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
 
+    def _ids(self, keys: list[str]) -> list[list[int]]:
+        """Each word's ids. A word of letters, or of letters and one mark, goes
+        straight to the BPE model; the tokenizer splits all others first."""
+        tokenize, found, rest = self.tokenizer.model.tokenize, [], []
+        for key in keys:
+            if key.isalpha():
+                parts = (" " + key,)
+            elif key[-1:] in (".", ",", ";", ":", "!", "?") and key[:-1].isalpha():
+                parts = (" " + key[:-1], key[-1])
+            else:
+                rest.append(len(found))
+                found.append(None)
+                continue
+            found.append([t.id for p in parts for t in tokenize(p.encode().decode("latin-1").translate(BYTE_CHARS))])
+        words = [keys[i][:-1] if keys[i].endswith(" ") else " " + keys[i] for i in rest]
+        for i, e in zip(rest, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            found[i] = e.ids
+        return found
+
     def _learn(self, keys: list[str]) -> None:
-        words = [k[:-1] if k.endswith(" ") else " " + k for k in keys]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        found = self._ids(keys)
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum()))
         self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(lengths) - lengths))
@@ -83,12 +108,12 @@ class WordTable:
         if len(self.rows) > TABLE_WORDS:
             self.clear()
         split = [split_words(t or "") for t in texts]
-        new = list(dict.fromkeys(k for keys in split for k in keys if k not in self.rows))
+        new = set(chain.from_iterable(split)).difference(self.rows)
         if new:
-            self._learn(new)
+            self._learn(list(new))
         row = self.rows.__getitem__
         words = np.fromiter(map(len, split), np.int64, len(split))
-        at = np.fromiter((r for keys in split for r in map(row, keys)), np.int64, int(words.sum()))
+        at = np.fromiter(map(row, chain.from_iterable(split)), np.int64, int(words.sum()))
         lengths = self.lengths[at]
         total = np.concatenate(([0], np.cumsum(lengths)))
         ends = np.cumsum(words)
@@ -105,11 +130,7 @@ def word_table(tokenizer_json: str) -> WordTable:
 def pieces(tokenizer_json: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bytes of every id's piece, one after the other, with starts and lengths."""
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    # Byte-level BPE writes printable Latin-1 bytes as themselves and the
-    # others as the characters from U+0100 on, in byte order.
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in set(printable)]
-    byte = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
+    byte = {BYTE_CHARS.get(b, chr(b)): b for b in range(256)}
     added = {i: t.content for i, t in tokenizer.get_added_tokens_decoder().items()}
     size = max([*tokenizer.get_vocab().values(), *added]) + 1
     found = [added[i].encode() if i in added else
