@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cataloglab.llm import (chat_format, decontamination, exact_dedup, language_id,
-                            line_templates, simhash_dedup, token_files, word_bpe)
+                            line_templates, lm_scoring, simhash_dedup, substring_dedup,
+                            token_files, word_bpe)
 from cataloglab.session import job_dir
 from cataloglab.sources.tables import table_path
 
@@ -91,3 +92,18 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, path).select(
         F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words left in each document without passages of earlier documents."""
+    found = substring_dedup.remove_repeats(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, learnt from six sevenths of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = lm_scoring.train(docs.filter(~held_out(7, 2)))
+    found = lm_scoring.score(docs, model, keep=["doc_id"])
+    return found.select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known",
+                        F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
