@@ -80,21 +80,17 @@ def first_documents(texts: pa.Array, docs: np.ndarray, window: int) -> list[np.n
     return np.split(found, np.cumsum(counts)[:-1])
 
 
-def repeated_windows(rows: DataFrame, window: int, shards: int) -> DataFrame:
-    """``doc``, ``print`` and the first words (``starts``) of windows that a
-    document with a smaller id also has. Takes ``doc``, ``print`` and ``text``."""
-    key = [T.StructField("doc", T.LongType()), T.StructField("print", T.LongType())]
-
+def repeated_windows(texts: DataFrame, window: int, shards: int) -> DataFrame:
+    """``print`` and the first words (``starts``) of windows that a document with
+    a smaller id also has. Takes distinct texts: ``print``, ``doc`` and ``text``."""
     def anchors(batches):
         for batch in batches:
-            for start, stop in blocks(batch.column(2)):
-                words = Words(batch.column(2).slice(start, stop - start), WHITE_SPACE, lower=False)
+            for start, stop in blocks(batch.column(1)):
+                words = Words(batch.column(1).slice(start, stop - start), WHITE_SPACE, lower=False)
                 anchor, first, _ = segments(words, window)
                 owner = np.searchsorted(words.first, first, side="right") - 1 + start
-                _, once = np.unique(mixed(anchor + owner.astype(np.uint64)), return_index=True)
-                yield pa.RecordBatch.from_arrays(
-                    [*(c.take(pa.array(owner[once])) for c in batch.columns[:2]),
-                     pa.array(anchor[once].view(np.int64))], names=["doc", "print", "anchor"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)),
+                                                  pa.array(anchor.view(np.int64))], names=["print", "anchor"])
 
     def cut(batches):
         for batch in batches:
@@ -115,27 +111,27 @@ def repeated_windows(rows: DataFrame, window: int, shards: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [*(c.take(at) for c in batch.columns[:2]), pa.array(anchor.view(np.int64)),
                      pa.array(first - words.first[owner], pa.int64()), pa.array(texts, pa.string())],
-                    names=["doc", "print", "anchor", "start", "segment"])
+                    names=["print", "doc", "anchor", "start", "segment"])
 
     def search(table: pa.Table) -> pa.Table:
         found = first_documents(table.column("segment").combine_chunks(), table.column("doc").to_numpy(), window)
         return pa.table({"segment id": table.column("segment id"), "firsts": pa.array(found, pa.list_(pa.int64()))})
 
-    marks = rows.mapInArrow(anchors, T.StructType([*key, T.StructField("anchor", T.LongType())]))
-    several = (marks.groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
+    marks = texts.select("print", "text").mapInArrow(anchors, "print bigint, anchor bigint")
+    several = (marks.groupBy("anchor").agg(F.min("print").alias("a"), F.max("print").alias("b"))
                .filter("a < b").select("anchor"))
-    shared = marks.join(several, "anchor").groupBy("doc", "print").agg(F.collect_set("anchor").alias("anchors"))
-    cuts = (rows.join(shared, ["doc", "print"]).select("doc", "print", "text", "anchors")
-            .mapInArrow(cut, "doc bigint, print bigint, anchor bigint, start bigint, segment string")
+    shared = marks.join(several, "anchor").groupBy("print").agg(F.collect_set("anchor").alias("anchors"))
+    cuts = (texts.join(shared, "print").select("print", "doc", "text", "anchors")
+            .mapInArrow(cut, "print bigint, doc bigint, anchor bigint, start bigint, segment string")
             .withColumn("segment id", F.xxhash64("segment")))
     distinct = cuts.groupBy("segment id", "anchor", "segment").agg(F.min("doc").alias("doc"))
     found = (distinct.withColumn("shard", F.pmod("anchor", F.lit(shards))).groupBy("shard")
              .applyInArrow(search, "`segment id` bigint, firsts array<bigint>"))
     earlier = F.filter(F.sequence(F.lit(0), F.size("firsts") - 1), lambda k: F.get("firsts", k) < F.col("doc"))
-    return (cuts.select("doc", "print", "start", "segment id").join(found, "segment id")
-            .select("doc", "print", F.transform(earlier, lambda k: F.col("start") + k).alias("starts"))
+    return (cuts.select("print", "doc", "start", "segment id").join(found, "segment id")
+            .select("print", F.transform(earlier, lambda k: F.col("start") + k).alias("starts"))
             .filter(F.size("starts") > 0)
-            .groupBy("doc", "print").agg(F.flatten(F.collect_list("starts")).alias("starts")))
+            .groupBy("print").agg(F.flatten(F.collect_list("starts")).alias("starts")))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -154,15 +150,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(F.coalesce(F.col(quoted(id_col)).cast("bigint"), F.lit(-(1 << 63))).alias("doc"),
                        F.xxhash64(text).alias("print"), text.alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    repeats = repeated_windows(rows, window, size // shard_text + 1)
+    # Of equal texts the first goes through the search; the others repeat all of it.
+    texts = rows.groupBy("print").agg(F.min("doc").alias("doc"), F.first("text").alias("text"))
+    repeats = repeated_windows(texts, window, size // shard_text + 1)
 
     def remove(batches):
         for batch in batches:
-            for start, stop in blocks(batch.column(1)):
+            for start, stop in blocks(batch.column(2)):
                 part = batch.slice(start, stop - start)
-                words = Words(part.column(1), WHITE_SPACE, lower=False)
+                words = Words(part.column(2), WHITE_SPACE, lower=False)
                 edge = np.zeros(len(words) + 1, np.int64)
-                lists = part.column(2)
+                lists = part.column(3)
                 sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
                 at = lists.flatten().to_numpy() + np.repeat(words.first[:-1], sizes)
                 np.add.at(edge, at, 1)
@@ -174,11 +172,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 ends = np.cumsum(lengths).tolist()
                 kept = [data[a:max(a, b - 1)].decode() for a, b in zip([0, *ends], ends)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(words.counts(), pa.int64()),
+                    [*part.columns[:2], pa.array(words.counts(), pa.int64()),
                      pa.array(words.counts() - words.sums(stay.astype(np.int64)), pa.int64()),
-                     pa.array(kept, pa.string())], names=["doc", "n_words", "n_removed", "kept"])
-
-    joined = rows.join(repeats, ["doc", "print"], "left").select("doc", "text", "starts")
-    out = joined.mapInArrow(remove, "doc bigint, n_words bigint, n_removed bigint, kept string")
-    known = F.when(F.col("doc") > -(1 << 63), F.col("doc"))
-    return out.select(known.alias(id_col), "n_words", "n_removed", "kept")
+                     pa.array(kept, pa.string())], names=["print", "first", "n_words", "n_removed", "kept"])
+
+    firsts = (texts.join(repeats, "print", "left").select("print", "doc", "text", "starts")
+              .mapInArrow(remove, "print bigint, first bigint, n_words bigint, n_removed bigint, kept string"))
+    copy = (F.col("doc") > F.col("first")) & (F.col("n_words") >= window)
+    return rows.select("doc", "print").join(firsts, "print").select(
+        F.when(F.col("doc") > -(1 << 63), F.col("doc")).alias(id_col), "n_words",
+        F.when(copy, F.col("n_words")).otherwise(F.col("n_removed")).alias("n_removed"),
+        F.when(copy, "").otherwise(F.col("kept")).alias("kept"))
