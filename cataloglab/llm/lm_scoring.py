@@ -36,8 +36,9 @@ ORDER = 3
 MIN_COUNT = 2
 DISCOUNT = 0.75
 SHARD_TEXT = 32 << 20       # bytes of training text per shard of a level
+COUNT_BYTES = 16 << 20      # text counted at a time: repeats within it are summed before the shuffle
 STEPS = 2048                # quantisation steps per factor of two
-START, END, OTHER = np.uint64(0x5354415254), np.uint64(0x454E44), np.uint64(0)
+START, END, OTHER = np.uint64(0x5354415254), np.uint64(0x454E44), np.uint32(0)
 
 
 @dataclass
@@ -132,7 +133,7 @@ class Model:
 
     def _each_shard(self, order: int, codes: np.ndarray):
         """The rows that each shard of a level answers for, with its arrays."""
-        shard = (codes % np.uint64(self.shards)).astype(np.int64)
+        shard = (codes % np.uint64(self.shards)).astype(np.uint16 if self.shards < 1 << 16 else np.int64)
         rows = np.argsort(shard, kind="stable")
         edges = np.searchsorted(shard[rows], np.arange(self.shards + 1))
         for k, uri in self.levels[order - 1].items():
@@ -141,11 +142,12 @@ class Model:
 
     def counts(self, codes: np.ndarray) -> np.ndarray:
         """Exact training count of each token."""
+        codes, at = np.unique(codes, return_inverse=True)
         out = np.zeros(len(codes), np.int64)
         for rows, arrays in self._each_shard(1, codes):
             found = _sequence(arrays, "words").find(_keys(codes[rows], len(arrays["counts"])))
             out[rows] = np.where(found >= 0, arrays["counts"][found], 0)
-        return out
+        return out[at]
 
     def successors(self, order: int, contexts: np.ndarray, codes: np.ndarray):
         """Share of each token after its context, and the share left to shorter
@@ -173,17 +175,17 @@ def _count(texts: pa.Array, order: int, model: Model, min_count: int) -> pa.Reco
     """N-grams of a block of texts that the shorter ones in the model allow for."""
     tokens = Tokens.of(texts)
     if order == 1:
-        context, word = tokens.codes, np.zeros(len(tokens.codes), np.uint64)
+        context, word = tokens.codes, np.zeros(len(tokens.codes), np.uint32)
     else:
         suffix = model.known(tokens, order - 1, min_count)
         use = tokens.before(suffix, order == 2)
         context = tokens.contexts(order)[use]
-        word = np.where(suffix, tokens.codes, OTHER)[use]
+        word = np.where(suffix, tokens.codes.astype(np.uint32), OTHER)[use]
     _, at, n = np.unique(mixed(context * np.uint64(5) + word), return_index=True, return_counts=True)
-    shard = (context[at] % np.uint64(model.shards)).astype(np.int64)
+    shard = (context[at] % np.uint64(model.shards)).astype(np.int32)
     return pa.RecordBatch.from_arrays(
-        [pa.array(shard), pa.array(context[at].view(np.int64)), pa.array(word[at].view(np.int64)), pa.array(n)],
-        names=["shard", "context", "word", "n"])
+        [pa.array(shard), pa.array(context[at].view(np.int64)), pa.array(word[at].view(np.int32)),
+         pa.array(n, pa.int32())], names=["shard", "context", "word", "n"])
 
 
 def _build(order: int, context: np.ndarray, word: np.ndarray, n: np.ndarray, min_count: int) -> dict:
@@ -191,7 +193,7 @@ def _build(order: int, context: np.ndarray, word: np.ndarray, n: np.ndarray, min
     if order == 1:
         by = np.argsort(context)
         return _packed("words", encode(_keys(context[by], len(by)), 32)) | {"counts": n[by].astype("<u4")}
-    by = np.lexsort((word.astype(np.uint32), context))
+    by = np.lexsort((word, context))
     context, word, n = context[by], word[by], n[by]
     edges = np.flatnonzero(np.concatenate(([True], context[1:] != context[:-1])))
     total = np.add.reduceat(n, edges)
@@ -202,7 +204,7 @@ def _build(order: int, context: np.ndarray, word: np.ndarray, n: np.ndarray, min
     pointers = np.concatenate(([0], np.cumsum(np.bincount(node[kept], minlength=len(edges)))))
     return (_packed("contexts", encode(_keys(context[edges], len(edges)), 32))
             | _packed("pointers", encode(pointers, 0))
-            | {"rest": _quantised(rest), "codes": word[kept].astype("<u4"), "shares": _quantised(share)})
+            | {"rest": _quantised(rest), "codes": word[kept], "shares": _quantised(share)})
 
 
 def _add_level(texts: DataFrame, model: Model, min_count: int, folder: str) -> Model:
@@ -211,20 +213,20 @@ def _add_level(texts: DataFrame, model: Model, min_count: int, folder: str) -> M
 
     def count(batches):
         for batch in batches:
-            for start, stop in blocks(batch.column(0)):
+            for start, stop in blocks(batch.column(0), COUNT_BYTES):
                 yield _count(batch.column(0).slice(start, stop - start), order, model, min_count)
 
     def build(table: pa.Table) -> pa.Table:
         context, word, times = (table.column(c).to_numpy() for c in ("context", "word", "n"))
-        arrays = _build(order, context.view(np.uint64), word.view(np.uint64), times, min_count)
+        arrays = _build(order, context.view(np.uint64), word.view(np.uint32), times, min_count)
         return pa.table({"shard": table.column("shard")[:1], "file": [_written(folder, arrays)],
                          "tokens": [int(times.sum())], "words": [len(times)]})
 
     # Dealt by shard once: the sums and the build share that shuffle.
-    counted = (texts.mapInArrow(count, "shard bigint, context bigint, word bigint, n bigint")
+    counted = (texts.mapInArrow(count, "shard int, context bigint, word int, n int")
                .repartition(model.shards, "shard").groupBy("shard", "context", "word").agg(F.sum("n").alias("n")))
     built = counted.groupBy("shard").applyInArrow(
-        build, "shard bigint, file string, tokens bigint, words bigint").collect()
+        build, "shard int, file string, tokens bigint, words bigint").collect()
     totals = ((sum(r["tokens"] for r in built), sum(r["words"] for r in built)) if order == 1
               else (model.tokens, model.words))
     return Model(model.shards, *totals, [*model.levels, {r["shard"]: r["file"] for r in built}])
