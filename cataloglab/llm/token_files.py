@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cataloglab.llm.text_blocks import blocks, quoted
 from cataloglab.llm.word_bpe import ranges, word_table
-from cataloglab.session import ensure_shipped
+from cataloglab.session import checkpointed, ensure_shipped
 
 SHARD_IDS = 1 << 20
 MIN_PAIRS = 16          # fewer occurrences of a pair are not worth a rule
@@ -167,8 +167,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # One row per written file range meets in one task, never one per document.
     offsets = sizes.groupBy("range").agg(F.sum("n").alias("n")).select(
         "range", F.coalesce(F.sum("n").over(earlier), none).alias("before"))
-    starts = sizes.join(offsets, "range").select(
-        "range", "shard", (F.col("before") + F.coalesce(F.sum("n").over(within), none)).alias("start"))
+    # Stored, so that its small size is known and the shards need no shuffle to meet it.
+    starts = checkpointed(sizes.join(offsets, "range").select(
+        "range", "shard", (F.col("before") + F.coalesce(F.sum("n").over(within), none)).alias("start")))
 
     def unpack(batches):
         for batch in batches:
