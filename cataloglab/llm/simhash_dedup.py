@@ -69,7 +69,8 @@ def search_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     segments that stand so to the other one without errors.
     """
     parts = [(prints >> np.uint64(16 * k)) & np.uint64(0xFFFF) for k in range(4)]
-    near, count = zip(*(golay.nearby(p) for p in parts))
+    # The segment's bits come first in the 23, as an index is made of the first 12.
+    near, count = zip(*(golay.nearby(p << np.uint64(golay.LENGTH - 16)) for p in parts))
     near = [n.astype(np.uint64) for n in near]
     keys, rows = [], []
 
