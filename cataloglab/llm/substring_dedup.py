@@ -85,8 +85,8 @@ def repeated_windows(texts: DataFrame, window: int, shards: int) -> DataFrame:
     a smaller id also has. Takes distinct texts: ``print``, ``doc`` and ``text``."""
     def anchors(batches):
         for batch in batches:
-            for start, stop in blocks(batch.column(1)):
-                words = Words(batch.column(1).slice(start, stop - start), WHITE_SPACE, lower=False)
+            for start, stop in blocks(batch.column(2)):
+                words = Words(batch.column(2).slice(start, stop - start), WHITE_SPACE, lower=False)
                 anchor, first, _ = segments(words, window)
                 owner = np.searchsorted(words.first, first, side="right") - 1 + start
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)),
@@ -117,7 +117,8 @@ def repeated_windows(texts: DataFrame, window: int, shards: int) -> DataFrame:
         found = first_documents(table.column("segment").combine_chunks(), table.column("doc").to_numpy(), window)
         return pa.table({"segment id": table.column("segment id"), "firsts": pa.array(found, pa.list_(pa.int64()))})
 
-    marks = texts.select("print", "text").mapInArrow(anchors, "print bigint, anchor bigint")
+    # Every use of the texts takes the same columns, so that they are shuffled only once.
+    marks = texts.mapInArrow(anchors, "print bigint, anchor bigint")
     several = (marks.groupBy("anchor").agg(F.min("print").alias("a"), F.max("print").alias("b"))
                .filter("a < b").select("anchor"))
     shared = marks.join(several, "anchor").groupBy("print").agg(F.collect_set("anchor").alias("anchors"))
