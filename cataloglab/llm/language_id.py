@@ -97,19 +97,20 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
 class Model:
     """Log frequencies per language, and the words scored so far."""
 
-    def __init__(self, counts: list[tuple[str, int, str, int]]):
-        self.langs = sorted({c[0] for c in counts})
+    def __init__(self, counts: pa.Table):
+        self.langs = sorted(counts.column("lang").unique().to_pylist())
         column = {lang: i for i, lang in enumerate(self.langs)}
         tables: dict[int, dict[str, np.ndarray]] = {n: {} for n in (0, *GRAMS)}
-        for lang, n, gram, count in counts:
-            row = tables[n].get(gram)
-            if row is None:
-                row = tables[n][gram] = np.zeros(len(self.langs))
-            row[column[lang]] = count
+        for batch in counts.to_batches(max_chunksize=10_000):
+            for lang, n, gram, count in zip(*(c.to_pylist() for c in batch.columns)):
+                row = tables[n].get(gram)
+                if row is None:
+                    row = tables[n][gram] = np.zeros(len(self.langs), np.float32)
+                row[column[lang]] = count
         self.tables: dict[int, dict[str, int]] = {}
         self.scores: dict[int, np.ndarray] = {}
         for n, table in tables.items():
-            matrix = np.array(list(table.values())).reshape(len(table), len(self.langs)) + 0.5
+            matrix = np.array(list(table.values()), float).reshape(len(table), len(self.langs)) + 0.5
             self.tables[n] = {gram: i for i, gram in enumerate(table)}
             self.scores[n] = np.log(matrix / matrix.sum(axis=0)) if len(table) else matrix
         self.clear()
@@ -161,7 +162,7 @@ _LATEST: list = [None, None]
 
 def _model(shared) -> Model:
     if _LATEST[0] is not shared.value:
-        _LATEST[:] = shared.value, Model(shared.value)
+        _LATEST[:] = shared.value, Model(pa.ipc.open_stream(shared.value).read_all())
     return _LATEST[1]
 
 
@@ -175,8 +176,10 @@ def identify(docs: DataFrame, model: DataFrame, text_col: str = "text",
     first by name. Input columns named like the results are replaced.
     """
     # The model is bounded by max_entries for each language and length.
-    counts = [tuple(r) for r in model.select("lang", "n", "gram", "count").collect()]
-    shared = docs.sparkSession.sparkContext.broadcast(sorted(counts))
+    counts, packed = model.select("lang", "n", "gram", "count").toArrow(), pa.BufferOutputStream()
+    with pa.ipc.new_stream(packed, counts.schema) as stream:
+        stream.write_table(counts)
+    shared = docs.sparkSession.sparkContext.broadcast(packed.getvalue().to_pybytes())
 
     def compute(texts):
         langs, scores = _model(shared).predict(texts.to_pylist())

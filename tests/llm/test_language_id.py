@@ -1,5 +1,7 @@
 import random
 
+import pyarrow as pa
+
 from cataloglab.llm import language_id
 
 # Invented languages: each builds its words from its own syllables.
@@ -30,7 +32,7 @@ def test_held_out_accuracy_and_odd_texts(spark):
 
 def test_backs_off_from_words_to_shorter_grams():
     counts = [("a", 0, "haus", 5), ("b", 0, "casa", 5), ("a", 2, "sc", 3), ("b", 2, "sa", 3), ("b", 1, "s", 9), ("a", 1, "x", 1)]
-    model = language_id.Model(counts)
+    model = language_id.Model(pa.table(dict(zip(("lang", "n", "gram", "count"), map(list, zip(*counts))))))
     assert model.predict(["haus"])[0] == ["a"]
     assert model.predict(["isch"])[0] == ["a"]       # the bigram decides, not the letter
     assert model.predict(["s"])[0] == ["b"]
