@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cataloglab.llm.text_blocks import (NOT_ALPHANUMERIC, Words, map_texts, mixed, quoted,
-                                        word_hashes)
+from cataloglab.llm.text_blocks import (NOT_ALPHANUMERIC, Words, kept_in_worker, map_texts, mixed,
+                                        quoted, word_hashes)
 
 WINDOW = 10
 SHIFT_BITS = 20
@@ -212,16 +212,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     return out
 
 
-_LATEST: list = [None, []]
-
-
 def _tables(shared) -> list[Patterns]:
-    """Search tables of a pattern block, kept by the worker process while it uses them."""
-    patterns = shared.value
-    if _LATEST[0] is not patterns:
+    """Search tables of a pattern block, one for each pattern length."""
+    def make(patterns):
         by_length: dict[int, list] = {}
         for length, text, items in patterns:
             by_length.setdefault(length, []).append((text, items))
-        _LATEST[:] = patterns, [Patterns(n, [t for t, _ in found], [i for _, i in found])
-                                for n, found in sorted(by_length.items())]
-    return _LATEST[1]
+        return [Patterns(n, [t for t, _ in found], [i for _, i in found])
+                for n, found in sorted(by_length.items())]
+
+    return kept_in_worker(shared.value, make)

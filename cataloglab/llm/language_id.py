@@ -13,18 +13,19 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cataloglab.llm.text_blocks import blocks, map_texts, quoted
+from cataloglab.llm.text_blocks import blocks, kept_in_worker, map_texts, quoted
 from cataloglab.session import ensure_shipped
 
 MAX_DOCS = 20_000           # labelled documents to learn from, at most (expected number)
 MAX_ENTRIES = 60_000        # words and n-grams of each length kept per language
 GRAMS = (5, 4, 3, 2, 1)     # n-gram lengths, in the order they are tried
 UNKNOWN = "und"
-CACHE_WORDS = 400_000
+CACHE_WORDS = 200_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -99,20 +100,17 @@ class Model:
 
     def __init__(self, counts: pa.Table):
         self.langs = sorted(counts.column("lang").unique().to_pylist())
-        column = {lang: i for i, lang in enumerate(self.langs)}
-        tables: dict[int, dict[str, np.ndarray]] = {n: {} for n in (0, *GRAMS)}
-        for batch in counts.to_batches(max_chunksize=10_000):
-            for lang, n, gram, count in zip(*(c.to_pylist() for c in batch.columns)):
-                row = tables[n].get(gram)
-                if row is None:
-                    row = tables[n][gram] = np.zeros(len(self.langs), np.float32)
-                row[column[lang]] = count
+        lang = pc.index_in(counts.column("lang"), pa.array(self.langs, pa.string()))
         self.tables: dict[int, dict[str, int]] = {}
         self.scores: dict[int, np.ndarray] = {}
-        for n, table in tables.items():
-            matrix = np.array(list(table.values()), float).reshape(len(table), len(self.langs)) + 0.5
-            self.tables[n] = {gram: i for i, gram in enumerate(table)}
-            self.scores[n] = np.log(matrix / matrix.sum(axis=0)) if len(table) else matrix
+        for n in (0, *GRAMS):
+            own = pc.equal(counts.column("n"), n)
+            grams = counts.column("gram").filter(own).combine_chunks().dictionary_encode()
+            matrix = np.full((len(grams.dictionary), len(self.langs)), 0.5)
+            matrix[grams.indices.to_numpy(), lang.filter(own).to_numpy()] += (
+                counts.column("count").filter(own).to_numpy())
+            self.tables[n] = {gram: i for i, gram in enumerate(grams.dictionary.to_pylist())}
+            self.scores[n] = np.log(matrix / matrix.sum(axis=0)).astype(np.float32)
         self.clear()
 
     def clear(self) -> None:
@@ -157,13 +155,8 @@ class Model:
                 np.where(counts > 0, score, 0.0))
 
 
-_LATEST: list = [None, None]
-
-
 def _model(shared) -> Model:
-    if _LATEST[0] is not shared.value:
-        _LATEST[:] = shared.value, Model(pa.ipc.open_stream(shared.value).read_all())
-    return _LATEST[1]
+    return kept_in_worker(shared.value, lambda data: Model(pa.ipc.open_stream(data).read_all()))
 
 
 def identify(docs: DataFrame, model: DataFrame, text_col: str = "text",

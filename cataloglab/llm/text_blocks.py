@@ -78,6 +78,21 @@ def map_texts(docs: DataFrame, text: str, fields: list[T.StructField],
     return source.mapInArrow(run, schema)
 
 
+_KEPT: list = [None, None]
+
+
+def kept_in_worker(source, make: Callable):
+    """``make(source)``, kept by the worker process from task to task.
+
+    A worker keeps one such object. Another step that runs in the same process
+    takes its place, so the tables of earlier steps never pile up.
+    """
+    if _KEPT[0] is not source and _KEPT[0] != source:
+        _KEPT[:] = None, None
+        _KEPT[:] = source, make(source)
+    return _KEPT[1]
+
+
 def with_own_names(docs: DataFrame, step: Callable[[DataFrame], DataFrame],
                    condition: str) -> DataFrame:
     """Rows of ``docs`` for which a step's result meets ``condition``.

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from cataloglab.llm.text_blocks import map_texts, quoted
+from cataloglab.llm.text_blocks import kept_in_worker, map_texts, quoted
 from cataloglab.session import ensure_shipped
 
 TABLE_WORDS = 300_000
@@ -120,10 +120,9 @@ class WordTable:
         return self.ids[ranges(self.starts[at], lengths)], total[ends] - total[ends - words]
 
 
-@lru_cache(maxsize=1)
 def word_table(tokenizer_json: str) -> WordTable:
     """This worker process's table; it lasts from task to task."""
-    return WordTable(tokenizer_json)
+    return kept_in_worker(tokenizer_json, WordTable)
 
 
 @lru_cache(maxsize=1)
