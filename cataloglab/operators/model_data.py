@@ -20,7 +20,7 @@ KEY = "episode_id"
 FEATURES = ("episode_id", "movie_id", "release_year_episode", "episode_number",
             "release_year_movie", "season", "episode", "title_freq_enc",
             "episode_title_freq_enc")
-PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
 SPLIT_SEED = 42
 VALIDATION_SEED = 43
 TEST_FRACTION = 0.2

@@ -1,8 +1,8 @@
 """Model jobs over the stored prepared feature rows: inputs and splits,
 training with early stopping, saving, scoring and error metrics.
 
-Jobs that need a trained model use the one saved for the same data folder
-under the shared folder, and train and save one when none exists yet.
+Training jobs always train. Scoring jobs use the model last saved for the
+same rows under the shared folder, and train and save one when there is none.
 """
 
 from __future__ import annotations
@@ -33,7 +33,12 @@ def _data_tag(data_dir: str) -> str:
 
 
 def model_dir(spark: SparkSession, data_dir: str) -> str:
-    return job_dir(spark, "models", _data_tag(data_dir))
+    """Folder of the model for a data folder's present rows: its name holds a
+    fingerprint of them, so changed rows never meet an old model."""
+    rows = prepared_rows(spark, data_dir)
+    mark = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    tag = hashlib.sha1(f"{mark[0]} {mark[1]}".encode()).hexdigest()[:12]
+    return job_dir(spark, "models", _data_tag(data_dir), tag)
 
 
 def features_and_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,18 +77,19 @@ def trained_model(spark: SparkSession, data_dir: str) -> tuple[NetworkSpec, dict
 
 
 def mlp_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    spec, params, _ = trained_model(spark, data_dir)
-    return mlp.tensors_frame(spark, spec, params)
+    result = train_and_save(spark, data_dir, model_dir(spark, data_dir))
+    return mlp.tensors_frame(spark, NetworkSpec(), result.params)
 
 
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, path = trained_model(spark, data_dir)
+    path = model_dir(spark, data_dir)
+    train_and_save(spark, data_dir, path)
     return model_store.read_history(spark, path).orderBy("epoch")
 
 
 def model_persist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, write the model folder and return the tensors read back."""
-    path = job_dir(spark, "model_persist", _data_tag(data_dir))
+    path = model_dir(spark, data_dir)
     train_and_save(spark, data_dir, path)
     return model_store.read_tensors(spark, path)
 
@@ -119,7 +125,10 @@ def prediction_sample(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
 
 def describe_target_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     splits = _splits(spark, data_dir).where(F.col("split").isin(*SPLIT_NAMES))
-    return profiling.describe(splits, "label", by="split")
+    found = profiling.describe(splits, "label", by="split")
+    names = spark.createDataFrame([(n,) for n in SPLIT_NAMES], "split string")
+    # A split without rows has count 0 and no other figures.
+    return names.join(found, "split", "left").fillna(0, ["count"])
 
 
 def model_training_run(spark: SparkSession, data_dir: str,

@@ -51,7 +51,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.split("[")[0] == "local":
         # One machine holds every executor, so a local folder is shared.
         import tempfile
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cataloglab-"))
@@ -69,14 +69,14 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` when none is set.
 
-    Meant for tests and single-machine runs; on a cluster the folder comes
-    from the cluster's own settings.
+    Only a single machine may fall back; on a cluster the folder comes from
+    the cluster's own settings, and this raises when it is not set.
     """
-    try:
-        return shared_dir(spark)
-    except RuntimeError:
+    local = spark.sparkContext.master.split("[")[0] == "local"
+    if local and not (spark.conf.get("spark.checkpoint.dir", None)
+                      or spark.sparkContext.getCheckpointDir()):
         spark.sparkContext.setCheckpointDir(fallback)
-        return shared_dir(spark)
+    return shared_dir(spark)
 
 
 def ship_package(spark: SparkSession) -> str:
