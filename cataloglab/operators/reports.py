@@ -106,4 +106,3 @@ SELECT release_year, CAST(count(*) AS BIGINT) AS episode_count
 FROM episodes_raw GROUP BY release_year ORDER BY release_year ASC NULLS LAST
 """
 
-AVERAGE_
