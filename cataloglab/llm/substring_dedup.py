@@ -27,6 +27,7 @@ from cataloglab.session import ensure_shipped
 WINDOW = 13
 ANCHOR = 4                  # words hashed together when looking for an anchor
 SHARD_TEXT = 32 << 20       # bytes of corpus text per shard
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def segments(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,9 +89,11 @@ def repeated_windows(texts: DataFrame, window: int, shards: int) -> DataFrame:
             for start, stop in blocks(batch.column(2)):
                 words = Words(batch.column(2).slice(start, stop - start), WHITE_SPACE, lower=False)
                 anchor, first, _ = segments(words, window)
-                owner = np.searchsorted(words.first, first, side="right") - 1 + start
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)),
-                                                  pa.array(anchor.view(np.int64))], names=["print", "anchor"])
+                owner = np.searchsorted(words.first, first, side="right") - 1
+                # Each text names an anchor once, so counting rows counts texts.
+                _, once = np.unique(mixed(anchor + owner.astype(np.uint64)), return_index=True)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner[once] + start)),
+                                                  pa.array(anchor[once].view(np.int64))], names=["print", "anchor"])
 
     def cut(batches):
         for batch in batches:
@@ -119,9 +122,8 @@ def repeated_windows(texts: DataFrame, window: int, shards: int) -> DataFrame:
 
     # Every use of the texts takes the same columns, so that they are shuffled only once.
     marks = texts.mapInArrow(anchors, "print bigint, anchor bigint")
-    several = (marks.groupBy("anchor").agg(F.min("print").alias("a"), F.max("print").alias("b"))
-               .filter("a < b").select("anchor"))
-    shared = marks.join(several, "anchor").groupBy("print").agg(F.collect_set("anchor").alias("anchors"))
+    several = marks.groupBy("anchor").count().filter("count > 1").select("anchor")
+    shared = marks.join(several, "anchor").groupBy("print").agg(F.collect_list("anchor").alias("anchors"))
     cuts = (texts.join(shared, "print").select("print", "doc", "text", "anchors")
             .mapInArrow(cut, "print bigint, doc bigint, anchor bigint, start bigint, segment string")
             .withColumn("segment id", F.xxhash64("segment")))
@@ -172,15 +174,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 lengths = words.sums((words.ends - words.starts + 1) * stay)
                 ends = np.cumsum(lengths).tolist()
                 kept = [data[a:max(a, b - 1)].decode() for a, b in zip([0, *ends], ends)]
+                removed = part.column(1).to_numpy() - words.sums(stay.astype(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:2], pa.array(words.counts(), pa.int64()),
-                     pa.array(words.counts() - words.sums(stay.astype(np.int64)), pa.int64()),
-                     pa.array(kept, pa.string())], names=["print", "first", "n_words", "n_removed", "kept"])
-
-    firsts = (texts.join(repeats, "print", "left").select("print", "doc", "text", "starts")
-              .mapInArrow(remove, "print bigint, first bigint, n_words bigint, n_removed bigint, kept string"))
-    copy = (F.col("doc") > F.col("first")) & (F.col("n_words") >= window)
-    return rows.select("doc", "print").join(firsts, "print").select(
-        F.when(F.col("doc") > -(1 << 63), F.col("doc")).alias(id_col), "n_words",
-        F.when(copy, F.col("n_words")).otherwise(F.col("n_removed")).alias("n_removed"),
-        F.when(copy, "").otherwise(F.col("kept")).alias("kept"))
+                    [*part.columns[:2], pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
+                    names=["doc", "n_words", "n_removed", "kept"])
+
+    found = texts.join(repeats, "print", "left").select(
+        "print", F.col("doc").alias("first"), "text", "starts",
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("n_words"))
+    # Documents meet their text where it already is, so it is not shuffled again.
+    # A later copy of a text goes on without it: all its words are removed.
+    whole = (F.col("doc") == F.col("first")) | (F.col("n_words") < window)
+    return (rows.select("doc", "print").join(found, "print")
+            .select("doc", "n_words", F.when(whole, F.col("text")).alias("text"),
+                    F.when(whole, F.col("starts")).alias("starts"))
+            .mapInArrow(remove, "doc bigint, n_words bigint, n_removed bigint, kept string")
+            .select(F.when(F.col("doc") > -(1 << 63), F.col("doc")).alias(id_col), "n_words", "n_removed", "kept"))
