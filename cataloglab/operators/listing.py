@@ -72,13 +72,12 @@ def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
         ep[2].alias("episode_number"))
 
 
-def classify_lines(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
-    """Every listing row with its fate and fields.
+def sort_lines(lines: DataFrame) -> DataFrame:
+    """Every listing row with its fate and fields, without ids.
 
-    Columns: line_key, file_name, line_no, line (stripped, NULL when
-    skipped), skipped, accepted, title, release_year, episode_info, tail,
-    episode_title, episode_number, and the dense movie_id and episode_id of
-    accepted and episode lines.
+    Columns: line_key, file_name, line_no, skipped, line (stripped, NULL when
+    skipped), accepted, title, release_year, episode_info, tail, has_episode,
+    episode_title and episode_number.
     """
     decoded = decode_lines(lines)
     stripped = strip_ws(F.col("value"))
@@ -86,11 +85,16 @@ def classify_lines(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) ->
                             stripped.alias("_stripped"),
                             is_skipped_line(stripped).alias("skipped"))
     staged = staged.withColumn("line", F.when(~F.col("skipped"), F.col("_stripped")))
-    parsed = parse_lines(staged.drop("_stripped"), "line")
+    return parse_lines(staged.drop("_stripped"), "line")
+
+
+def classify_lines(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+    """The rows of ``sort_lines`` with the dense movie_id and episode_id of
+    accepted and episode lines."""
     # Numbering reads the parsed lines twice (block sizes, then numbers);
     # a reliable checkpoint in the shared folder makes the decode and match
     # run once and cuts the lineage.
-    parsed = checkpointed(parsed)
+    parsed = checkpointed(sort_lines(lines))
     return number_rows(
         parsed,
         blocks=[F.col("file_name"), F.floor(F.col("line_no") / F.lit(block_lines))],

@@ -1,20 +1,18 @@
 """Model inputs: feature vectors, the label and exact seeded splits.
 
-Split membership comes from ranking rows by an MD5 hash of (seed, key), so
-it depends only on the seed and the keys, never on partitioning. The rank
-is dense and exact (see ``ordering``), so the held-out part has exactly the
-requested size.
+Rows are split in the order of an MD5 hash of (seed, key), so membership
+depends only on the seed and the rows, never on partitioning. The hash at
+which the held-out part ends is found exactly, so that part has the requested
+size, and each row then compares its own hash with it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cataloglab.operators.ordering import number_rows
-
 LABEL = "movie_age"
 KEY = "episode_id"
 FEATURES = ("episode_id", "movie_id", "release_year_episode", "episode_number",
@@ -25,7 +23,7 @@ SPLIT_SEED = 42
 VALIDATION_SEED = 43
 TEST_FRACTION = 0.2
 VALIDATION_FRACTION = 0.2
-# Hex digits of the hash used as numbering blocks (16^4 blocks).
+# Hex digits of the hash by which rows are counted (16^4 prefixes).
 HASH_BLOCK_CHARS = 4
 
 
@@ -58,66 +56,62 @@ def is_complete(features: Column) -> Column:
     return F.coalesce(F.forall(features, lambda x: x.isNotNull()), F.lit(False))
 
 
-def split_hash(key: Column, seed: int) -> Column:
-    return F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
-
-
-def _rank_by_hash(df: DataFrame, eligible: Column, seed: int, name: str) -> DataFrame:
-    h = split_hash(F.col("key"), seed)
-    staged = df.withColumn(f"_h_{name}", h)
-    return number_rows(
-        staged, blocks=[F.substring(f"_h_{name}", 1, HASH_BLOCK_CHARS)],
-        order=[F.col(f"_h_{name}"), F.col("key")], counters={name: eligible})
+def split_order(seed: int) -> Column:
+    """The text by which a split orders rows: a hash of seed and key, then one
+    of the row's values, which tells rows with equal keys apart."""
+    key = F.coalesce(F.col("key").cast("string"), F.lit(""))
+    return F.concat(F.md5(F.concat(F.lit(f"{seed}:"), key)), F.hex(F.xxhash64("features", "label")))
 
 
-def _held_out_count(n: Column, fraction: float) -> Column:
-    return F.ceil(F.lit(fraction) * n)
+def _cut(rows: DataFrame, seed: int, fraction: float) -> str:
+    """The last of the ceil(fraction * n) first rows in split order; an empty
+    text, which comes before all rows, when that is none.
 
-
-def _complete_count(staged: DataFrame) -> Column:
-    return staged.select(F.count_if(F.col("_complete"))).scalar()
+    Rows are counted per hash prefix, and only those with the prefix that
+    holds the cut are sorted.
+    """
+    marks = rows.select(split_order(seed).alias("mark"))
+    sizes = marks.groupBy(F.substring("mark", 1, HASH_BLOCK_CHARS).alias("block")).agg(
+        F.count(F.lit(1)).alias("n"))
+    # A window over one row per prefix, at most 16 ** HASH_BLOCK_CHARS.
+    before = F.sum("n").over(Window.orderBy("block")) - F.col("n")
+    wanted = F.ceil(F.lit(fraction) * F.sum("n").over(Window.partitionBy()))
+    place = sizes.select("block", "n", (wanted - before).alias("place")).where(
+        "place between 1 and n").first()
+    if place is None:
+        return ""
+    first = marks.where(F.col("mark").startswith(place.block)).orderBy("mark").limit(place.place)
+    return first.agg(F.max("mark")).first()[0]
 
 
 def train_test_split(rows: DataFrame, seed: int = SPLIT_SEED,
                      test_fraction: float = TEST_FRACTION) -> DataFrame:
-    """Add ``split`` ('train', 'test' or 'excluded') and ``test_rank``.
+    """Add ``split``: 'train', 'test' or 'excluded'.
 
     Exactly ceil(test_fraction * n) of the n complete rows are 'test';
-    incomplete rows are 'excluded'.
+    incomplete rows are 'excluded'. Rows alike in all values stay together:
+    where copies of one row meet the cut, all of them are 'test'.
     """
-    staged = rows.withColumn("_complete", is_complete(F.col("features")))
-    n = _complete_count(staged)
-    ranked = _rank_by_hash(staged, F.col("_complete"), seed, "test_rank")
-    test = F.col("test_rank") <= _held_out_count(n, test_fraction)
-    split = (F.when(~F.col("_complete"), F.lit("excluded"))
-             .when(test, F.lit("test")).otherwise(F.lit("train")))
-    return ranked.withColumn("split", split).drop("_complete", "_h_test_rank")
+    complete = is_complete(F.col("features"))
+    test = split_order(seed) <= _cut(rows.where(complete), seed, test_fraction)
+    return rows.withColumn("split", F.when(~complete, "excluded").when(test, "test").otherwise("train"))
 
 
 def train_val_test_split(rows: DataFrame, seed: int = SPLIT_SEED,
                          validation_seed: int = VALIDATION_SEED,
                          test_fraction: float = TEST_FRACTION,
                          validation_fraction: float = VALIDATION_FRACTION) -> DataFrame:
-    """Add ``split`` ('train', 'validation', 'test' or 'excluded') and the
-    ranks ``test_rank`` and ``validation_rank``.
+    """Add ``split``: 'train', 'validation', 'test' or 'excluded'.
 
     'test' is exactly that of ``train_test_split`` with the same seed; of
     the r remaining complete rows, exactly ceil(validation_fraction * r)
-    become 'validation', ranked with the other seed.
+    become 'validation', ordered with the other seed.
     """
-    staged = rows.withColumn("_complete", is_complete(F.col("features")))
-    n = _complete_count(staged)
-    n_test = _held_out_count(n, test_fraction)
-    ranked = _rank_by_hash(staged, F.col("_complete"), seed, "test_rank")
-    rest = F.col("_complete") & (F.col("test_rank") > n_test)
-    ranked = _rank_by_hash(ranked, rest, validation_seed, "validation_rank")
-    n_val = _held_out_count(n - n_test, validation_fraction)
-    split = (F.when(~F.col("_complete"), F.lit("excluded"))
-             .when(F.col("test_rank") <= n_test, F.lit("test"))
-             .when(F.col("validation_rank") <= n_val, F.lit("validation"))
-             .otherwise(F.lit("train")))
-    return ranked.withColumn("split", split).drop("_complete", "_h_test_rank",
-                                                  "_h_validation_rank")
+    first = train_test_split(rows, seed, test_fraction)
+    rest = F.col("split") == "train"
+    validation = split_order(validation_seed) <= _cut(first.where(rest), validation_seed,
+                                                      validation_fraction)
+    return first.withColumn("split", F.when(rest & validation, "validation").otherwise(F.col("split")))
 
 
 # Equivalent SQL (run by DuckDB in the tests) over the view prepared_rows.

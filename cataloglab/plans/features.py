@@ -30,11 +30,11 @@ def season_episode_dotted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.movie_age(_enriched(spark, data_dir))
+    return ops.movie_age(enrich_join(spark, data_dir))
 
 
 def negative_age_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.negative_age_audit(_enriched(spark, data_dir))
+    return ops.negative_age_audit(enrich_join(spark, data_dir))
 
 
 def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:

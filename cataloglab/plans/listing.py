@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cataloglab.operators import listing as ops
+from cataloglab.session import checkpointed
 from cataloglab.sources import listing as src
 from cataloglab.sources.tables import listing_lines
 
 
+def _sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.sort_lines(listing_lines(spark, data_dir))
+
+
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.classify_lines(listing_lines(spark, data_dir))
 
@@ -26,11 +31,11 @@ def line_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.title_extract(_classified(spark, data_dir))
+    return ops.title_extract(_sorted(spark, data_dir))
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.rejected_lines(_classified(spark, data_dir))
+    return ops.rejected_lines(_sorted(spark, data_dir))
 
 
 def dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +51,7 @@ def episodes_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.parse_audit(_classified(spark, data_dir))
+    return ops.parse_audit(_sorted(spark, data_dir))
 
 
 def movie_age_tail_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +59,8 @@ def movie_age_tail_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movies_build_series_link(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.movies_build_series_link(_classified(spark, data_dir))
+    """Series are numbered among themselves, so their lines need no ids."""
+    return ops.movies_build_series_link(checkpointed(_sorted(spark, data_dir)))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +68,4 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.series_profile(_classified(spark, data_dir))
+    return ops.series_profile(checkpointed(_sorted(spark, data_dir)))

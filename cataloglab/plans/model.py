@@ -99,14 +99,13 @@ def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return mlp.score(_rows(spark, data_dir), spec, params)
 
 
-def _scored_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    spec, params, _ = trained_model(spark, data_dir)
-    test = _splits(spark, data_dir).where(F.col("split") == "test")
-    return mlp.score(test, spec, params, keep=("key", "label", "test_rank"))
+def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return md.train_test_split(_rows(spark, data_dir)).where(F.col("split") == "test")
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics_of(_scored_test(spark, data_dir))
+    spec, params, _ = trained_model(spark, data_dir)
+    return metrics_of(mlp.score(_test_rows(spark, data_dir), spec, params, keep=("key", "label")))
 
 
 def metrics_of(scored: DataFrame) -> DataFrame:
@@ -118,9 +117,10 @@ def metrics_of(scored: DataFrame) -> DataFrame:
 
 def prediction_sample(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` test rows in split order with actual and predicted age."""
-    return (_scored_test(spark, data_dir).orderBy("test_rank").limit(n)
-            .select("key", F.col("label").alias("actual"),
-                    F.col("prediction").alias("predicted")))
+    spec, params, _ = trained_model(spark, data_dir)
+    first = _test_rows(spark, data_dir).orderBy(md.split_order(md.SPLIT_SEED)).limit(n)
+    return mlp.score(first, spec, params, keep=("key", "label")).select(
+        "key", F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
 
 
 def describe_target_by_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cataloglab.functions.text import (decode_latin1, decode_utf8_replacing,
                                        has_non_ascii_byte, is_valid_utf8_bytes)
+from cataloglab.session import checkpointed
 
 ASCII, UTF8, LATIN1 = "ascii", "utf-8", "latin-1"
 
@@ -54,7 +55,9 @@ def decode_lines(lines: DataFrame, profile: DataFrame | None = None) -> DataFram
     """Every line decoded in its file's encoding:
     (line_key, file_name, line_no, value). Nothing is trimmed."""
     profile = encoding_profile(lines) if profile is None else profile
-    per_file = profile.select("file_name", "encoding")
+    # Stored, so that its true size is known: while the per-file table is small
+    # it is sent to the lines, which then need no shuffle.
+    per_file = checkpointed(profile.select("file_name", "encoding"))
     joined = lines.join(per_file, "file_name", "left")
     return joined.select("line_key", "file_name", "line_no",
                          decode_with(F.col("raw"), F.col("encoding")).alias("value"))
