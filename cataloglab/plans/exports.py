@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cataloglab.session import job_dir
+from cataloglab.session import output_dir
 from cataloglab.sources.csv_files import read_csv, write_csv
 from cataloglab.sources.tables import EPISODES_RAW, episodes_raw, movies_raw
 
@@ -14,7 +14,7 @@ from cataloglab.sources.tables import EPISODES_RAW, episodes_raw, movies_raw
 def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the episode rows as headered CSV, replacing an earlier export,
     and return them read back with the table's schema."""
-    target = os.path.join(out_dir or job_dir(spark, "csv_export"), "episodes")
+    target = os.path.join(out_dir or output_dir(spark, data_dir, "csv_export"), "episodes")
     write_csv(episodes_raw(spark, data_dir), target)
     return read_csv(spark, target, EPISODES_RAW)
 

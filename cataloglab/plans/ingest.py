@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cataloglab.operators import listing as ops
 from cataloglab.operators.quality import constraint_violations
-from cataloglab.session import job_dir, run_concurrently
+from cataloglab.session import output_dir, run_concurrently
 from cataloglab.sources.catalog import write_table
 from cataloglab.sources.csv_files import write_csv
 from cataloglab.sources.tables import episodes_raw, listing_lines, movies_raw
@@ -39,7 +39,7 @@ def listing_to_tables(spark: SparkSession, data_dir: str,
     as headered CSV under ``out_dir/csv``. Returns (table_name, row_count)
     counted from the written tables.
     """
-    out_dir = out_dir or job_dir(spark, "listing_to_tables")
+    out_dir = out_dir or output_dir(spark, data_dir, "listing_to_tables")
     classified = parse_listing(spark, listing_lines(spark, data_dir), out_dir)
     tables = {"movies": ops.movies_build(classified),
               "episodes": ops.episodes_build(classified),
@@ -90,6 +90,6 @@ def import_tables(spark: SparkSession, movies: DataFrame, episodes: DataFrame,
 
 
 def catalog_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or job_dir(spark, "catalog_import")
+    out_dir = out_dir or output_dir(spark, data_dir, "catalog_import")
     return import_tables(spark, movies_raw(spark, data_dir), episodes_raw(spark, data_dir),
                          out_dir)

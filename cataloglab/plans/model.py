@@ -17,7 +17,7 @@ from cataloglab.functions.network import NetworkSpec
 from cataloglab.operators import mlp
 from cataloglab.operators import model_data as md
 from cataloglab.operators import profiling
-from cataloglab.session import checkpointed, job_dir, run_concurrently
+from cataloglab.session import checkpointed, output_dir, run_concurrently
 from cataloglab.sources import model_store
 from cataloglab.sources.tables import prepared_rows
 
@@ -28,17 +28,13 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.features_and_label(prepared_rows(spark, data_dir))
 
 
-def _data_tag(data_dir: str) -> str:
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-
-
 def model_dir(spark: SparkSession, data_dir: str) -> str:
     """Folder of the model for a data folder's present rows: its name holds a
     fingerprint of them, so changed rows never meet an old model."""
     rows = prepared_rows(spark, data_dir)
     mark = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
     tag = hashlib.sha1(f"{mark[0]} {mark[1]}".encode()).hexdigest()[:12]
-    return job_dir(spark, "models", _data_tag(data_dir), tag)
+    return os.path.join(output_dir(spark, data_dir, "models"), tag)
 
 
 def features_and_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +135,7 @@ def model_training_run(spark: SparkSession, data_dir: str,
     Writes under ``out_dir``: label_by_split, label_histogram, model (with
     its history). Returns one row of split sizes, epochs and test errors.
     """
-    out_dir = out_dir or job_dir(spark, "model_training_run", _data_tag(data_dir))
+    out_dir = out_dir or output_dir(spark, data_dir, "model_training_run")
     splits = checkpointed(md.train_val_test_split(_rows(spark, data_dir)))
     by_split = profiling.describe(splits.where(F.col("split").isin(*SPLIT_NAMES)), "label",
                                   by="split")
@@ -167,7 +163,7 @@ def model_scoring_run(spark: SparkSession, data_dir: str,
                       out_dir: str | None = None, model_path: str | None = None) -> DataFrame:
     """Score every prepared row with a saved model and write the
     predictions table, replacing an earlier one; returns it read back."""
-    out_dir = out_dir or job_dir(spark, "model_scoring_run", _data_tag(data_dir))
+    out_dir = out_dir or output_dir(spark, data_dir, "model_scoring_run")
     if model_path is None:
         _, _, model_path = trained_model(spark, data_dir)
     spec, params = model_store.load_model(spark, model_path)

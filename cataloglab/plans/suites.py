@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cataloglab.operators import features, reports
 from cataloglab.operators.cleaning import clean_episodes, clean_movies
-from cataloglab.session import checkpointed, job_dir, run_concurrently
+from cataloglab.session import checkpointed, output_dir, run_concurrently
 from cataloglab.sources.csv_files import read_csv, write_csv
 from cataloglab.sources.tables import PREPARED_ROWS, episodes_raw, movies_raw
 
@@ -81,7 +81,7 @@ def run_reports(spark: SparkSession, movies: DataFrame, episodes: DataFrame,
 
 
 def report_suite(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or job_dir(spark, "report_suite")
+    out_dir = out_dir or output_dir(spark, data_dir, "report_suite")
     return run_reports(spark, movies_raw(spark, data_dir), episodes_raw(spark, data_dir),
                        out_dir)
 
@@ -113,7 +113,7 @@ def prepare_features(spark: SparkSession, movies: DataFrame, episodes: DataFrame
 
 def feature_preparation(spark: SparkSession, data_dir: str,
                         out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or job_dir(spark, "feature_preparation")
+    out_dir = out_dir or output_dir(spark, data_dir, "feature_preparation")
     return prepare_features(spark, movies_raw(spark, data_dir), episodes_raw(spark, data_dir),
                             out_dir)
 

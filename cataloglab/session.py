@@ -7,6 +7,7 @@ table written there survives the loss of any one of them.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,13 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "cataloglab", *parts)
 
 
+def output_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A job's default output folder for one data folder, so that runs on
+    different data never replace each other's results."""
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return job_dir(spark, *parts, tag)
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` when none is set.
 
