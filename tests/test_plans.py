@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cataloglab.operators.ordering import number_rows
 from cataloglab.operators.profiling import histogram
-from cataloglab.plans import cleaning, features, listing, profiling, quality, reports
+from cataloglab.plans import cleaning, features, listing, model, profiling, quality, reports
 from tests.conftest import data_root
 
 RELATIONAL_JOBS = [reports.total_movies, reports.episodes_per_movie,
@@ -42,6 +42,15 @@ def test_scans_read_only_needed_columns(spark):
     assert "ReadSchema: struct<release_year:int>" in plan_text(df)
 
 
+@pytest.mark.parametrize("job", [model.train_val_test_split, listing.title_extract,
+                                 listing.rejected_lines, listing.text_scan_decode],
+                         ids=lambda j: j.__name__)
+def test_rows_are_neither_shuffled_nor_numbered(spark, job):
+    text = plan_text(job(spark, os.path.join(data_root(), "sf0.001")))
+    assert "hashpartitioning" not in text.split("BroadcastExchange")[0]
+    assert "Window" not in text
+
+
 def test_number_rows_uses_partitioned_windows(spark):
     df = spark.range(100).select(F.col("id"), (F.col("id") % 7).alias("g"))
     out = number_rows(df, blocks=[F.floor(F.col("id") / 10)], order=[F.col("id")],
