@@ -4,16 +4,19 @@ A document's fingerprint has 64 bits, each the majority vote of its word
 shingles' hashes. Fingerprints that differ in at most four bits are linked,
 and linked documents form groups.
 
-Finding the links: the 64 bits are cut into four segments of 16. Of four
-errors, either each segment has exactly one, or some segment has none. A
-segment without errors is a key by itself; one with at most one error is
-decoded to the indices of nearby Golay codewords, which tolerate it. Keys
-combine two or three segments into 28 or more bits, so that fingerprints
-rarely share one by chance. Those that do are compared bit by bit.
+Finding the links: the 64 bits are cut into four segments of 16, over which
+four errors can fall in three ways. Two segments have none: they are a key as
+they are. One has none: then two others have a single error each, and so a
+half without errors. Or every segment has one: two of them are decoded to the
+indices of nearby Golay codewords, which tolerate it, and the other two give
+their clean halves. Every key has 32 or more bits, so that fingerprints rarely
+share one by chance. Those that do are compared bit by bit.
 """
 
 from __future__ import annotations
 
+from itertools import combinations, count, product
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -61,42 +64,38 @@ def fingerprints(texts: pa.Array, shingle: int = SHINGLE) -> np.ndarray:
 
 
 def search_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All (key, position of the fingerprint) pairs; close fingerprints share a key.
-
-    If segment ``a`` has no error, the other three have at most four together.
-    Either two of them have at most one each, or one more segment has none;
-    so one error at most is found in ``a + 1`` or ``a + 2``, or in the
-    segments that stand so to the other one without errors.
-    """
+    """All (key, position of the fingerprint) pairs; close fingerprints share a key."""
     parts = [(prints >> np.uint64(16 * k)) & np.uint64(0xFFFF) for k in range(4)]
-    # The segment's bits come first in the 23, as an index is made of the first 12.
-    near, count = zip(*(golay.nearby(p << np.uint64(golay.LENGTH - 16)) for p in parts))
-    near = [n.astype(np.uint64) for n in near]
+    halves = [(p & np.uint64(0xFF), p >> np.uint64(8)) for p in parts]
+    every = np.arange(len(prints))
     keys, rows = [], []
 
-    def add(tag, has, *fields):
-        key = np.full(len(has), tag, np.uint64)
+    def add(kind, has, *fields):
+        key = np.full(len(has), kind, np.uint64)
         for bits, values in fields:
             key = (key << np.uint64(bits)) | values
         keys.append(key)
         rows.append(has)
 
-    for c in range(golay.NEARBY):
-        holds = [np.flatnonzero(n > c) for n in count]
-        for a in range(4):
-            for step in (1, 2):
-                b = (a + step) % 4
-                add(2 * a + step, holds[b], (16, parts[a][holds[b]]), (12, near[b][holds[b], c]))
-        # One error in each segment: two codewords and the clean half of a third segment.
+    kind = count()
+    for a, b in combinations(range(4), 2):
+        add(next(kind), every, (16, parts[a]), (16, parts[b]))
+    for a in range(4):
+        for b, c in combinations([k for k in range(4) if k != a], 2):
+            for left, right in product(halves[b], halves[c]):
+                add(next(kind), every, (16, parts[a]), (8, left), (8, right))
+    # The segment's bits come first in the 23, as an index is made of the first 12.
+    near, sizes = zip(*(golay.nearby(p << np.uint64(golay.LENGTH - 16)) for p in parts[:2]))
+    near = [n.astype(np.uint64) for n in near]
+    for left, right in product(halves[2], halves[3]):
+        own = next(kind)
         # The own codeword of one side meets the nearby ones of the other, both ways.
-        for half in (0, 1):
-            clean = (parts[2] >> np.uint64(8 * half)) & np.uint64(0xFF)
-            for x, y in ((0, 1), (1, 0)):
-                if x == 1 and c == 0:
-                    continue        # both own codewords: already listed
-                has = holds[x]
-                codes = {x: near[x][has, c], y: near[y][has, 0]}
-                add(9 + half, has, (12, codes[0]), (12, codes[1]), (8, clean[has]))
+        for x, c in product((0, 1), range(golay.NEARBY)):
+            if x == 1 and c == 0:
+                continue        # both own codewords: already listed
+            has = np.flatnonzero(sizes[x] > c)
+            codes = [near[k][has, c if k == x else 0] for k in (0, 1)]
+            add(own, has, (12, codes[0]), (12, codes[1]), (8, left[has]), (8, right[has]))
     return np.concatenate(keys), np.concatenate(rows)
 
 

@@ -6,7 +6,7 @@ import xxhash
 
 from cataloglab.llm import golay
 from cataloglab.llm.components import connected_components
-from cataloglab.llm.simhash_dedup import close_pairs, keep_one_copy, near_copies
+from cataloglab.llm.simhash_dedup import close_pairs, keep_one_copy, near_copies, search_keys
 from tests.llm.texts import SCHEMA, documents
 
 
@@ -93,3 +93,15 @@ def test_null_ids_and_empty_tables(spark):
     assert sorted(str(r["component_id"]) for r in near_copies(docs).collect()) == ["4", "4", "None"]
     assert len(keep_one_copy(docs).collect()) == 2
     assert near_copies(docs.limit(0)).collect() == []
+
+
+def test_fingerprints_within_four_bits_share_a_key():
+    draw = np.random.default_rng(5)
+    prints = draw.integers(0, 1 << 64, 20_000, np.uint64)
+    others = prints.copy()
+    for _ in range(4):      # a bit flipped twice gives fewer errors
+        others ^= np.uint64(1) << draw.integers(0, 64, len(prints)).astype(np.uint64)
+    (keys, rows), (other_keys, other_rows) = search_keys(prints), search_keys(others)
+    one = set(zip(keys.tolist(), rows.tolist()))
+    both = {row for key, row in zip(other_keys.tolist(), other_rows.tolist()) if (key, row) in one}
+    assert len(both) == len(prints)
