@@ -33,6 +33,7 @@ SHINGLE = 4
 MAX_DISTANCE = 4
 SEED = 42
 CROWD = 8192       # fingerprints sharing a key that are compared as one group
+TASK_PRINTS = 1 << 16      # fingerprints that one task makes keys for, about 100 MB of them
 
 
 def fingerprints(texts: pa.Array, shingle: int = SHINGLE) -> np.ndarray:
@@ -155,7 +156,9 @@ def close_pairs(prints: DataFrame, distance: int = MAX_DISTANCE, crowd: int = CR
             yield _edges(rest, changes, distance)
 
     ensure_shipped(prints.sparkSession)
-    keyed = prints.select("print").mapInArrow(spread, "key bigint, print bigint")
+    # Each fingerprint grows to some 90 keys, so the tasks are sized by number, not by bytes read.
+    dealt = prints.select("print").repartition(prints.count() // TASK_PRINTS + 1, "print")
+    keyed = dealt.mapInArrow(spread, "key bigint, print bigint")
     # Most keys belong to one fingerprint; counting drops those and finds the crowds.
     counts = checkpointed(keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"))
     shared = keyed.join(counts, "key").withColumn("of", F.ceil(F.col("n") / crowd).cast("bigint"))
