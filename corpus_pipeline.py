@@ -18,8 +18,14 @@ from cataloglab.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told, such as those without a letter."""
-    model = language_id.learn(docs)
+    """Drop documents whose language cannot be told, such as those without a letter.
+
+    Without any labelled text there is no language to tell apart; then every
+    document with a letter stays.
+    """
+    model = checkpointed(language_id.learn(docs))
+    if model.isEmpty():
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return with_own_names(docs, lambda d: language_id.identify(d, model, "in text"),
                           f"lang_pred <> '{language_id.UNKNOWN}'")
 
