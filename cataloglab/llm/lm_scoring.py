@@ -33,7 +33,7 @@ from cataloglab.llm.text_blocks import WHITE_SPACE, Words, blocks, map_texts, mi
 from cataloglab.session import ensure_shipped, job_dir
 
 ORDER = 3
-MIN_COUNT = 2
+MIN_COUNT = 1               # an n-gram seen once still tells a likely passage
 DISCOUNT = 0.75
 SHARD_TEXT = 32 << 20       # bytes of training text per shard of a level
 COUNT_BYTES = 16 << 20      # text counted at a time: repeats within it are summed before the shuffle
@@ -177,7 +177,9 @@ def _count(texts: pa.Array, order: int, model: Model, min_count: int) -> pa.Reco
     if order == 1:
         context, word = tokens.codes, np.zeros(len(tokens.codes), np.uint32)
     else:
-        suffix = model.known(tokens, order - 1, min_count)
+        # Every shorter n-gram of these texts is in the model unless rare ones were left out.
+        suffix = (model.known(tokens, order - 1, min_count) if min_count > 1
+                  else np.ones(len(tokens.codes), bool))
         use = tokens.before(suffix, order == 2)
         context = tokens.contexts(order)[use]
         word = np.where(suffix, tokens.codes.astype(np.uint32), OTHER)[use]
@@ -188,13 +190,18 @@ def _count(texts: pa.Array, order: int, model: Model, min_count: int) -> pa.Reco
          pa.array(n, pa.int32())], names=["shard", "context", "word", "n"])
 
 
-def _build(order: int, context: np.ndarray, word: np.ndarray, n: np.ndarray, min_count: int) -> dict:
-    """Arrays of one shard of a level from its n-gram counts."""
-    if order == 1:
-        by = np.argsort(context)
-        return _packed("words", encode(_keys(context[by], len(by)), 32)) | {"counts": n[by].astype("<u4")}
+def _summed(context: np.ndarray, word: np.ndarray, n: np.ndarray):
+    """The n-grams in order, each once with the sum of its counts."""
     by = np.lexsort((word, context))
     context, word, n = context[by], word[by], n[by]
+    first = np.flatnonzero(np.concatenate(([True], (context[1:] != context[:-1]) | (word[1:] != word[:-1]))))
+    return context[first], word[first], np.add.reduceat(n, first, dtype=np.int64)
+
+
+def _build(order: int, context: np.ndarray, word: np.ndarray, n: np.ndarray, min_count: int) -> dict:
+    """Arrays of one shard of a level from its n-gram counts, which are in order."""
+    if order == 1:
+        return _packed("words", encode(_keys(context, len(context)), 32)) | {"counts": n.astype("<u4")}
     edges = np.flatnonzero(np.concatenate(([True], context[1:] != context[:-1])))
     total = np.add.reduceat(n, edges)
     node = np.repeat(np.arange(len(edges)), np.diff(np.append(edges, len(n))))
@@ -218,13 +225,14 @@ def _add_level(texts: DataFrame, model: Model, min_count: int, folder: str) -> M
 
     def build(table: pa.Table) -> pa.Table:
         context, word, times = (table.column(c).to_numpy() for c in ("context", "word", "n"))
-        arrays = _build(order, context.view(np.uint64), word.view(np.uint32), times, min_count)
+        context, word, times = _summed(context.view(np.uint64), word.view(np.uint32), times)
+        arrays = _build(order, context, word, times, min_count)
         return pa.table({"shard": table.column("shard")[:1], "file": [_written(folder, arrays)],
                          "tokens": [int(times.sum())], "words": [len(times)]})
 
-    # Dealt by shard once: the sums and the build share that shuffle.
+    # Summed where a shard is built: a hash table of all its n-grams would take far more memory.
     counted = (texts.mapInArrow(count, "shard int, context bigint, word int, n int")
-               .repartition(model.shards, "shard").groupBy("shard", "context", "word").agg(F.sum("n").alias("n")))
+               .repartition(model.shards, "shard"))
     built = counted.groupBy("shard").applyInArrow(
         build, "shard int, file string, tokens bigint, words bigint").collect()
     totals = ((sum(r["tokens"] for r in built), sum(r["words"] for r in built)) if order == 1

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from cataloglab.llm import lm_scoring
 from cataloglab.llm.elias_fano import EliasFano, encode
@@ -20,7 +21,7 @@ def tokens(text):
 class Plain:
     """The same model with dictionaries and without quantisation."""
 
-    def __init__(self, texts, order=3, least=2):
+    def __init__(self, texts, order=3, least=1):
         rows = [["<s>"] * (order - 1) + tokens(t) for t in texts]
         self.order, self.grams = order, {}
         self.words = Counter(w for r in rows for w in r[order - 1:])
@@ -63,12 +64,13 @@ def test_sequences_find_what_they_hold():
     assert (EliasFano(encode(steps, 0)).get(np.arange(4000)) == steps).all()
 
 
-def test_scores_equal_a_plain_model(spark):
+@pytest.mark.parametrize("options", [{}, {"least": 2}])
+def test_scores_equal_a_plain_model(spark, options):
     rows = documents()
     frame = spark.createDataFrame(rows, SCHEMA)
     train = frame.filter("doc_id % 3 > 0")
-    model = lm_scoring.train(train, shard_text=3000)
-    plain = Plain([r[1] for r in rows if r[0] % 3])
+    model = lm_scoring.train(train, shard_text=3000, **{"min_count": n for n in options.values()})
+    plain = Plain([r[1] for r in rows if r[0] % 3], **options)
     assert model.shards > 3 and (model.tokens, model.words) == (sum(plain.words.values()), len(plain.words))
     for row in lm_scoring.score(frame, model).collect():
         own = tokens(row["text"])
@@ -101,6 +103,13 @@ def test_held_out_text_is_likelier_than_by_counts_alone(spark):
     assert abs(lm_scoring.score_tokens(found, model)[2][last].sum() - 1) < 0.01
 
 
+def test_passages_seen_once_count(spark):
+    model = lm_scoring.train(spark.createDataFrame([("a b c d",), ("e f g h",)], "text string"))
+    found = lm_scoring.score(spark.createDataFrame([("a b c d",), ("a f c h",)], "text string"), model, keep=["text"])
+    seen, mixed = (r["score"] for r in sorted(found.collect()))
+    assert seen > mixed + 1
+
+
 def test_empty_training(spark):
     model = lm_scoring.train(spark.createDataFrame([], SCHEMA))
     found = lm_scoring.score(spark.createDataFrame([(1, "a b"), (2, None)], "doc_id int, text string"), model)
