@@ -23,16 +23,17 @@ from pyspark.sql import functions as F
 from cataloglab.llm.text_blocks import quoted
 from cataloglab.session import checkpointed
 
-MIN_TOKENS = 6      # shorter lines recur by chance and are left alone
 LEADING = 3         # tokens that choose the branch, the depth of the tree
 SPANS = 4           # spans that may vary, one at a time
 SPAN_TOKENS = 12    # fewest tokens of a line with a variable span
 
 
 def template_keys(line: Column) -> Column:
-    """The templates of a line as hashes, null for a line that is too short."""
+    """The templates of a line as hashes, null for a blank line."""
     fields = F.when(line.rlike("[0-9]"), F.regexp_replace(
         line, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "<*>")).otherwise(line)
+    # A line of numbers alone has no fixed token that would tell it from others.
+    fields = F.when(fields.rlike(r"^\s*+(<\*>\s*+)++$"), line).otherwise(fields)
     general = F.filter(F.split(fields, r"[ \t\r\f\x0B]"), lambda t: t != "")
 
     def keys(t: Column) -> Column:
@@ -46,7 +47,7 @@ def template_keys(line: Column) -> Column:
             spans.append(F.xxhash64(branch, F.lit(k), F.slice(t, 1, low),
                                     F.slice(t, high + 1, F.greatest(n - high, F.lit(0)))))
         return (F.when(n >= SPAN_TOKENS, F.array(whole, *spans))
-                .when(n >= MIN_TOKENS, F.array(whole)))
+                .when(n > 0, F.array(whole)))
 
     # transform() over a one-element array evaluates the tokens once.
     return F.transform(F.array(general), keys)[0]
@@ -77,8 +78,8 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """Remove recurring lines from the text; all rows and columns stay.
 
     Of each template the lines in the document with the smallest id stay, so
-    nothing vanishes from the corpus. Lines of fewer than six tokens and
-    repeats within one document stay too. Adds ``n_dropped``, the number of
+    nothing vanishes from the corpus. Blank lines and repeats within one
+    document stay too. Adds ``n_dropped``, the number of
     lines removed, replacing an input column of that name. A text whose every
     line is removed becomes empty; a null text stays null. Rows with the same
     id, and all rows with a null id, count as one document.

@@ -11,7 +11,13 @@ def test_recurring_templates_stay_in_the_first_document_only(spark):
             (1, "Page 1 of 10 in this report\nshort line\nnobody had seen the old tower since winter"),
             (2, "short line\nPage 77 of 2,000 in this report\nPage 78 of 2,000 in this report")]
     assert run(spark, rows) == {
-        (1, rows[1][1], 0), (2, "short line", 2), (3, "the small river runs north of town today", 1)}
+        (1, rows[1][1], 0), (2, "", 3), (3, "the small river runs north of town today", 1)}
+
+
+def test_lines_of_any_length_recur(spark):
+    rows = [(1, "All rights reserved.\n\n12\nMenu"), (2, "All rights reserved.\n\n34\nHome"), (3, "Menu")]
+    assert run(spark, rows) == {(1, rows[0][1], 0), (2, "\n34\nHome", 1), (3, "", 1)}
+
 
 def test_one_span_may_vary_but_not_two(spark):
     line = "All rights reserved by the {} company and its partners , for {} everywhere and forever"
