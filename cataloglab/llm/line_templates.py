@@ -6,13 +6,14 @@ fields are generalised. Boilerplate in a corpus looks the same: the same line
 with another number, date or name in it. Lines of one template that occur in
 several documents are dropped from all but the first.
 
-A field is variable if it holds a digit, or if it is the one span, at most a
-quarter of the tokens behind the leading ones, in which two lines of a leaf
-differ. Each line is therefore filed under a few templates: one with only its
-digit tokens generalised, and one for each span replaced by a wildcard.
-
-Only built-in functions are used; template counts are aggregated before they
-are shuffled, and joins go by template, which adaptive execution can split.
+A field is variable if it holds a digit, or if other lines of its leaf vary
+there: a line keeps the tokens that most lines of the leaf have at the same
+place, and up to half of the tokens behind the leading ones are generalised.
+Lines with equal fixed tokens therefore meet, wherever their fields are.
+
+Only built-in functions are used; equal lines are reduced to one before their
+tokens are counted, and joins go by stored keys, which adaptive execution can
+split.
 """
 
 from __future__ import annotations
@@ -23,34 +24,56 @@ from pyspark.sql import functions as F
 from cataloglab.llm.text_blocks import quoted
 from cataloglab.session import checkpointed
 
-LEADING = 3         # tokens that choose the branch, the depth of the tree
-SPANS = 4           # spans that may vary, one at a time
-SPAN_TOKENS = 12    # fewest tokens of a line with a variable span
+LEADING = 2         # tokens that choose the leaf, besides their number
+SHORT = 6           # lines of fewer tokens are often alike by chance, so their
+SHORT_DOCS = 10     # variable fields count only if so many documents fill them
 
 
-def template_keys(line: Column) -> Column:
-    """The templates of a line as hashes, null for a blank line."""
+def line_fields(line: Column) -> Column:
+    """``whole``, a hash of the line without its digits, its ``leaf`` and hashes
+    of the ``tokens`` behind the leading ones; null for a blank line."""
     fields = F.when(line.rlike("[0-9]"), F.regexp_replace(
         line, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "<*>")).otherwise(line)
     # A line of numbers alone has no fixed token that would tell it from others.
     fields = F.when(fields.rlike(r"^\s*+(<\*>\s*+)++$"), line).otherwise(fields)
     general = F.filter(F.split(fields, r"[ \t\r\f\x0B]"), lambda t: t != "")
 
-    def keys(t: Column) -> Column:
-        n, behind = F.size(t), F.size(t) - LEADING
-        branch = F.xxhash64(n, F.slice(t, 1, LEADING))
-        whole = F.xxhash64(branch, F.lit(-1), t)
-        spans = []
-        for k in range(SPANS):
-            low = LEADING + F.floor(behind * k / SPANS).cast("int")
-            high = LEADING + F.floor(behind * (k + 1) / SPANS).cast("int")
-            spans.append(F.xxhash64(branch, F.lit(k), F.slice(t, 1, low),
-                                    F.slice(t, high + 1, F.greatest(n - high, F.lit(0)))))
-        return (F.when(n >= SPAN_TOKENS, F.array(whole, *spans))
-                .when(n > 0, F.array(whole)))
+    def parts(t: Column) -> Column:
+        n = F.size(t)
+        return F.when(n > 0, F.struct(
+            F.xxhash64(t).alias("whole"), F.xxhash64(n, F.slice(t, 1, LEADING)).alias("leaf"),
+            F.transform(F.slice(t, LEADING + 1, F.greatest(n - LEADING, F.lit(0))), lambda x: F.hash(x))
+            .alias("tokens")))
 
     # transform() over a one-element array evaluates the tokens once.
-    return F.transform(F.array(general), keys)[0]
+    return F.transform(F.array(general), parts)[0]
+
+
+def varied_lines(distinct: DataFrame) -> DataFrame:
+    """``whole`` and the ``first`` document of its template, for lines that share
+    one with other lines. Takes each line once, with its first and last document."""
+    leaves = checkpointed(distinct.groupBy("leaf").agg(
+        F.min("first").alias("low"), F.max("last").alias("high"), F.count("*").alias("n"))
+        .filter("n > 1 and low < high").select("leaf"))
+    tokens = (distinct.join(leaves, "leaf")
+              .select("whole", "leaf", "first", "last", F.size("tokens").alias("n"), F.posexplode("tokens"))
+              .withColumn("token", F.xxhash64("leaf", "pos", "col")).drop("col"))
+    # Stored, so that the join can split a token that most lines of a crowded leaf have.
+    common = checkpointed(tokens.groupBy("token").agg(F.count("*").alias("lines")).filter("lines > 1"))
+    ranked = F.array_sort(F.collect_list(F.struct(
+        (-F.coalesce("lines", F.lit(1))).alias("rank"), "pos", "token")))
+    fixed = F.col("n") - F.greatest(F.lit(1), F.floor(F.col("n") / 2).cast("int"))
+    filed = checkpointed(
+        tokens.join(common, "token", "left").groupBy("whole", "leaf", "first", "last", "n")
+        .agg(ranked.alias("ranked"))
+        .select("whole", "first", "last", "n",
+                F.xxhash64("leaf", F.slice("ranked.token", F.lit(1), fixed)).alias("template")))
+    templates = checkpointed(
+        filed.groupBy("template").agg(F.min("first").alias("low"), F.max("last").alias("high"),
+                                      F.count_distinct("first").alias("docs"), F.min("n").alias("n"))
+        .filter((F.col("low") < F.col("high")) & ((F.col("n") + LEADING >= SHORT) | (F.col("docs") >= SHORT_DOCS)))
+        .select("template", F.col("low")))
+    return filed.join(templates, "template").select("whole", F.col("low").alias("first"))
 
 
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -58,14 +81,16 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     the positions of lines whose template occurs in a document with a smaller id."""
     lines = docs.select(_doc(id_col), F.xxhash64(F.col(quoted(text_col))).alias("print"),
                         F.posexplode(F.split(F.col(quoted(text_col)), "\n")).alias("line", "value"))
-    filed = checkpointed(lines.select("doc", "print", "line", template_keys(F.col("value")).alias("keys"))
-                         .filter("keys is not null"))
-    keyed = filed.select("doc", "print", "line", F.explode("keys").alias("key"))
-    # Stored, so that the join shuffles both sides anew and can split a crowded template.
+    filed = checkpointed(lines.select("doc", "print", "line", line_fields(F.col("value")).alias("fields"))
+                         .filter("fields is not null").select("doc", "print", "line", "fields.*"))
+    distinct = checkpointed(filed.groupBy("whole").agg(
+        F.min("doc").alias("first"), F.max("doc").alias("last"),
+        F.first("leaf").alias("leaf"), F.first("tokens").alias("tokens")))
+    # Stored, so that the join shuffles both sides anew and can split a crowded line.
     recurring = checkpointed(
-        keyed.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-        .filter("first < last").select("key", "first"))
-    return (keyed.join(recurring, "key").filter("first < doc")
+        distinct.filter("first < last").select("whole", "first").union(varied_lines(distinct))
+        .groupBy("whole").agg(F.min("first").alias("first")))
+    return (filed.select("doc", "print", "line", "whole").join(recurring, "whole").filter("first < doc")
             .groupBy("doc", "print").agg(F.collect_set("line").alias("lines")))
 
 

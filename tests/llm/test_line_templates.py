@@ -19,10 +19,20 @@ def test_lines_of_any_length_recur(spark):
     assert run(spark, rows) == {(1, rows[0][1], 0), (2, "\n34\nHome", 1), (3, "", 1)}
 
 
-def test_one_span_may_vary_but_not_two(spark):
+def test_several_fields_may_vary(spark):
     line = "All rights reserved by the {} company and its partners , for {} everywhere and forever"
     rows = [(1, line.format("Alpha", "use")), (2, line.format("Beta", "use")), (3, line.format("Gamma", "sale"))]
-    assert run(spark, rows) == {(1, rows[0][1], 0), (2, "", 1), (3, rows[2][1], 0)}
+    assert run(spark, rows) == {(1, rows[0][1], 0), (2, "", 1), (3, "", 1)}
+    line = "Posted by {} in the {} section"
+    rows = [(1, line.format("Alice", "travel")), (2, line.format("Bob", "travel")), (3, line.format("Carol", "food")),
+            (4, "Posted by mistake on a rainy day")]
+    assert run(spark, rows) == {(1, rows[0][1], 0), (2, "", 1), (3, "", 1), (4, rows[3][1], 0)}
+
+
+def test_fields_of_short_lines_need_more_documents(spark):
+    rows = [(i, f"Posted by {name}") for i, name in enumerate("ABCDEFGHIJ")]
+    assert {n for _, _, n in run(spark, rows[:3])} == {0}
+    assert sum(n for _, _, n in run(spark, rows)) == 9
 
 
 def test_odd_rows(spark):
