@@ -10,6 +10,10 @@ to shards by anchor and reduced to distinct texts, so a passage that many
 documents share is indexed once. Each shard builds a compressed FM-index of
 its segments and streams them through it: backward search gives the matching
 statistics, and windows matched in full report the first document they are in.
+
+A phrase in many documents has other words around it in each, so its anchor has
+as many segments as documents. Such segments are cut into their windows, which
+are dealt by their own hash, so no shard has to hold all segments of an anchor.
 """
 
 from __future__ import annotations
@@ -22,11 +26,12 @@ from pyspark.sql import types as T
 
 from cataloglab.llm.fm_index import FMIndex
 from cataloglab.llm.text_blocks import WHITE_SPACE, Words, blocks, mixed, quoted, word_hashes
-from cataloglab.session import ensure_shipped
+from cataloglab.session import checkpointed, ensure_shipped
 
 WINDOW = 13
 ANCHOR = 4                  # words hashed together when looking for an anchor
 SHARD_TEXT = 32 << 20       # bytes of corpus text per shard
+CROWDED = 1000              # distinct segments of an anchor that one shard takes
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -81,6 +86,23 @@ def first_documents(texts: pa.Array, docs: np.ndarray, window: int) -> list[np.n
     return np.split(found, np.cumsum(counts)[:-1])
 
 
+def crowded_anchors(distinct: DataFrame) -> DataFrame:
+    """Anchors with more distinct segments than one shard should hold."""
+    return distinct.groupBy("anchor").count().filter(F.col("count") > CROWDED).select("anchor")
+
+
+def first_by_window(distinct: DataFrame, window: int) -> DataFrame:
+    """What ``first_documents`` finds, with windows grouped by their hash."""
+    hashes = F.transform(F.array(F.split("segment", " ")), lambda words: F.transform(
+        F.sequence(F.lit(1), F.size(words) - window + 1), lambda k: F.xxhash64(F.slice(words, k, window))))[0]
+    windows = checkpointed(distinct.select("segment id", "doc", F.posexplode(hashes).alias("at", "window")))
+    # Stored, so that the join can split a window that many segments have.
+    firsts = checkpointed(windows.groupBy("window").agg(F.min("doc").alias("first")))
+    return (windows.join(firsts, "window").groupBy("segment id")
+            .agg(F.array_sort(F.collect_list(F.struct("at", "first"))).alias("found"))
+            .select("segment id", F.col("found.first").alias("firsts")))
+
+
 def repeated_windows(texts: DataFrame, window: int, shards: int) -> DataFrame:
     """``print`` and the first words (``starts``) of windows that a document with
     a smaller id also has. Takes distinct texts: ``print``, ``doc`` and ``text``."""
@@ -124,12 +146,16 @@ def repeated_windows(texts: DataFrame, window: int, shards: int) -> DataFrame:
     marks = texts.mapInArrow(anchors, "print bigint, anchor bigint")
     several = marks.groupBy("anchor").count().filter("count > 1").select("anchor")
     shared = marks.join(several, "anchor").groupBy("print").agg(F.collect_list("anchor").alias("anchors"))
-    cuts = (texts.join(shared, "print").select("print", "doc", "text", "anchors")
-            .mapInArrow(cut, "print bigint, doc bigint, anchor bigint, start bigint, segment string")
-            .withColumn("segment id", F.xxhash64("segment")))
-    distinct = cuts.groupBy("segment id", "anchor", "segment").agg(F.min("doc").alias("doc"))
-    found = (distinct.withColumn("shard", F.pmod("anchor", F.lit(shards))).groupBy("shard")
-             .applyInArrow(search, "`segment id` bigint, firsts array<bigint>"))
+    cuts = checkpointed(
+        texts.join(shared, "print").select("print", "doc", "text", "anchors")
+        .mapInArrow(cut, "print bigint, doc bigint, anchor bigint, start bigint, segment string")
+        .withColumn("segment id", F.xxhash64("segment")))
+    distinct = checkpointed(cuts.groupBy("segment id", "anchor", "segment").agg(F.min("doc").alias("doc")))
+    crowded = checkpointed(crowded_anchors(distinct))
+    found = (distinct.join(crowded, "anchor", "left_anti")
+             .withColumn("shard", F.pmod("anchor", F.lit(shards))).groupBy("shard")
+             .applyInArrow(search, "`segment id` bigint, firsts array<bigint>")
+             .union(first_by_window(distinct.join(crowded, "anchor", "left_semi"), window)))
     earlier = F.filter(F.sequence(F.lit(0), F.size("firsts") - 1), lambda k: F.get("firsts", k) < F.col("doc"))
     return (cuts.select("print", "doc", "start", "segment id").join(found, "segment id")
             .select("print", F.transform(earlier, lambda k: F.col("start") + k).alias("starts"))

@@ -3,6 +3,7 @@ import re
 import numpy as np
 import pytest
 
+from cataloglab.llm import substring_dedup
 from cataloglab.llm.fm_index import FMIndex
 from cataloglab.llm.substring_dedup import remove_repeats
 from tests.llm.texts import SCHEMA, documents
@@ -30,6 +31,23 @@ def test_removes_what_a_direct_comparison_removes(spark, window, shard_text):
     assert sum(r["n_removed"] > 0 for r in found) > 5
 
 
+def test_segments_of_crowded_anchors_are_compared_by_window(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "CROWDED", 2)
+    held = []
+
+    def first_by_window(distinct, window, real=substring_dedup.first_by_window):
+        held.append(distinct.count())
+        return real(distinct, window)
+
+    monkeypatch.setattr(substring_dedup, "first_by_window", first_by_window)
+    phrase = " ".join(f"p{i}" for i in range(14))
+    rows = [(i, f"{' '.join(f'a{i}x{k}' for k in range(9))} {phrase} {' '.join(f'b{i}x{k}' for k in range(9))}")
+            for i in range(12)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {tuple(r) for r in found} == set(brute_force(rows, 13))
+    assert held[0] >= len(rows)
+
+
 def test_backward_search_counts_patterns():
     rng = np.random.default_rng(3)
     text = np.append(rng.integers(0, 6, 400), 0)
