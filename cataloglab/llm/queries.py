@@ -12,13 +12,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cataloglab.llm import (chat_format, decontamination, exact_dedup, language_id,
-                            line_templates, lm_scoring, simhash_dedup, substring_dedup,
-                            token_files, word_bpe)
+from cataloglab.llm import (chat_format, decontamination, embedding_dedup, exact_dedup,
+                            hard_negatives, language_id, line_templates, lm_scoring,
+                            simhash_dedup, substring_dedup, token_alignment, token_files, word_bpe)
 from cataloglab.session import job_dir
 from cataloglab.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 
 
@@ -107,3 +108,26 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     found = lm_scoring.score(docs, model, keep=["doc_id"])
     return found.select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known",
                         F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE), "rb") as f:
+        piece_bpe = f.read()
+    return token_alignment.align_tokens(_table(spark, data_dir, "documents"), tokenizer_json(), piece_bpe)
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between embeddings of one label that point almost the same way."""
+    return embedding_dedup.link_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def hard_negative_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding.
+
+    One label in seven is moved to the next of ten, so that mislabelled
+    neighbours, the hardest negatives, occur.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(
+        _table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, label=moved)
