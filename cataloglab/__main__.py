@@ -13,11 +13,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from cataloglab.plans import (cleaning, end_to_end, exports, features, ingest, listing, model,
+from cataloglab.plans import (catalog, cleaning, end_to_end, exports, features, ingest, listing, model,
                               profiling, quality, reports, suites)
 from cataloglab.session import build_session, ship_package
 
-MODULES = (reports, quality, cleaning, features, listing, ingest, suites, profiling, model,
+MODULES = (catalog, reports, quality, cleaning, features, listing, ingest, suites, profiling, model,
            exports, end_to_end)
 
 

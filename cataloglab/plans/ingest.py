@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cataloglab.operators import listing as ops
 from cataloglab.operators.quality import constraint_violations
 from cataloglab.session import output_dir, run_concurrently
-from cataloglab.sources.catalog import write_table
+from cataloglab.sources.catalog import replace_tables
 from cataloglab.sources.csv_files import write_csv
 from cataloglab.sources.tables import episodes_raw, listing_lines, movies_raw
 
@@ -66,10 +66,11 @@ def import_tables(spark: SparkSession, movies: DataFrame, episodes: DataFrame,
     """Validate both tables, then write both or neither.
 
     Every rule of ``constraint_violations`` must count 0 for a table to
-    pass. When both pass, movies is written before episodes, each replacing
-    its earlier version, so a rerun after a stop ends with the same tables;
-    when either fails nothing is written and earlier tables stay. Returns
-    one row per table: rows_in, duplicate_rows, violations, loaded.
+    pass. When both pass, movies is written before episodes, and both are then
+    published at once: after a stop in between, readers still see the earlier
+    pair of tables and a rerun ends with the new one. When either fails nothing
+    is written. Returns one row per table: rows_in, duplicate_rows, violations,
+    loaded.
     """
     checks = constraint_violations(movies, episodes).collect()
     by_table = {"movies": 0, "episodes": 0}
@@ -80,8 +81,7 @@ def import_tables(spark: SparkSession, movies: DataFrame, episodes: DataFrame,
             duplicates[r.table_name] = r.violations
     loaded = all(v == 0 for v in by_table.values())
     if loaded:
-        write_table(movies, out_dir, "movies")
-        write_table(episodes, out_dir, "episodes")
+        replace_tables(spark, out_dir, movies, episodes)
     sizes = {"movies": movies.count(), "episodes": episodes.count()}
     rows = [(name, sizes[name], duplicates[name], by_table[name], loaded)
             for name in ("movies", "episodes")]

@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cataloglab.operators import listing
 from cataloglab.plans import ingest, suites
 from cataloglab.plans.exports import csv_export, run_sql
+from cataloglab.sources import catalog
 from cataloglab.sources.csv_files import read_csv, write_csv
 from cataloglab.sources.tables import EPISODES_RAW, MOVIES_RAW, episodes_raw, movies_raw
 from tests.conftest import data_root
@@ -60,24 +62,24 @@ def test_import_refuses_and_keeps_old_tables(spark, scratch):
     ok = {r.table_name: r for r in ingest.import_tables(spark, clean_movies, clean_eps,
                                                         scratch).collect()}
     assert ok["movies"].loaded and ok["episodes"].loaded
-    assert spark.read.parquet(os.path.join(scratch, "movies")).count() == 2
+    assert catalog.scan_table(spark, scratch, "movies").count() == 2
     dup_movies = clean_movies.unionByName(
         spark.createDataFrame([(3, 1, "A copy", 1900, "")], MOVIES_RAW))
     bad = {r.table_name: r for r in ingest.import_tables(spark, dup_movies, clean_eps,
                                                          scratch).collect()}
     assert not bad["movies"].loaded and not bad["episodes"].loaded
     assert bad["movies"].duplicate_rows == 2 and bad["episodes"].violations == 0
-    assert spark.read.parquet(os.path.join(scratch, "movies")).count() == 2
+    assert catalog.scan_table(spark, scratch, "movies").count() == 2
     rerun = ingest.import_tables(spark, clean_movies, clean_eps, scratch).collect()
     assert all(r.loaded for r in rerun)
-    assert spark.read.parquet(os.path.join(scratch, "episodes")).count() == 2
+    assert catalog.scan_table(spark, scratch, "episodes").count() == 2
 
 
 def test_catalog_import_on_dirty_tables(spark, scratch):
     out = {r.table_name: r for r in ingest.catalog_import(
         spark, os.path.join(data_root(), "odd"), out_dir=scratch).collect()}
     assert not out["movies"].loaded
-    assert not os.path.exists(os.path.join(scratch, "movies"))
+    assert os.listdir(scratch) == []
 
 
 def test_listing_to_tables_rerun(spark, scratch):
@@ -141,12 +143,12 @@ def test_series_episodes_use_tail_year(spark):
 
 
 def test_catalog_reset_append_scan(spark, scratch):
-    from cataloglab.sources import catalog
     catalog.reset_tables(spark, scratch)
     assert catalog.scan_table(spark, scratch, "movies").count() == 0
     rows = spark.createDataFrame([(1, 1, "A", 2000, "2000")], MOVIES_RAW)
-    catalog.write_table(rows, scratch, "movies", append=True)
-    catalog.write_table(rows, scratch, "movies", append=True)
+    none = spark.createDataFrame([], EPISODES_RAW)
+    catalog.append_rows(spark, scratch, rows, none)
+    catalog.append_rows(spark, scratch, rows, none)
     got = catalog.scan_table(spark, scratch, "movies", ["movie_id", "title"])
     assert got.columns == ["movie_id", "title"] and got.count() == 2
     catalog.reset_tables(spark, scratch)
@@ -154,7 +156,6 @@ def test_catalog_reset_append_scan(spark, scratch):
 
 
 def test_reports_skip_failures_when_asked(spark, scratch):
-    import pytest
     data_dir = os.path.join(data_root(), "sf0.001")
     movies = movies_raw(spark, data_dir)
     broken = episodes_raw(spark, data_dir).withColumn(
@@ -174,17 +175,29 @@ def test_frequency_fit_on_other_rows(spark):
     assert sorted(got, key=lambda v: (v is None, v)) == [0.5, None, None]
 
 
-def test_import_rerun_after_stop_between_writes(spark, scratch):
-    from cataloglab.sources import catalog
-    movies = spark.createDataFrame([(1, 1, "A", 2000, "2000"), (2, 2, "B", 2001, "2001")],
-                                   MOVIES_RAW)
-    episodes = spark.createDataFrame([(1, 10, 1, "Pilot", "1.1", 2000)], EPISODES_RAW)
-    # A run that stopped after writing movies and before writing episodes.
-    catalog.write_table(movies, scratch, "movies")
-    out = ingest.import_tables(spark, movies, episodes, scratch).collect()
-    assert all(r.loaded for r in out)
-    assert sorted(catalog.scan_table(spark, scratch, "movies").collect()) == sorted(movies.collect())
-    assert catalog.scan_table(spark, scratch, "episodes").collect() == episodes.collect()
+def test_a_stop_between_the_writes_leaves_the_old_pair(spark, scratch, monkeypatch):
+    old = spark.createDataFrame([(1, 1, "A", 2000, "2000")], MOVIES_RAW), spark.createDataFrame(
+        [(1, 10, 1, "Pilot", "1.1", 2000)], EPISODES_RAW)
+    new = spark.createDataFrame([(1, 2, "B", 2001, "2001")], MOVIES_RAW), spark.createDataFrame(
+        [(1, 11, 2, "Start", "1.1", 2001)], EPISODES_RAW)
+    ingest.import_tables(spark, *old, scratch)
+    write = catalog.write_rows
+
+    def stop_at_episodes(df, root, name):
+        if name == "episodes":
+            raise KeyboardInterrupt
+        return write(df, root, name)
+
+    def loaded():
+        return [catalog.scan_table(spark, scratch, name).collect() for name in ("movies", "episodes")]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(catalog, "write_rows", stop_at_episodes)
+        with pytest.raises(KeyboardInterrupt):
+            ingest.import_tables(spark, *new, scratch)
+    assert loaded() == [t.collect() for t in old]
+    ingest.import_tables(spark, *new, scratch)
+    assert loaded() == [t.collect() for t in new]
 
 
 def test_scoring_rerun_writes_each_row_once(spark, scratch):
