@@ -49,11 +49,22 @@ PREPARED_ROWS = T.StructType([
     T.StructField("episode_title_freq_enc", T.DoubleType()),
 ])
 
+MODEL_TENSORS = T.StructType([
+    T.StructField("tensor_key", T.LongType()),
+    T.StructField("model_id", T.LongType()),
+    T.StructField("saved_at", T.TimestampType()),
+    T.StructField("layer", T.IntegerType()),
+    T.StructField("tensor", T.StringType()),
+    T.StructField("shape", T.ArrayType(T.IntegerType())),
+    T.StructField("values", T.ArrayType(T.DoubleType())),
+])
+
 SCHEMAS = {
     "listing_lines": LISTING_LINES,
     "movies_raw": MOVIES_RAW,
     "episodes_raw": EPISODES_RAW,
     "prepared_rows": PREPARED_ROWS,
+    "model_tensors": MODEL_TENSORS,
 }
 
 
@@ -81,3 +92,7 @@ def episodes_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "prepared_rows")
+
+
+def model_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "model_tensors")

@@ -10,9 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cataloglab.operators.joins import left_join, spread_left_join
 from cataloglab.operators.ordering import number_rows
 from cataloglab.operators.profiling import histogram
 from cataloglab.plans import cleaning, features, listing, model, profiling, quality, reports
+from cataloglab.sources.tables import episodes_raw, movies_raw
 from tests.conftest import data_root
 
 RELATIONAL_JOBS = [reports.total_movies, reports.episodes_per_movie,
@@ -51,6 +53,16 @@ def test_rows_are_neither_shuffled_nor_numbered(spark, job):
     assert "Window" not in text
 
 
+def test_rows_without_a_key_are_joined_in_place(spark):
+    episodes = episodes_raw(spark, os.path.join(data_root(), "odd"))
+    parents = movies_raw(spark, os.path.join(data_root(), "odd")).groupBy("movie_id").agg(F.min("title").alias("t"))
+    joined = left_join(episodes, parents, "movie_id")
+    shuffled, _, in_place = plan_text(joined).rpartition(":- ")[2].partition("\n   +- ")
+    assert "Exchange" in plan_text(joined) and "isnull(movie_id" in in_place and "Exchange" not in in_place
+    plain = episodes.join(parents, "movie_id", "left").select(joined.columns)
+    assert joined.exceptAll(plain).count() == 0 == plain.exceptAll(joined).count()
+
+
 def test_number_rows_uses_partitioned_windows(spark):
     df = spark.range(100).select(F.col("id"), (F.col("id") % 7).alias("g"))
     out = number_rows(df, blocks=[F.floor(F.col("id") / 10)], order=[F.col("id")],
@@ -115,3 +127,12 @@ def test_feature_table_plan_stays_small(spark):
 def test_histogram_repeats_no_subquery(spark):
     df = profiling.histogram(spark, os.path.join(data_root(), "sf0.001"))
     assert df._jdf.queryExecution().executedPlan().toString().count("Subquery subquery") <= 8
+
+
+def test_rows_without_a_text_are_dealt_out_evenly(spark):
+    rows = spark.createDataFrame([(i, None if i % 2 else "a" if i % 4 else "") for i in range(64)], "i int, t string")
+    shares = spark.createDataFrame([("a", 1.0), ("", 2.0), ("b", 3.0)], "t string, share double")
+    joined = spread_left_join(rows, shares.hint("shuffle_hash"), "t")
+    assert {(r.t, r.share) for r in joined.collect()} == {(None, None), ("a", 1.0), ("", 2.0)}
+    assert joined.count() == 64 and joined.columns == ["i", "t", "share"]
+    assert "hashpartitioning(coalesce(t" in plan_text(joined) and "_place" in plan_text(joined)
