@@ -14,11 +14,11 @@ import argparse
 import sys
 
 from cataloglab.plans import (catalog, cleaning, end_to_end, exports, features, ingest, listing, model,
-                              profiling, quality, reports, suites)
+                              model_versions, profiling, quality, reports, suites)
 from cataloglab.session import build_session, ship_package
 
 MODULES = (catalog, reports, quality, cleaning, features, listing, ingest, suites, profiling, model,
-           exports, end_to_end)
+           model_versions,           exports, end_to_end)
 
 
 def find_job(name: str):

@@ -18,18 +18,6 @@ from cataloglab.sources.tables import episodes_raw, listing_lines, movies_raw
 LISTING_OUTPUTS = ("movies", "episodes", "rejected_lines")
 
 
-def parse_listing(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    """Classify every listing line once and store the result under
-    ``out_dir/classified_lines``; returns the stored table.
-
-    Storing it cuts the lineage: the tables derived from it read stored
-    rows instead of decoding and matching the listing again.
-    """
-    target = os.path.join(out_dir, "classified_lines")
-    ops.classify_lines(lines).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
-
-
 def listing_to_tables(spark: SparkSession, data_dir: str,
                       out_dir: str | None = None) -> DataFrame:
     """Parse the listing into movies, episodes and rejected lines.
@@ -40,12 +28,12 @@ def listing_to_tables(spark: SparkSession, data_dir: str,
     counted from the written tables.
     """
     out_dir = out_dir or output_dir(spark, data_dir, "listing_to_tables")
-    classified = parse_listing(spark, listing_lines(spark, data_dir), out_dir)
+    classified = ops.classify_lines(listing_lines(spark, data_dir))
     tables = {"movies": ops.movies_build(classified),
               "episodes": ops.episodes_build(classified),
               "rejected_lines": ops.rejected_lines(classified)}
-    # The three tables read the stored classification independently, so
-    # their writes run side by side; the CSV copies then read the tables.
+    # The parsed lines are stored once; each table numbers only the columns it
+    # needs. The writes run side by side, and the CSV copies read the tables.
     run_concurrently([lambda n=name, d=df: d.write.mode("overwrite").parquet(
         os.path.join(out_dir, n)) for name, df in tables.items()])
     run_concurrently([lambda n=name: write_csv(spark.read.parquet(os.path.join(out_dir, n)),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cataloglab.operators import features, reports
 from cataloglab.operators.cleaning import clean_episodes, clean_movies
 from cataloglab.session import checkpointed, output_dir, run_concurrently
-from cataloglab.sources.csv_files import read_csv, write_csv
+from cataloglab.sources.csv_files import csv_exists, read_csv, write_csv
 from cataloglab.sources.tables import PREPARED_ROWS, episodes_raw, movies_raw
 
 REPORT_NAMES = ("total_movies", "total_episodes", "episodes_per_movie",
@@ -41,9 +41,10 @@ def run_reports(spark: SparkSession, movies: DataFrame, episodes: DataFrame,
                 out_dir: str, on_error: str = "raise") -> DataFrame:
     """Write each non-empty report as headered CSV under ``out_dir/<name>``.
 
-    An empty report is left out. A failing report raises, or with
-    ``on_error='skip'`` is left out while the others still run. Returns the
-    manifest (report, n_rows).
+    An empty report is left out; where an earlier run exported it, a file with
+    the header alone takes its place, so no old figures stay. A failing report
+    raises, or with ``on_error='skip'`` is left out while the others still run.
+    Returns the manifest (report, n_rows).
     """
     if on_error not in ("raise", "skip"):
         raise ValueError("on_error must be 'raise' or 'skip'")
@@ -60,12 +61,10 @@ def run_reports(spark: SparkSession, movies: DataFrame, episodes: DataFrame,
         # lets the row count and the write share a single computation.
         df = df.persist()
         try:
-            n = df.count()
-            if n == 0:
-                return None
-            target = os.path.join(out_dir, name)
-            write_csv(df.coalesce(1) if name != "episodes_per_movie" else df, target)
-            return name, n
+            n, target = df.count(), os.path.join(out_dir, name)
+            if n or csv_exists(spark, target):
+                write_csv(df.coalesce(1) if n == 0 or name != "episodes_per_movie" else df, target)
+            return (name, n) if n else None
         except Exception:
             if on_error == "raise":
                 raise

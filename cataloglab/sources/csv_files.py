@@ -8,6 +8,7 @@ files are always read with an explicit schema, so '1.10' stays text and
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -50,3 +51,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None) ->
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return reader.schema(schema).csv(path)
+
+
+def csv_exists(spark: SparkSession, path: str) -> bool:
+    """Whether an export stands at ``path``."""
+    try:
+        return bool(spark.read.text(path).inputFiles())
+    except AnalysisException:
+        return False

@@ -18,6 +18,13 @@ from cataloglab.session import checkpointed
 ASCII, UTF8, LATIN1 = "ascii", "utf-8", "latin-1"
 
 
+def encoding_of(non_ascii: Column, valid: Column) -> Column:
+    """A file's encoding from its lines with non-ASCII bytes and those of them
+    that are well-formed UTF-8."""
+    return (F.when(non_ascii == 0, F.lit(ASCII)).when(valid * 2 > non_ascii, F.lit(UTF8))
+            .otherwise(F.lit(LATIN1)))
+
+
 def encoding_profile(lines: DataFrame) -> DataFrame:
     """One row per file: its encoding and the evidence.
 
@@ -36,8 +43,7 @@ def encoding_profile(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("_non_ascii") & F.col("_valid")).alias("_valid_non_ascii"))
     share = F.when(F.col("non_ascii_lines") > 0,
                    F.col("_valid_non_ascii") / F.col("non_ascii_lines"))
-    encoding = (F.when(F.col("non_ascii_lines") == 0, F.lit(ASCII))
-                .when(share > 0.5, F.lit(UTF8)).otherwise(F.lit(LATIN1)))
+    encoding = encoding_of(F.col("non_ascii_lines"), F.col("_valid_non_ascii"))
     return counts.select("file_name", encoding.alias("encoding"),
                          F.col("lines").cast("long"),
                          F.col("non_ascii_lines").cast("long"),
@@ -63,12 +69,6 @@ def decode_lines(lines: DataFrame, profile: DataFrame | None = None) -> DataFram
                          decode_with(F.col("raw"), F.col("encoding")).alias("value"))
 
 
-def decode_line_alone(raw: Column) -> Column:
-    """Decode one line without its file: UTF-8 when its bytes are valid
-    UTF-8, else Latin-1."""
-    return F.when(is_valid_utf8_bytes(raw), raw.cast("string")).otherwise(decode_latin1(raw))
-
-
 def late_arrivals(lines: DataFrame, late_after_days: float = 1.0) -> DataFrame:
     """Per file: how long after the file's first line its lines arrived.
 

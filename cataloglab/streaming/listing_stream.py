@@ -1,15 +1,16 @@
 """Continuous parsing of listing lines as they arrive.
 
-Each line is decoded on its own (UTF-8 when its bytes are valid UTF-8, else
-Latin-1), stripped, filtered and matched against the listing grammar; an
-accepted line yields its title fields and, when its brace text names an
-episode, the episode's title and number.
-
-The per-line work is stateless, so a line is never dropped for arriving
-late, however long after the rest of its file it comes, and no state grows
-with the stream. Exactly-once output comes from the checkpointed file
-source and the file sink: after a stop, a restart resumes at the first
-uncommitted batch, and readers of the sink folder see only committed files.
+How a line reads depends on its file's encoding, which its other lines decide,
+also those that arrive a month later. A line with non-ASCII bytes is therefore
+parsed both ways, as UTF-8 and as Latin-1, and the stream appends both readings
+along with whether the bytes are well-formed UTF-8. Readers of the output count
+that evidence per file and take the reading it supports. So a late line can
+change how its whole file is read, yet no output is ever rewritten, no line is
+dropped for arriving late, and no state grows with the stream.
+
+Exactly-once output comes from the checkpointed file source and the file sink:
+after a stop, a restart resumes at the first uncommitted batch, and readers of
+the sink folder see only committed files.
 """
 
 from __future__ import annotations
@@ -19,13 +20,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cataloglab.functions.text import is_skipped_line, strip_ws
+from cataloglab.functions.text import (decode_latin1, decode_utf8_replacing, has_non_ascii_byte,
+                                       is_valid_utf8_bytes, strip_ws)
 from cataloglab.operators.listing import parse_lines
-from cataloglab.sources.listing import decode_line_alone
+from cataloglab.sources.listing import LATIN1, UTF8, encoding_of
 from cataloglab.sources.tables import LISTING_LINES
 
-PARSED_LINE = T.StructType([
+# ``encoding`` is NULL for a line that reads the same in any; ``valid`` is set
+# on the UTF-8 reading of every other line, accepted or not.
+READING = T.StructType([
     T.StructField("line_key", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("encoding", T.StringType()),
+    T.StructField("valid", T.BooleanType()),
+    T.StructField("accepted", T.BooleanType()),
     T.StructField("title", T.StringType()),
     T.StructField("release_year", T.IntegerType()),
     T.StructField("episode_title", T.StringType()),
@@ -35,12 +43,32 @@ PARSED_LINE = T.StructType([
 
 
 def parse_arrivals(lines: DataFrame) -> DataFrame:
-    """Accepted lines with their fields; works on a stream or a table."""
-    stripped = lines.select(
-        "line_key", strip_ws(decode_line_alone(F.col("raw"))).alias("line"))
-    kept = stripped.where(~is_skipped_line(F.col("line")))
-    return parse_lines(kept, "line").where(F.col("accepted")).select(
-        "line_key", "title", "release_year", "episode_title", "episode_number", "tail")
+    """The possible readings of each line; works on a stream or a table."""
+    raw = F.col("raw")
+
+    def reading(encoding: str | None, valid, text):
+        return F.struct(F.lit(encoding).cast("string").alias("encoding"), valid.cast("boolean").alias("valid"),
+                        strip_ws(text).alias("line"))
+
+    both = F.array(reading(UTF8, is_valid_utf8_bytes(raw), decode_utf8_replacing(raw)),
+                   reading(LATIN1, F.lit(None), decode_latin1(raw)))
+    readings = F.when(has_non_ascii_byte(raw), both).otherwise(
+        F.array(reading(None, F.lit(None), decode_latin1(raw))))
+    staged = lines.select("line_key", "file_name", F.explode(readings).alias("r")).select(
+        "line_key", "file_name", "r.*")
+    return parse_lines(staged).where(F.col("accepted") | F.col("valid").isNotNull()).select(*READING.names)
+
+
+def settle_readings(readings: DataFrame) -> DataFrame:
+    """Accepted lines as their files' encodings read them: line_key, title,
+    release_year, episode_title, episode_number and tail."""
+    files = readings.where("valid is not null").groupBy("file_name").agg(
+        encoding_of(F.count(F.lit(1)), F.count_if("valid")).alias("found"))
+    fields = ["line_key", "title", "release_year", "episode_title", "episode_number", "tail"]
+    accepted = readings.where("accepted")
+    return accepted.where("encoding is null").select(*fields).unionByName(
+        accepted.where("encoding is not null").join(files, "file_name")
+        .where(F.col("encoding") == F.col("found")).select(*fields))
 
 
 def start_listing_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,
@@ -69,8 +97,8 @@ def start_listing_stream(spark: SparkSession, source_dir: str, checkpoint_dir: s
 
 
 def read_parsed(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The committed output of the stream."""
-    return spark.read.schema(PARSED_LINE).parquet(output_dir)
+    """The lines parsed so far, from the committed output of the stream."""
+    return settle_readings(spark.read.schema(READING).parquet(output_dir))
 
 
 def run_listing_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,

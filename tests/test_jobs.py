@@ -3,17 +3,19 @@ tables, the report suite and feature preparation."""
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from cataloglab.operators import listing
-from cataloglab.plans import ingest, suites
+from cataloglab.operators.mlp import TrainConfig
+from cataloglab.plans import end_to_end, ingest, suites
 from cataloglab.plans.exports import csv_export, run_sql
 from cataloglab.sources import catalog
 from cataloglab.sources.csv_files import read_csv, write_csv
-from cataloglab.sources.tables import EPISODES_RAW, MOVIES_RAW, episodes_raw, movies_raw
+from cataloglab.sources.tables import EPISODES_RAW, MOVIES_RAW, episodes_raw, listing_lines, movies_raw
 from tests.conftest import data_root
 
 # Made-up rows with the text shapes a CSV round trip tends to damage.
@@ -110,6 +112,10 @@ def test_report_suite(spark, scratch):
     movies = movies_raw(spark, data_dir)
     partial = dict(suites.run_reports(spark, movies, empty, os.path.join(scratch, "b")).collect())
     assert "top_movies_with_most_episodes" not in partial and "total_episodes" in partial
+    # An export that has become empty holds no old figures.
+    suites.run_reports(spark, movies, empty, scratch)
+    top = read_csv(spark, os.path.join(scratch, "top_movies_with_most_episodes"), "title string, episode_count bigint")
+    assert top.count() == 0
 
 
 def test_feature_preparation(spark, scratch):
@@ -210,6 +216,21 @@ def test_scoring_rerun_writes_each_row_once(spark, scratch):
     assert n == spark.read.parquet(os.path.join(data_dir, "prepared_rows.parquet")).count()
 
 
+def test_listing_to_metrics_counts_and_error(spark, sf01, scratch):
+    found = end_to_end.listing_to_metrics(spark, sf01, scratch, TrainConfig(epochs=12)).first()
+    lines = listing.sort_lines(listing_lines(spark, sf01))
+    accepted = lines.where("accepted")
+    assert found.movies == accepted.select("title", "release_year").distinct().count()
+    assert found.episodes == accepted.where("has_episode").count()
+    assert found.rejected == lines.where("not skipped and not accepted").count() == spark.read.parquet(
+        os.path.join(scratch, "rejected_lines")).count()
+    sizes = found.n_train, found.n_val, found.n_test, found.n_excluded
+    assert sum(sizes) == found.episodes and found.n_test == math.ceil(0.2 * (found.episodes - found.n_excluded))
+    assert found.rmse == pytest.approx(found.mse ** 0.5)
+    ages = spark.read.parquet(os.path.join(scratch, "features")).agg(F.var_pop("movie_age")).first()[0]
+    assert found.mse < ages
+
+
 def test_command_line_runs_a_job(spark, scratch, capsys):
     from cataloglab.__main__ import find_job, main
     assert find_job("total_movies") is not None
