@@ -1,3 +1,7 @@
+import random
+import re
+from collections import Counter, defaultdict
+
 from cataloglab.llm.line_templates import drop_recurring_lines
 
 
@@ -29,10 +33,70 @@ def test_several_fields_may_vary(spark):
     assert run(spark, rows) == {(1, rows[0][1], 0), (2, "", 1), (3, "", 1), (4, rows[3][1], 0)}
 
 
-def test_fields_of_short_lines_need_more_documents(spark):
-    rows = [(i, f"Posted by {name}") for i, name in enumerate("ABCDEFGHIJ")]
-    assert {n for _, _, n in run(spark, rows[:3])} == {0}
-    assert sum(n for _, _, n in run(spark, rows)) == 9
+def test_one_rule_for_lines_of_every_length(spark):
+    rows = [(i, f"Posted by {name}") for i, name in enumerate("ABC")]
+    assert {n for _, _, n in run(spark, rows[:2])} == {0}
+    assert sorted(n for _, _, n in run(spark, rows)) == [0, 1, 1]
+
+
+def test_original_lines_built_alike_stay(spark):
+    # Made-up lines: two sentences, two rows of a table, two news items, two years.
+    pairs = [("It was a good film with a great cast", "It was a bad film with a weak cast"),
+             ("| Anna | Berlin | 12 | yes |", "| Ben | Paris | 30 | no |"),
+             ("The council approved the new bridge on Monday", "The council approved the old budget on Friday"),
+             ("In 1990 the family moved to the coast", "In 1991 the family moved to the coast")]
+    rows = [(side, "\n".join(p[side] for p in pairs)) for side in (0, 1)]
+    assert run(spark, rows) == {(i, t, 0) for i, t in rows}
+    # Nor are rows of one table alike for their bars and numbers.
+    rows = [(i, f"| {name} | {i} | {i * 7} |") for i, name in enumerate(("Anna", "Ben", "Cleo", "Anna"))]
+    assert run(spark, rows) == {(i, t, 0) for i, t in rows}
+
+
+def plain(rows):
+    """The same rule, walked through line by line."""
+    lines = [(doc, at, " ".join(re.split(r"[ \t\r\f\v]+", line.strip(" \t\r\f\v"))))
+             for doc, text in rows for at, line in enumerate((text or "").split("\n"))]
+    first, leaves, drop = {}, defaultdict(set), {}
+    for doc, _, line in lines:
+        if line:
+            first[line] = min(doc, first.get(line, doc))
+            tokens = ["<*>" if re.search("[0-9]", t) else t for t in line.split(" ")]
+            leaves[len(tokens), tuple(tokens[:2])].add((line, tuple(tokens)))
+            drop[line] = first[line]
+    for leaf in leaves.values():
+        often = Counter(pair for _, tokens in leaf for pair in enumerate(tokens))
+        templates = defaultdict(set)
+        for line, tokens in leaf:
+            words = [(-often[at, t], at, t) for at, t in enumerate(tokens) if t != "<*>" and re.search(r"[^\W\d_]", t)]
+            fixed = len(words) - len(words) // 3
+            if words and 2 * fixed >= len(words) + tokens.count("<*>"):
+                varied = {at for _, at, _ in sorted(words)[fixed:]}
+                templates[tuple((at, t) for at, t in enumerate(tokens) if at not in varied)].add(line)
+        for same in templates.values():
+            if len({first[line] for line in same}) >= 3:
+                for line in same:
+                    drop[line] = min(first[x] for x in same)
+    gone = {(doc, at) for doc, at, line in lines if line and drop[line] < doc}
+    return {(doc, None if text is None else "\n".join(x for at, x in enumerate(text.split("\n")) if (doc, at) not in gone),
+             sum(d == doc for d, _ in gone)) for doc, text in rows}
+
+
+def test_equals_a_plain_walk_over_all_lines(spark):
+    rng = random.Random(8)
+    words = ["the", "by", "in", "news", "|", "-", "42", "page", "3rd", "of", "Anna", "Bob"]
+    lines = [" ".join(rng.choices(words, weights=[9, 5, 5, 3, 2, 1, 3, 2, 1, 2, 1, 1], k=rng.randrange(1, 8))) for _ in range(400)]
+    lines += [f"Posted by {a} in the {b} section" for a in words for b in words[:5]] + ["", "  ", "\tpage  of\r"]
+    rows = [(i, "\n".join(rng.choices(lines, k=rng.randrange(0, 9)))) for i in range(200)] + [(200, None)]
+    want = plain(rows)
+    assert sum(n for *_, n in want) > 200 and run(spark, rows) == want
+
+
+def test_columns_of_any_name_stay(spark):
+    rows = [(1, "Menu", 1, 2, 3, 4, 5), (2, "Menu\nown words", 1, 2, 3, 4, 5)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lines int, doc int, print int, x int, places int")
+    found = drop_recurring_lines(docs)
+    assert found.columns == [*docs.columns, "n_dropped"]
+    assert sorted(map(tuple, found.collect())) == [(*rows[0], 0), (2, "own words", 1, 2, 3, 4, 5, 1)]
 
 
 def test_odd_rows(spark):
