@@ -33,7 +33,7 @@ SHINGLE = 4
 MAX_DISTANCE = 4
 SEED = 42
 CROWD = 8192       # fingerprints sharing a key that are compared as one group
-TASK_PRINTS = 1 << 16      # fingerprints that one task makes keys for, about 100 MB of them
+TASK_PRINTS = 1 << 13      # fingerprints that one task makes keys for, about 12 MB of them
 
 
 def fingerprints(texts: pa.Array, shingle: int = SHINGLE) -> np.ndarray:
