@@ -18,7 +18,7 @@ from cataloglab.plans import (catalog, cleaning, end_to_end, exports, features,
 from cataloglab.session import build_session, ship_package
 
 MODULES = (catalog, reports, quality, cleaning, features, listing, ingest, suites, profiling, model,
-           model_versions,           exports, end_to_end)
+           model_versions, exports, end_to_end)
 
 
 def find_job(name: str):
