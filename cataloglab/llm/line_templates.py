@@ -113,7 +113,10 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         (F.col("n") >= WORDINGS) & (F.col("low") < F.col("high"))).select("leaf")
     word, bit = _bit(F.col("leaf"))
     open_ = F.call_function("getbit", F.get(_bitmap(crowded), word), bit) == 1
-    candidates = (lines.select("doc", "line", "fields", _leaf()).filter(open_)
+    # A column that depends on the partition keeps the filter behind the others, so
+    # that lines are not taken apart once more for it.
+    candidates = (lines.select("doc", "line", "fields", _leaf(), F.spark_partition_id().alias("part"))
+                  .filter((F.col("part") >= 0) & open_)
                   .select("doc", "fields", "leaf", *_same_line()).groupBy("x", "y").agg(
         F.min("doc").alias("first"), F.first("leaf").alias("leaf"), F.first("fields").alias("fields")))
     # Stored, so that the join shuffles both sides anew and can split a crowded line.
