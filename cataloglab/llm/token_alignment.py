@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cataloglab.llm.text_blocks import kept_in_worker, map_texts, quoted
+from cataloglab.llm.text_blocks import blocks, kept_in_worker, map_texts, quoted
 from cataloglab.llm.word_bpe import WordTable, pieces, ranges
 from cataloglab.session import checkpointed, ensure_shipped
 
 SPACE = "▁"        # a space within a piece
+BLOCK_BYTES = 1 << 19       # text aligned at a time; its tokens take some 200 times as much memory
 
 
 class PlainWords(WordTable):
@@ -184,6 +185,10 @@ def align_tokens(docs: DataFrame, byte_bpe: str, piece_bpe: bytes, id_col: str =
     shared = spark.sparkContext.broadcast((byte_bpe, piece_bpe))
 
     def compute(texts):
+        parts = [aligned(texts.slice(start, stop - start)) for start, stop in blocks(texts, BLOCK_BYTES)]
+        return [pa.concat_arrays(column) for column in zip(*parts)]
+
+    def aligned(texts):
         found = kept_in_worker(shared.value, Aligner).align(texts.to_pylist())
         n, owner, regular = len(texts), found.texts_of_links(), found.regular
         text, a, _, times = _tallied(owner[regular], found.link_a[regular], found.link_b[regular])
