@@ -52,6 +52,11 @@ def _header(message: Column, speaker: Column) -> Column:
                     .otherwise(F.concat(F.lit("user name="), plain)), F.lit("\n"))
 
 
+def _plain_text(text: Column) -> Column:
+    """A message whose own markers cannot end it or begin another's."""
+    return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "<$1>")
+
+
 def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn",
                         role_col: str = "role", text_col: str = "text",
                         part_messages: int = PART_MESSAGES) -> DataFrame:
@@ -65,7 +70,8 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
 
     Messages are in order of turn, nulls first; equal turns by speaker, then
     text. A null or blank speaker is ``unknown`` and takes part like any
-    other; a null text is empty. Repeated rows are repeated messages. Messages
+    other; a null text is empty, and markers within a text lose their bars, so
+    that it cannot pose as another speaker. Repeated rows are repeated messages. Messages
     with a null conversation id form one dialogue. A dialogue of system
     messages alone gives one text with a null speaker and nothing to train on.
     Other columns are ignored.
@@ -75,7 +81,7 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
         F.struct(F.col(quoted(conv_col)).alias("id")).alias("talk"),
         F.col(quoted(turn_col)).alias("turn"),
         F.when(F.coalesce(name, F.lit("")) == "", UNKNOWN).otherwise(name).alias("name"),
-        F.coalesce(F.col(quoted(text_col)), F.lit("")).alias("text"))
+        F.coalesce(_plain_text(F.col(quoted(text_col))), F.lit("")).alias("text"))
     parts = checkpointed(message_parts(source, part_messages))
     speakers = (parts.select("talk", F.explode(F.array_distinct(F.transform(
         "messages", lambda m: m["name"]))).alias("speaker"))

@@ -8,7 +8,9 @@ known. The language with the highest total over the whole text wins.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -27,12 +29,32 @@ GRAMS = (5, 4, 3, 2, 1)     # n-gram lengths, in the order they are tried
 UNKNOWN = "und"
 CACHE_WORDS = 200_000
 
-_WORD = re.compile(r"[^\W\d_]+")
+
+
+def _class_of(*kinds: str) -> str:
+    """The characters whose Unicode category starts with one of ``kinds``, as the
+    ranges of a regular expression's character class."""
+    held = [unicodedata.category(chr(c)).startswith(kinds) for c in range(0x110000)]
+    edges = [c for c in range(0x110000) if held[c] != (c > 0 and held[c - 1])] + [0x110000]
+    return "".join(f"{re.escape(chr(a))}-{re.escape(chr(b - 1))}" for a, b in zip(edges[::2], edges[1::2]))
+
+
+# Python's own classes take numbers such as fractions for letters and leave out
+# marks. Texts with neither, nearly all of them, are cut by the faster pattern.
+_PLAIN = re.compile(r"[^\W\d_]+")
+_OTHER = re.compile("[\xb2\xb3\xb9\xbc-\xbe\u0300-\u1fff\u2070-\U0010ffff]")
+
+
+@cache
+def _marked_word() -> re.Pattern:
+    """A letter, then letters and the marks that belong to them, such as vowel signs."""
+    return re.compile(f"[{_class_of('L')}][{_class_of('L', 'M')}]*")
 
 
 def words_of(text: str | None) -> list[str]:
-    """Runs of letters, lower-cased."""
-    return _WORD.findall((text or "").lower())
+    """Runs of letters and their marks, lower-cased."""
+    lower = (text or "").lower()
+    return (_marked_word() if _OTHER.search(lower) else _PLAIN).findall(lower)
 
 
 def grams_of(word: str, n: int) -> list[str]:

@@ -30,6 +30,11 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert found[1004]["lang_pred"] == "cc"
 
 
+def test_words_are_letters_with_their_marks():
+    assert language_id.words_of("½ ² ① Ⅻ 42 _ !?\u0301") == []
+    assert language_id.words_of("हिन्दी Cafe\u0301s x²") == ["हिन्दी", "cafe\u0301s", "x"]
+
+
 def test_backs_off_from_words_to_shorter_grams():
     counts = [("a", 0, "haus", 5), ("b", 0, "casa", 5), ("a", 2, "sc", 3), ("b", 2, "sa", 3), ("b", 1, "s", 9), ("a", 1, "x", 1)]
     model = language_id.Model(pa.table(dict(zip(("lang", "n", "gram", "count"), map(list, zip(*counts))))))
