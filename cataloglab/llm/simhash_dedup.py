@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from cataloglab.llm import golay
 from cataloglab.llm.components import connected_components
-from cataloglab.llm.text_blocks import WHITE_SPACE, Words, map_texts, quoted
+from cataloglab.llm.text_blocks import WHITE_SPACE, Words, kept_in_worker, map_texts, quoted
 from cataloglab.session import checkpointed, ensure_shipped
 
 SHINGLE = 4
@@ -196,6 +196,8 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, distance
         raise ValueError(f"distance must be 0 to {MAX_DISTANCE}")
 
     def compute(texts):
+        # Frees the model or table that an earlier step may have left in this process.
+        kept_in_worker("fingerprints", str)
         return [pa.array(fingerprints(texts, shingle).view(np.int64))]
 
     text = F.col(quoted(text_col))
