@@ -6,8 +6,9 @@ pointers to each context's successors, the successors in order, and their
 discounted, quantised probabilities. A word is looked up among the successors
 of its own context only.
 
-A level is cut into shards by context, each built by one task and written to
-the shared folder. Scoring tasks map the files into memory and never load a
+A level is cut into shards by context. Spark sorts the n-grams of a shard, and
+one task packs them as they come and writes them to the shared folder. Scoring
+tasks map the files into memory and never load a
 level as a whole. Contexts and n-grams seen fewer than ``min_count`` times are
 left out of the higher levels, and their probability goes to shorter contexts;
 the first level keeps the exact count of every word.
@@ -18,12 +19,14 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,10 +38,14 @@ from cataloglab.session import ensure_shipped, job_dir
 ORDER = 3
 MIN_COUNT = 1               # an n-gram seen once still tells a likely passage
 DISCOUNT = 0.75
-SHARD_TEXT = 32 << 20       # bytes of training text per shard of a level
+SHARD_TEXT = 16 << 20       # bytes of training text per shard of a level
 COUNT_BYTES = 16 << 20      # text counted at a time: repeats within it are summed before the shuffle
+HASH_BYTES = 1 << 20        # text cut into words at a time, which takes many times its size
+SORTED_ROWS = 1 << 18       # sorted n-grams packed at a time
 STEPS = 2048                # quantisation steps per factor of two
 START, END, OTHER = np.uint64(0x5354415254), np.uint64(0x454E44), np.uint32(0)
+# Flipping the top bit makes signed columns sort like the unsigned hashes.
+TOP_64, TOP_32 = np.uint64(1 << 63), np.uint32(1 << 31)
 
 
 @dataclass
@@ -50,9 +57,14 @@ class Tokens:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Tokens:
-        words = Words(texts, WHITE_SPACE, lower=True)
-        ends = words.first[1:]
-        return cls(np.insert(word_hashes(words), ends, END), words.first[:-1] + np.arange(len(ends)))
+        codes, first, size = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+        for start, stop in blocks(texts, HASH_BYTES):
+            words = Words(texts.slice(start, stop - start), WHITE_SPACE, lower=True)
+            ends = words.first[1:]
+            codes.append(np.insert(word_hashes(words), ends, END))
+            first.append(size + words.first[:-1] + np.arange(len(ends)))
+            size += len(codes[-1])
+        return cls(np.concatenate(codes), np.concatenate(first))
 
     def before(self, values: np.ndarray, start) -> np.ndarray:
         """Each token's predecessor's value, ``start`` for the first of a text."""
@@ -87,22 +99,23 @@ def _mapped(uri: str) -> dict[str, np.ndarray]:
     return {name: data[at:at + n].view(kind) for name, kind, at, n in header}
 
 
-def _written(folder: str, arrays: dict[str, np.ndarray]) -> str:
-    """Write arrays to a new file, for ``_mapped``; returns its address."""
+def _write(uri: str, arrays: dict[str, np.ndarray]) -> None:
+    """Write arrays to a file, for ``_mapped``. The file gets its name when it
+    is complete, so a task that is lost or runs twice does no harm."""
     header, at = [], 1 << 12
     for name, array in arrays.items():
         header.append((name, array.dtype.str, at, array.nbytes))
         at += -(-array.nbytes // 8) * 8
     text = json.dumps(header).encode()
-    uri = f"{folder}/{uuid.uuid4().hex}.level"
     store, path = fs.FileSystem.from_uri(uri)
     store.create_dir(path.rsplit("/", 1)[0])
-    with store.open_output_stream(path) as out:
+    unfinished = f"{path}.{uuid.uuid4().hex}"
+    with store.open_output_stream(unfinished) as out:
         out.write((len(text).to_bytes(8, "little") + text).ljust(1 << 12, b" "))
         for array in arrays.values():
             out.write(array.tobytes())
             out.write(b"\0" * (-array.nbytes % 8))
-    return uri
+    store.move(unfinished, path)
 
 
 def _packed(name: str, arrays: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
@@ -124,21 +137,24 @@ def _quantised(shares: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Model:
-    """Addresses of the level files and the totals; small enough to send along."""
+    """Where the level files are and the totals: a few numbers to send along."""
 
+    folder: str
     shards: int
-    tokens: int             # N: training tokens
-    words: int              # V: distinct ones
-    levels: list[dict[int, str]]
+    tokens: int = 0         # N: training tokens
+    words: int = 0          # V: distinct ones
+    levels: int = 0
+
+    def file(self, order: int, shard: int) -> str:
+        return f"{self.folder}/{order}/{shard}.level"
 
     def _each_shard(self, order: int, codes: np.ndarray):
         """The rows that each shard of a level answers for, with its arrays."""
         shard = (codes % np.uint64(self.shards)).astype(np.uint16 if self.shards < 1 << 16 else np.int64)
         rows = np.argsort(shard, kind="stable")
         edges = np.searchsorted(shard[rows], np.arange(self.shards + 1))
-        for k, uri in self.levels[order - 1].items():
-            if edges[k] < edges[k + 1]:
-                yield rows[edges[k]:edges[k + 1]], _mapped(uri)
+        for k in np.flatnonzero(np.diff(edges)) if order <= self.levels else ():
+            yield rows[edges[k]:edges[k + 1]], _mapped(self.file(order, k))
 
     def counts(self, codes: np.ndarray) -> np.ndarray:
         """Exact training count of each token."""
@@ -186,58 +202,87 @@ def _count(texts: pa.Array, order: int, model: Model, min_count: int) -> pa.Reco
     _, at, n = np.unique(mixed(context * np.uint64(5) + word), return_index=True, return_counts=True)
     shard = (context[at] % np.uint64(model.shards)).astype(np.int32)
     return pa.RecordBatch.from_arrays(
-        [pa.array(shard), pa.array(context[at].view(np.int64)), pa.array(word[at].view(np.int32)),
+        [pa.array(shard), pa.array((context[at] ^ TOP_64).view(np.int64)), pa.array((word[at] ^ TOP_32).view(np.int32)),
          pa.array(n, pa.int32())], names=["shard", "context", "word", "n"])
 
 
-def _summed(context: np.ndarray, word: np.ndarray, n: np.ndarray):
-    """The n-grams in order, each once with the sum of its counts."""
-    by = np.lexsort((word, context))
-    context, word, n = context[by], word[by], n[by]
-    first = np.flatnonzero(np.concatenate(([True], (context[1:] != context[:-1]) | (word[1:] != word[:-1]))))
-    return context[first], word[first], np.add.reduceat(n, first, dtype=np.int64)
-
-
-def _build(order: int, context: np.ndarray, word: np.ndarray, n: np.ndarray, min_count: int) -> dict:
-    """Arrays of one shard of a level from its n-gram counts, which are in order."""
+def _ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Contexts, words and counts of sorted rows, every n-gram once with the sum of its counts."""
+    def pieces():
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            rows += len(batch)
+            if rows >= SORTED_ROWS:
+                yield pa.Table.from_batches(held)
+                held, rows = [], 0
+        if rows:
+            yield pa.Table.from_batches(held)
+
+    # The last n-gram of a piece may go on in the next one.
+    last = np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.int64)
+    for piece in pieces():
+        context, word, n = (piece.column(c).to_numpy() for c in ("context", "word", "n"))
+        context = np.concatenate((last[0], context.view(np.uint64) ^ TOP_64))
+        word = np.concatenate((last[1], word.view(np.uint32) ^ TOP_32))
+        first = np.flatnonzero(np.concatenate(([True], (context[1:] != context[:-1]) | (word[1:] != word[:-1]))))
+        summed = context[first], word[first], np.add.reduceat(np.concatenate((last[2], n)), first, dtype=np.int64)
+        yield tuple(part[:-1] for part in summed)
+        last = tuple(part[-1:] for part in summed)
+    yield last
+
+
+def _build(order: int, batches: Iterator[pa.RecordBatch], min_count: int) -> tuple[dict, int, int]:
+    """Arrays of one shard of a level from its sorted rows, the sum of the counts
+    and the number of n-grams. Contexts are kept once, n-grams as 12 bytes."""
+    contexts, edges, words, counts, size, before = [], [], [], [], 0, None
+    for context, word, n in _ngrams(batches):
+        if len(context):
+            new = np.flatnonzero(np.concatenate(([context[0] != before], context[1:] != context[:-1])))
+            contexts.append(context[new])
+            edges.append(size + new)
+            words.append(word)
+            counts.append(n)
+            size, before = size + len(word), context[-1]
+    context, edges, word, n = (np.concatenate((np.zeros(0, kind), *parts)) for kind, parts in (
+        (np.uint64, contexts), (np.int64, edges), (np.uint32, words), (np.int64, counts)))
+    keys = encode(_keys(context, len(context)), 32)
     if order == 1:
-        return _packed("words", encode(_keys(context, len(context)), 32)) | {"counts": n.astype("<u4")}
-    edges = np.flatnonzero(np.concatenate(([True], context[1:] != context[:-1])))
-    total = np.add.reduceat(n, edges)
-    node = np.repeat(np.arange(len(edges)), np.diff(np.append(edges, len(n))))
+        return _packed("words", keys) | {"counts": n}, int(n.sum()), size
+    total = np.add.reduceat(n, edges, dtype=np.int64) if size else edges
+    node = np.repeat(np.arange(len(edges)), np.diff(np.append(edges, size)))
     kept = (n >= min_count) & (word != OTHER)
-    share = (n[kept] - DISCOUNT) / total[node[kept]]
-    rest = 1 - np.bincount(node[kept], share, len(edges))
-    pointers = np.concatenate(([0], np.cumsum(np.bincount(node[kept], minlength=len(edges)))))
-    return (_packed("contexts", encode(_keys(context[edges], len(edges)), 32))
-            | _packed("pointers", encode(pointers, 0))
-            | {"rest": _quantised(rest), "codes": word[kept], "shares": _quantised(share)})
+    node, word = node[kept], word[kept]
+    share = (n[kept] - DISCOUNT) / total[node]
+    rest = 1 - np.bincount(node, share, len(edges))
+    pointers = np.concatenate(([0], np.cumsum(np.bincount(node, minlength=len(edges)))))
+    return (_packed("contexts", keys) | _packed("pointers", encode(pointers, 0))
+            | {"rest": _quantised(rest), "codes": word, "shares": _quantised(share)}), int(total.sum()), size
 
 
-def _add_level(texts: DataFrame, model: Model, min_count: int, folder: str) -> Model:
-    """The model with one more order, counted over all texts."""
-    order = len(model.levels) + 1
+def _add_level(texts: DataFrame, model: Model, min_count: int) -> Model:
+    """The model with one more order, counted over all texts; the same model
+    when no text is long enough for that order."""
+    order = model.levels + 1
 
     def count(batches):
         for batch in batches:
             for start, stop in blocks(batch.column(0), COUNT_BYTES):
                 yield _count(batch.column(0).slice(start, stop - start), order, model, min_count)
 
-    def build(table: pa.Table) -> pa.Table:
-        context, word, times = (table.column(c).to_numpy() for c in ("context", "word", "n"))
-        context, word, times = _summed(context.view(np.uint64), word.view(np.uint32), times)
-        arrays = _build(order, context, word, times, min_count)
-        return pa.table({"shard": table.column("shard")[:1], "file": [_written(folder, arrays)],
-                         "tokens": [int(times.sum())], "words": [len(times)]})
+    def build(batches):
+        arrays, tokens, words = _build(order, batches, min_count)
+        _write(model.file(order, TaskContext.get().partitionId()), arrays)
+        yield pa.RecordBatch.from_pydict({"tokens": [tokens], "words": [words]})
 
-    # Summed where a shard is built: a hash table of all its n-grams would take far more memory.
-    counted = (texts.mapInArrow(count, "shard int, context bigint, word int, n int")
-               .repartition(model.shards, "shard"))
-    built = counted.groupBy("shard").applyInArrow(
-        build, "shard int, file string, tokens bigint, words bigint").collect()
-    totals = ((sum(r["tokens"] for r in built), sum(r["words"] for r in built)) if order == 1
-              else (model.tokens, model.words))
-    return Model(model.shards, *totals, [*model.levels, {r["shard"]: r["file"] for r in built}])
+    # Task k gets shard k, sorted by Spark, which spills what memory cannot hold.
+    counted = texts.mapInArrow(count, "shard int, context bigint, word int, n int")
+    built = (counted.repartitionById(model.shards, F.col("shard")).sortWithinPartitions("context", "word")
+             .mapInArrow(build, "tokens bigint, words bigint").agg(F.sum("tokens"), F.sum("words")).first())
+    if not built[0]:
+        return model
+    totals = {"tokens": built[0], "words": built[1]} if order == 1 else {}
+    return replace(model, levels=order, **totals)
 
 
 def train(docs: DataFrame, text_col: str = "text", order: int = ORDER, min_count: int = MIN_COUNT,
@@ -251,10 +296,9 @@ def train(docs: DataFrame, text_col: str = "text", order: int = ORDER, min_count
     ensure_shipped(spark)
     texts = docs.select(F.col(quoted(text_col)).cast("string").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    model = Model(size // shard_text + 1, 0, 0, [])
-    folder = job_dir(spark, "trie", uuid.uuid4().hex)
+    model = Model(job_dir(spark, "trie", uuid.uuid4().hex), size // shard_text + 1)
     for _ in range(order):
-        model = _add_level(texts, model, min_count, folder)
+        model = _add_level(texts, model, min_count)
     return model
 
 
@@ -267,7 +311,7 @@ def score_tokens(tokens: Tokens, model: Model) -> tuple[np.ndarray, np.ndarray,
     counts = model.counts(tokens.codes)
     base = (counts + 1) / (model.tokens + model.words + 1)
     chance = base
-    for order in range(2, len(model.levels) + 1):
+    for order in range(2, model.levels + 1):
         share, rest = model.successors(order, tokens.contexts(order), tokens.codes)
         chance = share + rest * chance
     return counts, base, chance
