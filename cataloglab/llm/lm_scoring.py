@@ -6,9 +6,9 @@ pointers to each context's successors, the successors in order, and their
 discounted, quantised probabilities. A word is looked up among the successors
 of its own context only.
 
-A level is cut into shards by context. Spark sorts the n-grams of a shard, and
-one task packs them as they come and writes them to the shared folder. Scoring
-tasks map the files into memory and never load a
+A level is cut into shards by context. Every block of text sends each shard one
+sorted run of its n-grams; the shard's task merges the runs as they come and
+writes the result to the shared folder. Scoring tasks map the files into memory and never load a
 level as a whole. Contexts and n-grams seen fewer than ``min_count`` times are
 left out of the higher levels, and their probability goes to shorter contexts;
 the first level keeps the exact count of every word.
@@ -20,6 +20,7 @@ import json
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import lru_cache
 
@@ -27,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,11 +42,10 @@ DISCOUNT = 0.75
 SHARD_TEXT = 16 << 20       # bytes of training text per shard of a level
 COUNT_BYTES = 16 << 20      # text counted at a time: repeats within it are summed before the shuffle
 HASH_BYTES = 1 << 20        # text cut into words at a time, which takes many times its size
-SORTED_ROWS = 1 << 18       # sorted n-grams packed at a time
+MERGED_ROWS = 1 << 19       # n-grams to wait for, at least, before runs are merged
 STEPS = 2048                # quantisation steps per factor of two
 START, END, OTHER = np.uint64(0x5354415254), np.uint64(0x454E44), np.uint32(0)
-# Flipping the top bit makes signed columns sort like the unsigned hashes.
-TOP_64, TOP_32 = np.uint64(1 << 63), np.uint32(1 << 31)
+RUN = "shard int, contexts binary, successors binary, words binary, counts binary"
 
 
 @dataclass
@@ -187,8 +187,21 @@ class Model:
         return self.successors(order, tokens.contexts(order), tokens.codes)[0] > 0
 
 
-def _count(texts: pa.Array, order: int, model: Model, min_count: int) -> pa.RecordBatch:
-    """N-grams of a block of texts that the shorter ones in the model allow for."""
+def _summed(context: np.ndarray, word: np.ndarray, n: np.ndarray):
+    """The n-grams in order, each once with the sum of its counts."""
+    by = np.lexsort((word, context))
+    context, word = context[by], word[by]
+    first = np.flatnonzero(np.concatenate(([True], (context[1:] != context[:-1]) | (word[1:] != word[:-1]))))
+    return context[first], word[first], np.add.reduceat(n[by], first, dtype=np.int64)
+
+
+def _edges(context: np.ndarray) -> np.ndarray:
+    """Where each context starts among n-grams in order, and their number."""
+    return np.flatnonzero(np.concatenate(([True], context[1:] != context[:-1], [True])))
+
+
+def _count(texts: pa.Array, order: int, model: Model, min_count: int) -> Iterator[dict]:
+    """Runs of a block's n-grams that the shorter ones in the model allow for, one for each shard."""
     tokens = Tokens.of(texts)
     if order == 1:
         context, word = tokens.codes, np.zeros(len(tokens.codes), np.uint32)
@@ -199,56 +212,46 @@ def _count(texts: pa.Array, order: int, model: Model, min_count: int) -> pa.Reco
         use = tokens.before(suffix, order == 2)
         context = tokens.contexts(order)[use]
         word = np.where(suffix, tokens.codes.astype(np.uint32), OTHER)[use]
-    _, at, n = np.unique(mixed(context * np.uint64(5) + word), return_index=True, return_counts=True)
-    shard = (context[at] % np.uint64(model.shards)).astype(np.int32)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(shard), pa.array((context[at] ^ TOP_64).view(np.int64)), pa.array((word[at] ^ TOP_32).view(np.int32)),
-         pa.array(n, pa.int32())], names=["shard", "context", "word", "n"])
-
-
-def _ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Contexts, words and counts of sorted rows, every n-gram once with the sum of its counts."""
-    def pieces():
-        held, rows = [], 0
-        for batch in batches:
-            held.append(batch)
-            rows += len(batch)
-            if rows >= SORTED_ROWS:
-                yield pa.Table.from_batches(held)
-                held, rows = [], 0
-        if rows:
-            yield pa.Table.from_batches(held)
-
-    # The last n-gram of a piece may go on in the next one.
-    last = np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.int64)
-    for piece in pieces():
-        context, word, n = (piece.column(c).to_numpy() for c in ("context", "word", "n"))
-        context = np.concatenate((last[0], context.view(np.uint64) ^ TOP_64))
-        word = np.concatenate((last[1], word.view(np.uint32) ^ TOP_32))
-        first = np.flatnonzero(np.concatenate(([True], (context[1:] != context[:-1]) | (word[1:] != word[:-1]))))
-        summed = context[first], word[first], np.add.reduceat(np.concatenate((last[2], n)), first, dtype=np.int64)
-        yield tuple(part[:-1] for part in summed)
-        last = tuple(part[-1:] for part in summed)
-    yield last
-
-
-def _build(order: int, batches: Iterator[pa.RecordBatch], min_count: int) -> tuple[dict, int, int]:
-    """Arrays of one shard of a level from its sorted rows, the sum of the counts
-    and the number of n-grams. Contexts are kept once, n-grams as 12 bytes."""
-    contexts, edges, words, counts, size, before = [], [], [], [], 0, None
-    for context, word, n in _ngrams(batches):
-        if len(context):
-            new = np.flatnonzero(np.concatenate(([context[0] != before], context[1:] != context[:-1])))
-            contexts.append(context[new])
-            edges.append(size + new)
-            words.append(word)
-            counts.append(n)
-            size, before = size + len(word), context[-1]
-    context, edges, word, n = (np.concatenate((np.zeros(0, kind), *parts)) for kind, parts in (
-        (np.uint64, contexts), (np.int64, edges), (np.uint32, words), (np.int64, counts)))
-    keys = encode(_keys(context, len(context)), 32)
+    shard = (context % np.uint64(model.shards)).astype(np.int32)
+    by = np.argsort(shard, kind="stable")
+    ends = np.searchsorted(shard[by], np.arange(model.shards + 1))
+    for k in np.flatnonzero(np.diff(ends)):
+        own = by[ends[k]:ends[k + 1]]
+        run, words, n = _summed(context[own], word[own], np.ones(len(own), np.uint8))
+        edges = _edges(run)
+        yield {"shard": int(k), "contexts": run[edges[:-1]].tobytes(), "successors": np.diff(edges).astype("<u4").tobytes(),
+               "words": words.tobytes(), "counts": n.astype("<u4").tobytes()}
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All n-grams of a shard's runs. Runs wait until they hold as many n-grams
+    as were merged before, so memory follows the number of different ones."""
+    kinds = np.uint64, np.uint32, np.int64
+    held, waiting, merged = [[np.zeros(0, kind)] for kind in kinds], 0, 0
+
+    def merge():
+        parts = [np.concatenate(part) for part in held]
+        return [[part] for part in (_summed(*parts) if len(parts[0]) else parts)]
+
+    for batch in batches:
+        for row in batch.to_pylist():
+            successors = np.frombuffer(row["successors"], "<u4")
+            held[0].append(np.repeat(np.frombuffer(row["contexts"], "<u8"), successors))
+            held[1].append(np.frombuffer(row["words"], "<u4"))
+            held[2].append(np.frombuffer(row["counts"], "<u4"))
+            waiting += len(held[1][-1])
+            if waiting > max(merged, MERGED_ROWS):
+                held = merge()
+                waiting, merged = 0, len(held[0][0])
+    return tuple(part[0] for part in merge())
+
+
+def _build(order: int, context: np.ndarray, word: np.ndarray, n: np.ndarray, min_count: int) -> dict:
+    """Arrays of one shard of a level from its n-grams in order."""
     if order == 1:
-        return _packed("words", keys) | {"counts": n}, int(n.sum()), size
+        return _packed("words", encode(_keys(context, len(context)), 32)) | {"counts": n}
+    edges = _edges(context)[:-1] if len(context) else np.zeros(0, np.int64)
+    context, size = context[edges], len(context)
     total = np.add.reduceat(n, edges, dtype=np.int64) if size else edges
     node = np.repeat(np.arange(len(edges)), np.diff(np.append(edges, size)))
     kept = (n >= min_count) & (word != OTHER)
@@ -256,8 +259,20 @@ def _build(order: int, batches: Iterator[pa.RecordBatch], min_count: int) -> tup
     share = (n[kept] - DISCOUNT) / total[node]
     rest = 1 - np.bincount(node, share, len(edges))
     pointers = np.concatenate(([0], np.cumsum(np.bincount(node, minlength=len(edges)))))
-    return (_packed("contexts", keys) | _packed("pointers", encode(pointers, 0))
-            | {"rest": _quantised(rest), "codes": word, "shares": _quantised(share)}), int(total.sum()), size
+    return (_packed("contexts", encode(_keys(context, len(edges)), 32)) | _packed("pointers", encode(pointers, 0))
+            | {"rest": _quantised(rest), "codes": word, "shares": _quantised(share)})
+
+
+@contextmanager
+def _shuffles_freed(spark: SparkSession):
+    """Queries made and run in here leave no shuffle files behind."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def _add_level(texts: DataFrame, model: Model, min_count: int) -> Model:
@@ -268,16 +283,17 @@ def _add_level(texts: DataFrame, model: Model, min_count: int) -> Model:
     def count(batches):
         for batch in batches:
             for start, stop in blocks(batch.column(0), COUNT_BYTES):
-                yield _count(batch.column(0).slice(start, stop - start), order, model, min_count)
+                for run in _count(batch.column(0).slice(start, stop - start), order, model, min_count):
+                    yield pa.RecordBatch.from_pylist([run], schema=arrow)
 
     def build(batches):
-        arrays, tokens, words = _build(order, batches, min_count)
-        _write(model.file(order, TaskContext.get().partitionId()), arrays)
-        yield pa.RecordBatch.from_pydict({"tokens": [tokens], "words": [words]})
+        ngrams = _merged(batches)
+        _write(model.file(order, TaskContext.get().partitionId()), _build(order, *ngrams, min_count))
+        yield pa.RecordBatch.from_pydict({"tokens": [int(ngrams[2].sum())], "words": [len(ngrams[2])]})
 
-    # Task k gets shard k, sorted by Spark, which spills what memory cannot hold.
-    counted = texts.mapInArrow(count, "shard int, context bigint, word int, n int")
-    built = (counted.repartitionById(model.shards, F.col("shard")).sortWithinPartitions("context", "word")
+    arrow = pa.schema([("shard", pa.int32()), *((c, pa.binary()) for c in ("contexts", "successors", "words", "counts"))])
+    # Task k gets shard k.
+    built = (texts.mapInArrow(count, RUN).repartitionById(model.shards, F.col("shard"))
              .mapInArrow(build, "tokens bigint, words bigint").agg(F.sum("tokens"), F.sum("words")).first())
     if not built[0]:
         return model
@@ -297,8 +313,9 @@ def train(docs: DataFrame, text_col: str = "text", order: int = ORDER, min_count
     texts = docs.select(F.col(quoted(text_col)).cast("string").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     model = Model(job_dir(spark, "trie", uuid.uuid4().hex), size // shard_text + 1)
-    for _ in range(order):
-        model = _add_level(texts, model, min_count)
+    with _shuffles_freed(spark):
+        for _ in range(order):
+            model = _add_level(texts, model, min_count)
     return model
 
 
