@@ -64,10 +64,14 @@ def successor(codes: np.ndarray, start: np.ndarray, end: np.ndarray, wanted: np.
     if not len(codes):
         return np.full(len(start), -1)
     low, high = start.astype(np.int64), end.astype(np.int64)
-    while (open_ := low < high).any():
-        middle = (low + high) >> 1
-        less = open_ & (codes[np.minimum(middle, len(codes) - 1)] < wanted)
-        low = np.where(less, middle + 1, low)
-        high = np.where(open_ & ~less, middle, high)
+    # Most ranges are short, so only the queries still open are looked at.
+    rows = np.flatnonzero(low < high)
+    while len(rows):
+        below, above = low[rows], high[rows]
+        middle = (below + above) >> 1
+        less = codes[middle] < wanted[rows]
+        low[rows] = below = np.where(less, middle + 1, below)
+        high[rows] = above = np.where(less, above, middle)
+        rows = rows[below < above]
     found = (low < end) & (codes[np.minimum(low, len(codes) - 1)] == wanted)
     return np.where(found, low, -1)

@@ -45,7 +45,7 @@ HASH_BYTES = 1 << 20        # text cut into words at a time, which takes many ti
 MERGED_ROWS = 1 << 19       # n-grams to wait for, at least, before runs are merged
 STEPS = 2048                # quantisation steps per factor of two
 START, END, OTHER = np.uint64(0x5354415254), np.uint64(0x454E44), np.uint32(0)
-RUN = "shard int, contexts binary, successors binary, words binary, counts binary"
+RUN = "shard int, n_contexts int, contexts binary, successors binary, words binary, counts binary"
 
 
 @dataclass
@@ -151,7 +151,9 @@ class Model:
     def _each_shard(self, order: int, codes: np.ndarray):
         """The rows that each shard of a level answers for, with its arrays."""
         shard = (codes % np.uint64(self.shards)).astype(np.uint16 if self.shards < 1 << 16 else np.int64)
-        rows = np.argsort(shard, kind="stable")
+        # In order within a shard too: neighbouring searches then touch the same memory.
+        rows = np.argsort(codes)
+        rows = rows[np.argsort(shard[rows], kind="stable")]
         edges = np.searchsorted(shard[rows], np.arange(self.shards + 1))
         for k in np.flatnonzero(np.diff(edges)) if order <= self.levels else ():
             yield rows[edges[k]:edges[k + 1]], _mapped(self.file(order, k))
@@ -170,11 +172,14 @@ class Model:
         contexts: (0, 1) for an unknown context."""
         share, rest = np.zeros(len(codes)), np.ones(len(codes))
         for rows, arrays in self._each_shard(order, contexts):
-            node = _sequence(arrays, "contexts").find(_keys(contexts[rows], len(arrays["rest"])))
-            rows, node = rows[node >= 0], node[node >= 0]
+            # Each context is looked up once; its rows are neighbours here.
+            edges = _edges(contexts[rows])
+            node = _sequence(arrays, "contexts").find(_keys(contexts[rows[edges[:-1]]], len(arrays["rest"])))
+            known, times = node >= 0, np.diff(edges)
+            rows, node, times = rows[np.repeat(known, times)], node[known], times[known]
             pointers = _sequence(arrays, "pointers")
-            place = successor(arrays["codes"], pointers.get(node), pointers.get(node + 1),
-                              codes[rows].astype(np.uint32))
+            node, start, stop = (np.repeat(v, times) for v in (node, pointers.get(node), pointers.get(node + 1)))
+            place = successor(arrays["codes"], start, stop, codes[rows].astype(np.uint32))
             rest[rows] = 2.0 ** (-arrays["rest"][node].astype(float) / STEPS)
             hit = place >= 0
             share[rows[hit]] = 2.0 ** (-arrays["shares"][place[hit]].astype(float) / STEPS)
@@ -200,6 +205,19 @@ def _edges(context: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([True], context[1:] != context[:-1], [True])))
 
 
+def _squeezed(values: np.ndarray) -> bytes:
+    """Compressed numbers. Their lowest bytes come first, then the next ones: the
+    highest, in sorted or small numbers hardly differ."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unsqueezed(data: bytes, kind, size: int) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, size * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, -1).T).view(kind).ravel()
+
+
 def _count(texts: pa.Array, order: int, model: Model, min_count: int) -> Iterator[dict]:
     """Runs of a block's n-grams that the shorter ones in the model allow for, one for each shard."""
     tokens = Tokens.of(texts)
@@ -219,8 +237,9 @@ def _count(texts: pa.Array, order: int, model: Model, min_count: int) -> Iterato
         own = by[ends[k]:ends[k + 1]]
         run, words, n = _summed(context[own], word[own], np.ones(len(own), np.uint8))
         edges = _edges(run)
-        yield {"shard": int(k), "contexts": run[edges[:-1]].tobytes(), "successors": np.diff(edges).astype("<u4").tobytes(),
-               "words": words.tobytes(), "counts": n.astype("<u4").tobytes()}
+        yield {"shard": int(k), "n_contexts": len(edges) - 1, "contexts": _squeezed(run[edges[:-1]]),
+               "successors": _squeezed(np.diff(edges).astype("<u4")), "words": words.tobytes(),
+               "counts": _squeezed(n.astype("<u4"))}
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -235,10 +254,10 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray,
 
     for batch in batches:
         for row in batch.to_pylist():
-            successors = np.frombuffer(row["successors"], "<u4")
-            held[0].append(np.repeat(np.frombuffer(row["contexts"], "<u8"), successors))
+            successors = _unsqueezed(row["successors"], "<u4", row["n_contexts"])
+            held[0].append(np.repeat(_unsqueezed(row["contexts"], "<u8", row["n_contexts"]), successors))
             held[1].append(np.frombuffer(row["words"], "<u4"))
-            held[2].append(np.frombuffer(row["counts"], "<u4"))
+            held[2].append(_unsqueezed(row["counts"], "<u4", len(held[1][-1])))
             waiting += len(held[1][-1])
             if waiting > max(merged, MERGED_ROWS):
                 held = merge()
@@ -291,7 +310,7 @@ def _add_level(texts: DataFrame, model: Model, min_count: int) -> Model:
         _write(model.file(order, TaskContext.get().partitionId()), _build(order, *ngrams, min_count))
         yield pa.RecordBatch.from_pydict({"tokens": [int(ngrams[2].sum())], "words": [len(ngrams[2])]})
 
-    arrow = pa.schema([("shard", pa.int32()), *((c, pa.binary()) for c in ("contexts", "successors", "words", "counts"))])
+    arrow = pa.schema([("shard", pa.int32()), ("n_contexts", pa.int32()), *((c, pa.binary()) for c in ("contexts", "successors", "words", "counts"))])
     # Task k gets shard k.
     built = (texts.mapInArrow(count, RUN).repartitionById(model.shards, F.col("shard"))
              .mapInArrow(build, "tokens bigint, words bigint").agg(F.sum("tokens"), F.sum("words")).first())
