@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # White space removed around listing lines and accepted between grammar
 # parts: tab, line feed, vertical tab, form feed, carriage return,
@@ -37,6 +39,9 @@ LINE_PATTERN = (
     + WS + r"+(" + DIGIT + r"{4}(?:-\?{4})?)$"
 )
 
+# Season and episode in brace text, with or without a title before them.
+EPISODE_CODE = r"\(#(" + DIGIT + r"+)\.(" + DIGIT + r"+)\)"
+
 # Brace text of an episode: title (shortest match), white space, then
 # (#season.episode); anything after the closing parenthesis is ignored.
 EPISODE_PATTERN = (
@@ -72,9 +77,23 @@ def is_skipped_line(stripped: Column) -> Column:
     return cond
 
 
-def digits_to_int(col: Column) -> Column:
-    """Number spelled by decimal digits of any script; NULL if not digits."""
-    return F.translate(col, _DIGITS_FROM, _DIGITS_TO).try_cast("int")
+def digits_to_int(col: Column, kind: str = "int") -> Column:
+    """Number spelled by decimal digits of any script; NULL if not digits or too large."""
+    return F.translate(col, _DIGITS_FROM, _DIGITS_TO).try_cast(kind)
+
+
+@F.pandas_udf(StringType())
+def _folded(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: unicodedata.normalize("NFC", t.casefold()), na_action="ignore")
+
+
+def plain_form(title: Column) -> Column:
+    """A title without differences of case, Unicode form and white space: full case
+    folding, canonical composition, single spaces inside and none at the ends.
+
+    Folding and composition have no built-in function, so they run on Arrow batches.
+    """
+    return F.btrim(F.regexp_replace(_folded(title), WS + "+", " "))
 
 
 def has_non_ascii_byte(raw: Column) -> Column:

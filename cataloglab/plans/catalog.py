@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cataloglab.operators.listing import sort_lines
 from cataloglab.operators.loading import episode_refusals, movie_refusals, new_rows
+from cataloglab.operators.series import merge_series, one_character_apart
 from cataloglab.session import checkpointed, output_dir
 from cataloglab.sources import catalog
 from cataloglab.sources.tables import episodes_raw, listing_lines, movies_raw
@@ -70,3 +71,41 @@ def catalog_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = No
     root = out_dir or output_dir(spark, data_dir, "catalog_refresh")
     rebuild_catalog(spark, movies_raw(spark, data_dir), episodes_raw(spark, data_dir), root)
     return refresh_catalog(spark, listing_lines(spark, data_dir), root)
+
+
+def consolidate_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the titles under ``root`` that are the same series and give their
+    episodes to the one kept; a second run changes nothing.
+
+    Both tables are published at the end, so a failed run leaves the earlier
+    ones. One row per kept title, with its plain form, the titles merged into
+    it and its episodes.
+    """
+    movies, episodes = merge_series(*(catalog.scan_table(spark, root, name) for name in ("movies", "episodes")))
+    movies = checkpointed(movies)
+    folders = [catalog.write_rows(movies, root, "movies")], [catalog.write_rows(episodes, root, "episodes")]
+    catalog.publish(spark, root, *folders)
+    counts = catalog.scan_table(spark, root, "episodes", ["movie_id"]).dropna().groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("episode_count"))
+    return movies.join(counts, "movie_id", "left").select(
+        "movie_id", "title", "release_year", "additional_info", "merged_movies",
+        F.coalesce("episode_count", F.lit(0)).alias("episode_count"), "plain")
+
+
+def catalog_consolidation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the catalog, then merge its series."""
+    root = out_dir or output_dir(spark, data_dir, "catalog_consolidation")
+    rebuild_catalog(spark, movies_raw(spark, data_dir), episodes_raw(spark, data_dir), root)
+    return consolidate_catalog(spark, root).drop("plain")
+
+
+def similar_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pairs of series of one year, after merging, whose titles differ by one character."""
+    root = out_dir or output_dir(spark, data_dir, "similar_series")
+    rebuild_catalog(spark, movies_raw(spark, data_dir), episodes_raw(spark, data_dir), root)
+    series = checkpointed(consolidate_catalog(spark, root))
+    one = series.select("movie_id", "title", "release_year", "episode_count")
+    other = series.select(F.col("movie_id").alias("similar_id"), F.col("title").alias("similar_title"),
+                          F.col("episode_count").alias("similar_episode_count"))
+    return one_character_apart(series).join(one, "movie_id").join(other, "similar_id").select(
+        "movie_id", "similar_id", "title", "similar_title", "release_year", "episode_count", "similar_episode_count")

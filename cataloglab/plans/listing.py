@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cataloglab.operators import listing as ops
+from cataloglab.operators import series
 from cataloglab.session import checkpointed
 from cataloglab.sources import listing as src
 from cataloglab.sources.tables import listing_lines
@@ -69,3 +70,8 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.series_profile(checkpointed(_sorted(spark, data_dir)))
+
+
+def missing_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = checkpointed(_sorted(spark, data_dir))
+    return series.missing_episodes(lines, ops.movies_build_series_link(lines))

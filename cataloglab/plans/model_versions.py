@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from cataloglab.functions.network import SMALL_SPEC, NetworkSpec
 from cataloglab.functions.text import digits_to_int
 from cataloglab.operators import features, listing, mlp
 from cataloglab.operators import model_data as md
+from cataloglab.operators.ordering import number_rows
 from cataloglab.operators.statistics import FeatureStatistics, fit_statistics
 from cataloglab.plans.model import SPLIT_NAMES
 from cataloglab.session import checkpointed, ensure_shipped, output_dir, run_concurrently
@@ -22,6 +24,7 @@ from cataloglab.sources.tables import episodes_raw, listing_lines, model_tensors
 
 # The networks to choose from, with their learning rates.
 CANDIDATES = {"large": (NetworkSpec(), 1e-4), "small": (SMALL_SPEC, 1e-3)}
+SHUFFLE_SEED = 42
 
 
 def _splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +90,44 @@ def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_drift(_splits(spark, data_dir), old, new)
 
 
+def importance(rows: DataFrame, params: dict, names: Sequence[str] = md.FEATURES,
+               spec: NetworkSpec = NetworkSpec(), seed: int = SHUFFLE_SEED) -> DataFrame:
+    """Rise of a model's squared error when one feature's values change places.
+
+    The complete rows stand in a circle in pseudo-random order; a shuffled
+    feature takes the next row's value. So every value is used once, and one
+    join of the rows with their neighbours serves all features.
+    """
+    order = F.xxhash64(F.lit(seed), "key", "features", "label")
+    complete = checkpointed(rows.where(md.is_complete(F.col("features"))).withColumn("_order", order))
+    n = complete.count()
+    placed = checkpointed(number_rows(complete, [F.shiftright("_order", 48)], ["_order", "key"], {"_place": F.lit(True)}))
+    following = placed.select(F.when(F.col("_place") == 1, n).otherwise(F.col("_place") - 1).alias("_place"),
+                              F.col("features").alias("_next"))
+
+    def shuffled(i: int):
+        values = [F.col("_next" if i == k else "features")[k] for k in range(len(names))]
+        return F.struct(F.lit(i).alias("changed"), F.array(*values).alias("features"))
+
+    # Number len(names) is the row as it is.
+    inputs = placed.join(following, "_place").select(
+        "label", F.inline(F.array(*[shuffled(i) for i in range(len(names) + 1)])))
+    error = F.col("prediction") - F.col("label")
+    found = dict(mlp.score(inputs, spec, params, keep=("changed", "label")).groupBy("changed").agg(
+        F.avg(error * error)).collect())
+    plain = found.get(len(names))
+    result = [(name, n, plain, found.get(i), None if plain is None else found[i] - plain)
+              for i, name in enumerate(names)]
+    return rows.sparkSession.createDataFrame(
+        result, "feature string, n bigint, mse double, mse_shuffled double, importance double")
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the newest saved model relies on each feature of the prepared rows."""
+    params, = model_store.newest_models(model_tensors(spark, data_dir), 1)
+    return importance(md.features_and_label(prepared_rows(spark, data_dir)), params)
+
+
 def listed_episodes(classified: DataFrame) -> DataFrame:
     """Episodes of a parsed listing, dated by their line's tail, with the names
     that joined catalog rows have."""

@@ -97,3 +97,21 @@ def test_new_episodes_are_scored_with_the_catalogs_statistics(spark, sf001, scra
     params, = model_store.newest_models(model_tensors(spark, sf001), 1)
     want = predict(NetworkSpec(), params, np.array(rows, float))
     assert found == {1: pytest.approx(want[0], rel=1e-6), 2: pytest.approx(want[1], rel=1e-6)}
+
+
+def test_importance_of_used_and_ignored_features(spark):
+    # A made-up model that predicts the first of two features and ignores the other.
+    spec = NetworkSpec(n_inputs=2, hidden=())
+    params = {(1, "kernel"): np.array([[1.0], [0.0]]), (1, "bias"): np.array([0.0])}
+    rows = spark.createDataFrame([(i, [float(i % 10), float(i)], float(i % 10)) for i in range(5000)] + [(1, [None, 1.0], 1.0)],
+                                 "key bigint, features array<double>, label double")
+    used, ignored = jobs.importance(rows, params, ("used", "ignored"), spec).collect()
+    assert tuple(ignored) == ("ignored", 5000, 0.0, 0.0, 0.0)
+    assert (used.n, used.mse) == (5000, 0.0) and used.importance == pytest.approx(16.5, rel=0.1)
+    empty = jobs.importance(rows.where("key < 0"), params, ("used", "ignored"), spec).collect()
+    assert [tuple(r) for r in empty] == [("used", 0, None, None, None), ("ignored", 0, None, None, None)]
+
+
+def test_importance_on_whole_tables(spark, sf001):
+    found = jobs.feature_importance(spark, sf001).collect()
+    assert len({r.feature for r in found}) == 9 and len({(r.n, r.mse) for r in found}) == 1
