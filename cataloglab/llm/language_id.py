@@ -21,16 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cataloglab.llm.text_blocks import blocks, kept_in_worker, map_texts, quoted
-from cataloglab.session import ensure_shipped
+from cataloglab.session import checkpointed, ensure_shipped
 
-MAX_DOCS = 20_000           # labelled documents to learn from, at most (expected number)
-MAX_ENTRIES = 60_000        # words and n-grams of each length kept per language
+MAX_TEXTS = 2_000           # different texts to learn each language from, at most (expected number)
 GRAMS = (5, 4, 3, 2, 1)     # n-gram lengths, in the order they are tried
 UNKNOWN = "und"
 CACHE_WORDS = 200_000
 
 
-
 def _class_of(*kinds: str) -> str:
     """The characters whose Unicode category starts with one of ``kinds``, as the
     ranges of a regular expression's character class."""
@@ -64,20 +62,20 @@ def grams_of(word: str, n: int) -> list[str]:
 
 
 def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-          max_docs: int = MAX_DOCS, max_entries: int = MAX_ENTRIES) -> DataFrame:
+          max_texts: int = MAX_TEXTS) -> DataFrame:
     """Counts of words (``n`` = 0) and n-grams per language: ``lang, n, gram, count``.
 
-    Learns from the rows with a text and a language. Of more than ``max_docs``
-    such rows, a sample of about that many is taken by a hash of the text. The
-    most frequent ``max_entries`` per language and length are kept, which
-    bounds the model.
+    Learns from the rows with a text and a language, from copies of a text once.
+    Of a language with more than ``max_texts`` different texts, about that many
+    are taken by a hash of the text; a rarer one is learnt from all it has. This
+    bounds the model, and nothing learnt is thrown away.
     """
     ensure_shipped(labelled.sparkSession)
     rows = labelled.select(F.col(quoted(lang_col)).cast("string").alias("lang"),
                            F.col(quoted(text_col)).alias("text")).dropna()
-    share = max_docs / max(1, rows.count())
-    if share < 1:
-        rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    place = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
+    shares = rows.groupBy("lang").agg((F.lit(max_texts) / F.approx_count_distinct(F.xxhash64("text"))).alias("share"))
+    rows = rows.join(checkpointed(shares), "lang").where(place < F.col("share")).select("lang", "text").distinct()
 
     def count(batches):
         for batch in batches:
@@ -109,12 +107,8 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                  pa.array(grams, pa.string()), pa.array(found.values(), pa.int64())],
                 names=["lang", "n", "gram", "count"])
 
-    from pyspark.sql import Window
-    first = Window.partitionBy("lang", "n").orderBy(F.desc("count"), "gram")
     return (words.mapInArrow(cut, "lang string, n int, gram string, count bigint")
-            .groupBy("lang", "n", "gram").agg(F.sum("count").alias("count"))
-            .withColumn("rank", F.row_number().over(first)).filter(F.col("rank") <= max_entries)
-            .drop("rank"))
+            .groupBy("lang", "n", "gram").agg(F.sum("count").alias("count")))
 
 
 class Model:
@@ -190,7 +184,7 @@ def identify(docs: DataFrame, model: DataFrame, text_col: str = "text",
     all languages alike: 1 over their number. Equal languages resolve to the
     first by name. Input columns named like the results are replaced.
     """
-    # The model is bounded by max_entries for each language and length.
+    # The model is bounded by the number of texts each language was learnt from.
     counts, packed = model.select("lang", "n", "gram", "count").toArrow(), pa.BufferOutputStream()
     with pa.ipc.new_stream(packed, counts.schema) as stream:
         stream.write_table(counts)

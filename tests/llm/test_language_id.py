@@ -43,8 +43,15 @@ def test_backs_off_from_words_to_shorter_grams():
     assert model.predict(["s"])[0] == ["b"]
 
 
-def test_model_is_bounded_and_may_be_empty(spark):
+def test_a_rare_language_is_learnt_from_all_its_texts(spark):
+    common = [(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}", "a") for i in range(600)]
+    rows = spark.createDataFrame([*common, *[("same text", "c")] * 500, ("x y z", "b")], "text string, lang string")
+    words = language_id.learn(rows, max_texts=60).filter("n = 0").groupBy("lang").sum("count").collect()
+    found = {r[0]: r[1] for r in words}
+    assert found["b"] == 3 and found["c"] == 2 and 20 < found["a"] < 120
+
+
+def test_an_empty_model_tells_no_language(spark):
     rows = spark.createDataFrame([("x y z w v", "a")] * 3, "text string, lang string")
-    assert language_id.learn(rows, max_entries=2).filter("n = 0").count() == 2
     none = language_id.learn(rows.limit(0))
     assert [r["lang_pred"] for r in language_id.identify(rows, none).collect()] == ["und"] * 3
