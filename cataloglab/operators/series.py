@@ -36,32 +36,68 @@ def merge_series(movies: DataFrame, episodes: DataFrame) -> tuple[DataFrame, Dat
     return kept, rehomed.select(*episodes.columns)
 
 
-def _variants(of: Column, position: bool) -> Column:
-    """Hashes of a text without its first, second, ... character; with ``position``
-    equal hashes also mean the same place."""
+def _halves(text: Column, length: Column) -> list[Column]:
+    """Keys of the start and the end that a title of ``length`` characters keeps
+    when one in its other half is replaced or, from the longer title, left out."""
+    middle = F.floor(length / F.lit(2)).cast("int")
+    end = length - middle
+    return [F.xxhash64("release_year", length, F.lit(0), F.substring(text, F.lit(1), middle)),
+            F.xxhash64("release_year", length, F.lit(1), F.substring(text, F.char_length(text) - end + 1, end))]
+
+
+def sharing_a_half(named: DataFrame) -> DataFrame:
+    """Titles that agree with another in one half, with the variants they need:
+    ``replaced`` and ``longer``, each the halves (0 the first, 1 the second) that may
+    hold the different character, and ``shorter``, whether a longer title may match."""
+    plain, size = F.col("plain"), F.char_length("plain")
+    own, less = _halves(plain, size), _halves(plain, size + 1)
+    halves = named.select("movie_id", F.inline(F.array(*[
+        F.struct(key.alias("key"), F.lit(1 - side).alias("other"), F.lit(shorter).alias("shorter"))
+        for shorter, keys in ((False, own), (True, less)) for side, key in enumerate(keys)])))
+    met = halves.groupBy("key").agg(F.count_if(~F.col("shorter")).alias("n_own"), F.count_if("shorter").alias("n_less"))
+    # Stored, so that the size of what is left is known when it is joined.
+    shared = checkpointed(met.where("n_own > 1 or (n_own > 0 and n_less > 0)"))
+    return halves.join(shared, "key").where("not shorter or n_own > 0").groupBy("movie_id").agg(
+        F.collect_set(F.when(~F.col("shorter") & (F.col("n_own") > 1), F.col("other"))).alias("replaced"),
+        F.collect_set(F.when(~F.col("shorter") & (F.col("n_less") > 0), F.col("other"))).alias("longer"),
+        F.max("shorter").alias("shorter"))
+
+
+def _variants(of: Column, halves: str, position: bool) -> Column:
+    """Hashes of a text without one of the characters in its ``halves``; with
+    ``position`` equal hashes also mean the same place."""
+    size = F.char_length(of)
+    middle = F.floor(size / F.lit(2)).cast("int")
+
     def without(i: Column) -> Column:
-        rest = F.concat(F.substring(of, F.lit(1), i - 1), F.substring(of, i + 1, F.char_length(of)))
+        rest = F.concat(F.substring(of, F.lit(1), i - 1), F.substring(of, i + 1, size))
         return F.xxhash64("release_year", rest, *([i] if position else []))
 
-    return F.transform(F.sequence(F.lit(1), F.char_length(of)), without)
+    places = F.filter(F.sequence(F.lit(1), size), lambda i: F.array_contains(halves, (i > middle).cast("int")))
+    return F.transform(places, without)
 
 
 def one_character_apart(series: DataFrame) -> DataFrame:
     """Pairs of series of one year whose plain forms differ by one character.
 
     ``series`` has movie_id, release_year and ``plain``, no two rows with the
-    same year and form. Titles meet only where they agree after leaving out one
-    character: at the same place in both for a replaced one, in the longer
-    title for an added one. So every pair that meets is a result, apart from
-    equal hashes of different texts, which a last comparison removes.
+    same year and form. Two such titles agree in one half, so only titles that
+    share a half go on. They meet where they agree after leaving out one
+    character of the other half: at the same place in both for a replaced one,
+    in the longer title for an added one. So every pair that meets is a result,
+    apart from equal hashes of different texts, which a last comparison removes.
     """
     named = series.dropna(subset=["release_year", "plain"]).select("movie_id", "release_year", "plain")
     plain = F.col("plain")
-    replaced = named.select("movie_id", F.explode(_variants(plain, True)).alias("key"))
-    shorter = named.select(F.col("movie_id").alias("other_id"), F.xxhash64("release_year", "plain").alias("key"))
-    longer = named.select("movie_id", F.explode(F.array_distinct(_variants(plain, False))).alias("key"))
-    met = (replaced.join(replaced.withColumnRenamed("movie_id", "other_id"), "key").where("movie_id < other_id")
-           .unionByName(longer.join(shorter, "key")))
+    near = checkpointed(named.join(sharing_a_half(named), "movie_id"))
+    replaced = near.select("movie_id", F.explode(_variants(plain, "replaced", True)).alias("key"))
+    shorter = near.where("shorter").select(F.col("movie_id").alias("other_id"),
+                                           F.xxhash64("release_year", "plain").alias("key"))
+    longer = near.select("movie_id", F.explode(F.array_distinct(_variants(plain, "longer", False))).alias("key"))
+    # Both sides are the same rows under the same names, so Spark shuffles them once.
+    same_place = replaced.alias("one").join(replaced.alias("two"), F.col("one.key") == F.col("two.key")).where(
+        "one.movie_id < two.movie_id").select("one.movie_id", F.col("two.movie_id").alias("other_id"))
+    met = same_place.unionByName(longer.join(shorter, "key").select("movie_id", "other_id"))
     pairs = checkpointed(met.select(F.least("movie_id", "other_id").alias("movie_id"),
                                     F.greatest("movie_id", "other_id").alias("similar_id")).distinct())
     other = named.select(*[F.col(c).alias(f"_{c}") for c in named.columns])

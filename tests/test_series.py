@@ -7,7 +7,7 @@ import os
 import pytest
 
 from cataloglab.operators.listing import movies_build_series_link, sort_lines
-from cataloglab.operators.series import missing_episodes, one_character_apart
+from cataloglab.operators.series import missing_episodes, one_character_apart, sharing_a_half
 from cataloglab.plans import catalog as jobs
 from cataloglab.sources import catalog
 from cataloglab.sources.tables import EPISODES_RAW, LISTING_LINES, MOVIES_RAW
@@ -69,6 +69,13 @@ def test_similar_titles_equal_a_comparison_of_all(spark):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_only_titles_that_share_a_half_are_compared(spark):
+    rows = [(1, 2000, "harbour"), (2, 2000, "harvest"), (3, 2000, "harbours"), (4, 2001, "harbour"), (5, 2000, "meadows")]
+    found = sharing_a_half(spark.createDataFrame(rows, "movie_id bigint, release_year int, plain string")).collect()
+    assert {r.movie_id: (sorted(r.replaced), sorted(r.longer), r.shorter) for r in found} == {
+        1: ([1], [], True), 2: ([1], [], False), 3: ([], [1], False)}
+
+
 def test_similar_series_on_whole_tables(spark, sf001, scratch):
     found = jobs.similar_series(spark, sf001, scratch).collect()
     assert len({(r.movie_id, r.similar_id) for r in found}) == len(found)
