@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cataloglab.operators.listing import sort_lines
 from cataloglab.operators.loading import episode_refusals, movie_refusals, new_rows
 from cataloglab.operators.series import merge_series, one_character_apart
-from cataloglab.session import checkpointed, output_dir
+from cataloglab.session import checkpointed, output_dir, setting
 from cataloglab.sources import catalog
 from cataloglab.sources.tables import episodes_raw, listing_lines, movies_raw
 
@@ -26,8 +26,11 @@ def _write_sorted_out(marked: DataFrame, root: str, name: str) -> tuple[str, Dat
     # Written first, so that both folders exist even when one has no row.
     for part in (valid, refused):
         marked.limit(0).write.parquet(os.path.join(target, part))
-    marked.withColumn("refused", F.col("rule").isNotNull()).write.mode("append").partitionBy(
-        "refused").parquet(target)
+    # Each task keeps a file open for either kind. Otherwise it would sort all its
+    # rows by kind first, and hold them in memory for that.
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "2"):
+        marked.withColumn("refused", F.col("rule").isNotNull()).write.mode("append").partitionBy(
+            "refused").parquet(target)
     found = spark.read.schema(marked.schema).parquet(os.path.join(target, refused))
     return os.path.join(folder, valid), found
 

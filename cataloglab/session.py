@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -134,6 +135,20 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return spark.read.parquet(target)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str):
+    """A session setting that holds for the jobs run in here."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def run_concurrently(jobs: list, max_workers: int | None = None) -> list:
     """Run independent Spark actions from threads, so their jobs share the
     cluster instead of queueing one after another; returns their results in

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cataloglab.operators.quality import constraint_violations
 from cataloglab.plans import catalog as jobs
@@ -35,6 +36,20 @@ def test_refused_rows_name_the_first_rule_they_break(spark, scratch):
     assert tables(spark, scratch) == {"movies": [MOVIES[2], MOVIES[4]], "episodes": [EPISODES[i] for i in (1, 3, 6)]}
 
 
+def test_rows_are_sorted_out_without_being_sorted(spark, scratch, monkeypatch):
+    writers, name, write = [], "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet
+
+    def noted(self, path, *args, **kwargs):
+        writers.append(spark.conf.get(name))
+        write(self, path, *args, **kwargs)
+
+    before = spark.conf.get(name)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    jobs.rebuild_catalog(spark, spark.createDataFrame(MOVIES, MOVIES_RAW),
+                         spark.createDataFrame(EPISODES, EPISODES_RAW), scratch)
+    assert writers.count("2") == 2 and spark.conf.get(name) == before
+
+
 def test_no_valid_row_gives_empty_tables(spark, scratch):
     movies = spark.createDataFrame(MOVIES[:1], MOVIES_RAW)
     assert jobs.rebuild_catalog(spark, movies, spark.createDataFrame(EPISODES[:1], EPISODES_RAW), scratch).count() == 2
