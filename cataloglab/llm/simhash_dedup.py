@@ -15,7 +15,7 @@ share one by chance. Those that do are compared bit by bit.
 
 from __future__ import annotations
 
-from itertools import combinations, count, product
+from itertools import chain, combinations, count, product
 
 import numpy as np
 import pyarrow as pa
@@ -125,8 +125,10 @@ def _links(group: np.ndarray, distance: int) -> tuple[list, list]:
 def close_pairs(prints: DataFrame, distance: int = MAX_DISTANCE, crowd: int = CROWD) -> DataFrame:
     """Edges ``a``, ``b`` that connect all distinct fingerprints within ``distance``.
 
-    Keys shared by more than ``crowd`` fingerprints are cut into blocks, and
-    every pair of blocks is compared in a group of its own.
+    The keys are shuffled once, and fingerprints that share one are compared
+    where they meet. Keys shared by more than ``crowd`` fingerprints are set
+    aside: they are cut into blocks, and every pair of blocks is compared in a
+    group of its own.
     """
     def spread(batches):
         for batch in batches:
@@ -138,30 +140,53 @@ def close_pairs(prints: DataFrame, distance: int = MAX_DISTANCE, crowd: int = CR
                     [pa.array(keys.view(np.int64)), pa.array(piece[rows].view(np.int64))],
                     names=["key", "print"])
 
+    def meet(batches):
+        # Rows come sorted by key; a group may go on in the next batch. ``crowded``
+        # is the key of a crowd of which more rows may come.
+        rest, crowded = np.zeros((0, 2), np.int64), np.zeros(0, np.int64)
+        for batch in chain(batches, (None,)):
+            table = rest if batch is None else np.concatenate((rest, _table(batch)))
+            if not len(table):
+                continue
+            starts, sizes = _groups(table[:, :1])
+            crowds = (sizes > crowd) | np.isin(table[starts, 0], crowded)
+            rest, crowded = table[:0], table[starts[-1:][crowds[-1:]], 0]
+            if batch is not None and not crowds[-1]:
+                rest = table[starts[-1]:].copy()
+                sizes[-1] = 0
+            shared = (sizes > 1) & ~crowds
+            compared = np.repeat(shared, np.diff(np.append(starts, len(table))))
+            a, b = _edges(table[compared, 1], sizes[shared], distance)
+            yield _found(np.zeros(len(a), np.int64), a, b)
+            if crowds.any():
+                left = table[np.repeat(crowds, np.diff(np.append(starts, len(table))))]
+                yield _found(left[:, 0], left[:, 1], None)
+
     def compare(batches):
-        # Rows come sorted by group; a group may go on in the next batch.
-        rest = None
-        for batch in batches:
-            table = np.stack([c.to_numpy() for c in batch.columns], axis=1)
-            if rest is not None:
-                table = np.concatenate((rest, table))
-            changes = np.flatnonzero((table[1:, :3] != table[:-1, :3]).any(axis=1)) + 1
-            if not len(changes):
-                rest = table
+        # As above, by key and pair of blocks.
+        rest = np.zeros((0, 4), np.int64)
+        for batch in chain(batches, (None,)):
+            table = rest if batch is None else np.concatenate((rest, _table(batch)))
+            if not len(table):
                 continue
-            yield _edges(table[:changes[-1]], changes[:-1], distance)
-            rest = table[changes[-1]:]
-        if rest is not None:
-            changes = np.flatnonzero((rest[1:, :3] != rest[:-1, :3]).any(axis=1)) + 1
-            yield _edges(rest, changes, distance)
+            starts, sizes = _groups(table[:, :3])
+            end = len(table) if batch is None else starts[-1]
+            rest = table[end:].copy()
+            a, b = _edges(table[:end, 3], sizes if batch is None else sizes[:-1], distance)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
     ensure_shipped(prints.sparkSession)
     # Each fingerprint grows to some 90 keys, so the tasks are sized by number, not by bytes read.
     dealt = prints.select("print").repartition(prints.count() // TASK_PRINTS + 1, "print")
     keyed = dealt.mapInArrow(spread, "key bigint, print bigint")
-    # Most keys belong to one fingerprint; counting drops those and finds the crowds.
-    counts = checkpointed(keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"))
-    shared = keyed.join(counts, "key").withColumn("of", F.ceil(F.col("n") / crowd).cast("bigint"))
+    met = checkpointed(keyed.repartition("key").sortWithinPartitions("key")
+                       .mapInArrow(meet, "key bigint, a bigint, b bigint"))
+    edges = met.filter("b is not null").select("a", "b")
+    crowds = met.filter("b is null").select("key", F.col("a").alias("print"))
+    if crowds.isEmpty():
+        return edges
+    counts = checkpointed(crowds.groupBy("key").agg(F.count("*").alias("n")))
+    shared = crowds.join(counts, "key").withColumn("of", F.ceil(F.col("n") / crowd).cast("bigint"))
     block = F.pmod(F.xxhash64("print"), F.col("of"))
     # Block x meets each block y: the group is (smaller, larger) of the two.
     placed = (shared.withColumn("block", block)
@@ -170,14 +195,28 @@ def close_pairs(prints: DataFrame, distance: int = MAX_DISTANCE, crowd: int = CR
                       F.greatest("block", "with").alias("high"), "print"))
     grouped = (placed.repartition("key", "low", "high")
                .sortWithinPartitions("key", "low", "high", "print"))
-    return grouped.mapInArrow(compare, "a bigint, b bigint")
+    return edges.unionByName(grouped.mapInArrow(compare, "a bigint, b bigint"))
+
+
+def _table(batch: pa.RecordBatch) -> np.ndarray:
+    return np.stack([c.to_numpy() for c in batch.columns], axis=1)
+
+
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal rows starts, and its size."""
+    starts = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]).any(axis=1))))
+    return starts, np.diff(np.append(starts, len(keys)))
+
+
+def _found(key: np.ndarray, a: np.ndarray, b: np.ndarray | None) -> pa.RecordBatch:
+    """Edges, or, without ``b``, the fingerprints that share a crowded key."""
+    other = pa.nulls(len(a), pa.int64()) if b is None else pa.array(b)
+    return pa.RecordBatch.from_arrays([pa.array(key), pa.array(a), other], names=["key", "a", "b"])
 
 
-def _edges(table: np.ndarray, changes: np.ndarray, distance: int) -> pa.RecordBatch:
-    """Edges within the groups of ``table``, which start at 0 and at ``changes``."""
-    starts = np.concatenate(([0], changes))
-    sizes = np.diff(np.concatenate((starts, [len(table)])))
-    prints = table[:, 3].copy().view(np.uint64)
+def _edges(prints: np.ndarray, sizes: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Edges within groups of these sizes, which stand one after the other in ``prints``."""
+    starts, prints = np.cumsum(sizes) - sizes, prints.copy().view(np.uint64)
     # Groups of two, nearly all of them, are compared at once.
     two = starts[sizes == 2]
     near = two[np.bitwise_count(prints[two] ^ prints[two + 1]) <= distance]
@@ -186,8 +225,7 @@ def _edges(table: np.ndarray, changes: np.ndarray, distance: int) -> pa.RecordBa
         x, y = _links(prints[start:start + size], distance)
         a.append(np.array(x, np.uint64))
         b.append(np.array(y, np.uint64))
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a).view(np.int64)),
-                                       pa.array(np.concatenate(b).view(np.int64))], names=["a", "b"])
+    return np.concatenate(a).view(np.int64), np.concatenate(b).view(np.int64)
 
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, distance: int) -> DataFrame:

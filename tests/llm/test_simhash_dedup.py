@@ -1,10 +1,12 @@
+import os
 import random
 import re
+import uuid
 
 import numpy as np
 import xxhash
 
-from cataloglab.llm import golay
+from cataloglab.llm import golay, simhash_dedup
 from cataloglab.llm.components import connected_components
 from cataloglab.llm.simhash_dedup import close_pairs, keep_one_copy, near_copies, search_keys
 from tests.llm.texts import SCHEMA, documents
@@ -70,6 +72,18 @@ def test_crowds_of_close_fingerprints_lose_no_link(spark):
     assert len(set(named.values())) == len(named)
 
 
+def test_each_fingerprint_gets_its_keys_once(spark, scratch, monkeypatch):
+    def noted(prints):
+        with open(os.path.join(scratch, uuid.uuid4().hex), "w") as f:
+            f.write(str(len(prints)))
+        return search_keys(prints)
+
+    monkeypatch.setattr(simhash_dedup, "search_keys", noted)
+    frame = spark.createDataFrame([(1,), (3,), (1 << 40,), (-1,)], "print bigint")
+    assert {(1, 3), (3, 1)} & {tuple(r) for r in close_pairs(frame).collect()}
+    assert sum(int(open(os.path.join(scratch, name)).read()) for name in os.listdir(scratch)) == 4
+
+
 def test_own_codeword_is_near_every_word_one_bit_away():
     words = np.random.default_rng(1).integers(0, 1 << 23, 5000)
     own = golay.nearby(words)[0][:, :1]
