@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections import Counter
+from collections.abc import Iterable
 from functools import cache
 from itertools import chain
 
@@ -78,6 +79,8 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     rows = rows.join(checkpointed(shares), "lang").where(place < F.col("share")).select("lang", "text").distinct()
 
     def count(batches):
+        # Frees the model or table that an earlier step may have left in this process.
+        kept_in_worker("language counts", str)
         for batch in batches:
             langs = batch.column(0).to_pylist()
             for start, stop in blocks(batch.column(1)):
@@ -111,13 +114,22 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
             .groupBy("lang", "n", "gram").agg(F.sum("count").alias("count")))
 
 
+def _hashes(texts: Iterable[str], size: int) -> np.ndarray:
+    """Python's own 64-bit hashes, which hold within one process."""
+    return np.fromiter(map(hash, texts), np.int64, size)
+
+
 class Model:
-    """Log frequencies per language, and the words scored so far."""
+    """Log frequencies per language, and the words scored so far.
+
+    Words and n-grams are kept as sorted hashes: as texts, a million of them
+    would take a worker process some hundred megabytes.
+    """
 
     def __init__(self, counts: pa.Table):
         self.langs = sorted(counts.column("lang").unique().to_pylist())
         lang = pc.index_in(counts.column("lang"), pa.array(self.langs, pa.string()))
-        self.tables: dict[int, dict[str, int]] = {}
+        self.hashes: dict[int, np.ndarray] = {}
         self.scores: dict[int, np.ndarray] = {}
         for n in (0, *GRAMS):
             own = pc.equal(counts.column("n"), n)
@@ -125,27 +137,43 @@ class Model:
             matrix = np.full((len(grams.dictionary), len(self.langs)), 0.5)
             matrix[grams.indices.to_numpy(), lang.filter(own).to_numpy()] += (
                 counts.column("count").filter(own).to_numpy())
-            self.tables[n] = {gram: i for i, gram in enumerate(grams.dictionary.to_pylist())}
-            self.scores[n] = np.log(matrix / matrix.sum(axis=0)).astype(np.float32)
+            pieces = (grams.dictionary.slice(i, 1 << 14).to_pylist() for i in range(0, len(matrix), 1 << 14))
+            hashes = _hashes(chain.from_iterable(pieces), len(matrix))
+            order = np.argsort(hashes)
+            self.hashes[n] = hashes[order]
+            matrix /= matrix.sum(axis=0)
+            self.scores[n] = np.log(matrix, out=matrix).astype(np.float32)[order]
         self.clear()
 
     def clear(self) -> None:
         self.rows: dict[str, int] = {}
         self.known = np.zeros((0, len(self.langs)))
 
-    def score_word(self, word: str) -> np.ndarray:
-        """Log frequency of a word in each language, relative to their mean."""
-        at = self.tables[0].get(word)
-        if at is not None:
-            score = self.scores[0][at]
-            return score - score.mean()
+    def _find(self, n: int, grams: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Which of these grams the model has, and their rows."""
+        table, wanted = self.hashes[n], _hashes(grams, len(grams))
+        at = np.searchsorted(table, wanted)
+        at[at == len(table)] = 0
+        has = np.flatnonzero(table[at] == wanted) if len(table) else at[:0]
+        return has, at[has]
+
+    def score_words(self, words: list[str]) -> np.ndarray:
+        """Log frequency of each word in each language, relative to their mean."""
+        out = np.zeros((len(words), len(self.langs)), np.float32)
+        left = np.ones(len(words), bool)
+        has, at = self._find(0, words)
+        out[has], left[has] = self.scores[0][at], False
         for n in GRAMS:
-            table = self.tables[n]
-            found = [table[g] for g in grams_of(word, n) if g in table]
-            if found:
-                score = self.scores[n][found].mean(axis=0)
-                return score - score.mean()
-        return np.zeros(len(self.langs))
+            rest = np.flatnonzero(left)
+            grams = [grams_of(words[i], n) for i in rest.tolist()]
+            owner = np.repeat(rest, np.fromiter(map(len, grams), np.int64, len(grams)))
+            has, at = self._find(n, list(chain.from_iterable(grams)))
+            if len(has):
+                first = np.flatnonzero(np.diff(owner[has], prepend=-1))
+                found = np.diff(np.append(first, len(has))).astype(np.float32)
+                means = np.add.reduceat(self.scores[n][at], first) / found[:, None]
+                out[owner[has[first]]], left[owner[has[first]]] = means, False
+        return out - out.mean(axis=1, keepdims=True) if self.langs else out
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and its share of the posterior probability, per text."""
@@ -155,7 +183,7 @@ class Model:
         new = list(set(chain.from_iterable(split)).difference(self.rows))
         if new:
             self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
-            self.known = np.concatenate((self.known, [self.score_word(w) for w in new]))
+            self.known = np.concatenate((self.known, self.score_words(new)))
         counts = np.fromiter(map(len, split), np.int64, len(split))
         row = self.rows.__getitem__
         at = np.fromiter(map(row, chain.from_iterable(split)), np.int64, int(counts.sum()))

@@ -89,6 +89,7 @@ def kept_in_worker(source, make: Callable):
     """
     if _KEPT[0] is not source and _KEPT[0] != source:
         _KEPT[:] = None, None
+        pa.default_memory_pool().release_unused()
         _KEPT[:] = source, make(source)
     return _KEPT[1]
 

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import pyarrow as pa
 
@@ -43,6 +44,16 @@ def test_backs_off_from_words_to_shorter_grams():
     assert model.predict(["s"])[0] == ["b"]
 
 
+def test_a_model_takes_few_bytes_for_each_gram():
+    grams = [f"{i:07d}" for i in range(20_000)]      # made-up words
+    counts = pa.table({"lang": ["a"] * len(grams), "n": [0] * len(grams), "gram": grams, "count": [1] * len(grams)})
+    tracemalloc.start()
+    model = language_id.Model(counts)
+    size = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert model.predict(["x"])[0] == ["a"] and size < 40 * len(grams)
+
+
 def test_a_rare_language_is_learnt_from_all_its_texts(spark):
     common = [(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}", "a") for i in range(600)]
     rows = spark.createDataFrame([*common, *[("same text", "c")] * 500, ("x y z", "b")], "text string, lang string")
