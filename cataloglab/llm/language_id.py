@@ -28,6 +28,7 @@ MAX_TEXTS = 2_000           # different texts to learn each language from, at mo
 GRAMS = (5, 4, 3, 2, 1)     # n-gram lengths, in the order they are tried
 UNKNOWN = "und"
 CACHE_WORDS = 200_000
+TEXT_BYTES = 1 << 20        # text to identify at a time: its words and their scores take many times its size
 
 
 def _class_of(*kinds: str) -> str:
@@ -223,4 +224,4 @@ def identify(docs: DataFrame, model: DataFrame, text_col: str = "text",
         return [pa.array(langs, pa.string()), pa.array(scores, pa.float64())]
 
     return map_texts(docs, text_col, [T.StructField("lang_pred", T.StringType()),
-                                      T.StructField("score", T.DoubleType())], compute, keep)
+                                      T.StructField("score", T.DoubleType())], compute, keep, TEXT_BYTES)

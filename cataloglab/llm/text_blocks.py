@@ -50,11 +50,11 @@ def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int,
 
 def map_texts(docs: DataFrame, text: str, fields: list[T.StructField],
               compute: Callable[[pa.Array], list[pa.Array]],
-              keep: list[str] | None = None) -> DataFrame:
+              keep: list[str] | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add columns computed from whole texts, without a shuffle.
 
-    ``compute`` gets a block of texts (nulls included) and returns one Arrow
-    array per field. ``keep`` names the columns passed through (all by
+    ``compute`` gets a block of about ``block_bytes`` of texts (nulls included)
+    and returns one Arrow array per field. ``keep`` names the columns passed through (all by
     default); one whose name is also a new field's is replaced by the field.
     """
     ensure_shipped(docs.sparkSession)
@@ -70,7 +70,7 @@ def map_texts(docs: DataFrame, text: str, fields: list[T.StructField],
 
     def run(batches):
         for batch in batches:
-            for start, stop in blocks(batch.column(place)):
+            for start, stop in blocks(batch.column(place), block_bytes):
                 part = batch.slice(start, stop - start)
                 columns = [*part.columns[:len(kept)], *compute(part.column(place))]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)

@@ -3,7 +3,7 @@ import tracemalloc
 
 import pyarrow as pa
 
-from cataloglab.llm import language_id
+from cataloglab.llm import language_id, text_blocks
 
 # Invented languages: each builds its words from its own syllables.
 SYLLABLES = {"aa": ["ka", "lo", "mi", "ta"], "bb": ["sch", "eu", "ung", "ta"], "cc": ["ção", "nh", "ei", "mi"]}
@@ -66,3 +66,24 @@ def test_an_empty_model_tells_no_language(spark):
     rows = spark.createDataFrame([("x y z w v", "a")] * 3, "text string, lang string")
     none = language_id.learn(rows.limit(0))
     assert [r["lang_pred"] for r in language_id.identify(rows, none).collect()] == ["und"] * 3
+
+
+def test_identifying_takes_little_memory_at_a_time(spark, monkeypatch):
+    rng = random.Random(5)
+    model = spark.createDataFrame([("aa", 0, "ka", 2), ("bb", 0, "eu", 1)], "lang string, n int, gram string, count bigint")
+    given = {}
+
+    def keep_step(docs, name, fields, compute, keep=None, block_bytes=text_blocks.BLOCK_BYTES):
+        given.update(compute=compute, size=block_bytes)
+        return docs
+
+    monkeypatch.setattr(language_id, "map_texts", keep_step)
+    language_id.identify(spark.createDataFrame([("ka",)], "text string"), model)
+    words = text(rng, "aa", 2000)
+    block = pa.array([words] * (given["size"] // len(words)))
+    tracemalloc.start()
+    langs, _ = given["compute"](block)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert langs.to_pylist() == ["aa"] * len(block)
+    assert peak < 40 << 20
