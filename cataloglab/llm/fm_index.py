@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import numpy as np
 
+QUERIES = 1 << 13       # looked up together, so that they stay in the processor's cache
+
 
 class WaveletMatrix:
     """How often a symbol occurs before a position, for many queries at once."""
@@ -22,17 +24,28 @@ class WaveletMatrix:
             padded[:len(ones)] = ones
             words = np.packbits(padded, bitorder="little").view("<u8")
             before = np.concatenate(([0], np.cumsum(np.bitwise_count(words), dtype=np.int64)))
-            self.levels.append((words, before, len(ones) - int(ones.sum())))
+            self.levels.append((words.view("<i8"), before, len(ones) - int(ones.sum())))
             symbols = np.concatenate((symbols[~ones], symbols[ones]))
 
     def place(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Where the occurrences of each symbol from ``at`` on begin, at the last level."""
+        # Neighbours in this order look at neighbouring bits on every level.
+        order = np.argsort(symbols << 32 | at)
+        found = np.empty(len(at), np.int64)
+        for i in range(0, len(at), QUERIES):
+            some = order[i:i + QUERIES]
+            found[some] = self._place(symbols[some], at[some])
+        return found
+
+    def _place(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
         for level, (words, before, zeros) in enumerate(self.levels):
             block = at >> 6
-            below = (np.uint64(1) << (at & 63).astype(np.uint64)) - np.uint64(1)
+            below = (1 << (at & 63)) - 1
             ones = before[block] + np.bitwise_count(words[block] & below)
-            one = (symbols >> (self.depth - 1 - level) & 1).astype(bool)
-            at = np.where(one, zeros + ones, at - ones)
+            # Arithmetic instead of a choice per query, which processors guess wrong half the time.
+            one = symbols >> (self.depth - 1 - level) & 1
+            at = at - ones
+            at += one * (ones + zeros - at)
         return at
 
 
@@ -41,13 +54,15 @@ class FMIndex:
     up to ``length`` words, by which alone its suffixes are sorted."""
 
     def __init__(self, text: np.ndarray, length: int):
+        # Suffixes with the same first words may come in any order.
         rank, step = text.astype(np.int64), 1
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         while step < length:
             later = np.concatenate((rank[step:], np.zeros(min(step, len(rank)), np.int64)))
             key = rank * (int(rank.max(initial=0)) + 1) + later
-            order = np.argsort(key, kind="stable")
-            new = np.concatenate(([0], key[order][1:] != key[order][:-1])).astype(np.int64)
+            order = np.argsort(key)
+            key = key[order]
+            new = np.concatenate(([0], key[1:] != key[:-1])).astype(np.int64)
             rank = np.empty_like(rank)
             rank[order] = np.cumsum(new)
             step *= 2

@@ -68,9 +68,12 @@ def first_documents(texts: pa.Array, docs: np.ndarray, window: int) -> list[np.n
     counts = words.counts() - window + 1
     begin = words.first[:-1] + np.arange(len(docs))
     windows = np.repeat(begin - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-    low, high = np.zeros(len(windows), np.int64), np.full(len(windows), len(text))
-    going = np.arange(len(windows))
-    for k in range(window - 1, -1, -1):
+    # Windows match in full or not at all, so one with a word that occurs nowhere else matches nothing.
+    single = np.concatenate(([0], np.cumsum(np.bincount(text)[text] == 1)))
+    going = np.flatnonzero(single[windows + window] == single[windows])
+    last = text[windows + window - 1]
+    low, high = index.before[last], index.before[last + 1]
+    for k in range(window - 2, -1, -1):
         low[going], high[going] = index.extend(text[windows[going] + k], low[going], high[going])
         # A single suffix left is the window's own: nothing else matches it.
         going = going[high[going] - low[going] > 1]

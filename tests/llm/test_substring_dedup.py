@@ -1,11 +1,12 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cataloglab.llm import substring_dedup
 from cataloglab.llm.fm_index import FMIndex
-from cataloglab.llm.substring_dedup import remove_repeats
+from cataloglab.llm.substring_dedup import first_documents, remove_repeats
 from tests.llm.texts import SCHEMA, documents
 
 
@@ -61,6 +62,22 @@ def test_backward_search_counts_patterns():
         assert high[0] - low[0] == n
 
 
+def test_only_windows_that_can_match_are_searched(monkeypatch):
+    searched = []
+
+    def extend(self, words, low, high, real=FMIndex.extend):
+        searched.append(len(words))
+        return real(self, words, low, high)
+
+    monkeypatch.setattr(FMIndex, "extend", extend)
+    passage = [f"w{i}" for i in range(6)]
+    texts = [" ".join(["a", *passage, "b"]), " ".join(["c", *passage, "d"])]
+    found = first_documents(pa.array(texts), np.array([7, 3]), 5)
+    assert [f.tolist() for f in found] == [[7, 3, 3, 7], [3, 3, 3, 3]]
+    # Of four windows in each text, the first and the last hold a word of that text alone.
+    assert max(searched) == 4
+
+
 def test_null_and_repeated_ids(spark):
     passage = " ".join(f"w{i}" for i in range(20))
     rows = [(None, passage), (4, passage + " x"), (4, "y " + passage), (5, None)]
